@@ -14,10 +14,10 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs() -> dict[str, Job]:
     """Every ready-made job by name."""
-    from parcelworks.plans import reports
+    from parcelworks.plans import reports, views
 
     found: dict[str, Job] = {}
-    for module in (reports,):
+    for module in (reports, views):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found

@@ -35,22 +35,22 @@ def norm(v):
         return ("bool", v)
     if isinstance(v, (int, float)):
         return ("num", float(v))
-    if isinstance(v, (list, tuple)):
-        return ("list", tuple(norm(x) for x in v))
-    if isinstance(v, dict):
-        return ("dict", tuple(sorted((k, norm(x)) for k, x in v.items())))
     if hasattr(v, "asDict"):
         return ("dict", tuple(sorted((k, norm(x)) for k, x in v.asDict().items())))
+    if isinstance(v, dict):
+        return ("dict", tuple(sorted((k, norm(x)) for k, x in v.items())))
+    if isinstance(v, (list, tuple)):
+        return ("list", tuple(norm(x) for x in v))
     return ("v", v)
 
 
 def _close(a, b) -> bool:
     if a[0] == "num" and b[0] == "num":
         return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-6)
-    if a[0] in ("list", "dict") and b[0] == a[0]:
+    if a[0] == "list" and b[0] == "list":
         return len(a[1]) == len(b[1]) and all(_close(x, y) for x, y in zip(a[1], b[1]))
-    if isinstance(a, tuple) and len(a) == 2 and isinstance(a[1], tuple) and a[0] not in ("list", "dict"):
-        return a == b
+    if a[0] == "dict" and b[0] == "dict":
+        return len(a[1]) == len(b[1]) and all(ka == kb and _close(x, y) for (ka, x), (kb, y) in zip(a[1], b[1]))
     return a == b
 
 
