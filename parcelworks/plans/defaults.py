@@ -13,7 +13,9 @@ REPORT_START = date(2026, 12, 1)
 REPORT_END = date(2026, 12, 31)
 RECENT_N = 10
 PAGE_SIZE = 20
-# Order search used by the order list jobs: orders delivered in December 2026.
+# Order search used by the order list jobs: delivered orders of December 2026
+# whose client name or phone contains the text.
+ORDER_CLIENT_TEXT = " an "
 SEARCH_STATUS = "delivered"
 SEARCH_FROM = date(2026, 12, 1)
 SEARCH_TO = date(2026, 12, 31)
@@ -23,4 +25,8 @@ CLIENT_TEXT = "an"
 USER_TEXT = "el"
 PRODUCT_TEXT = "pack"
 ADDRESS_TEXT = "lane"
-TERMS_QUERY = 'nel "ltd"'
+TERMS_QUERY = '"catering ltd" north'
+# Admin equality filters: cancelled cash orders without a courier.
+FILTER_STATUS = "cancelled"
+FILTER_METHOD = "cash"
+FILTER_COURIER = "none"
