@@ -14,10 +14,10 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs() -> dict[str, Job]:
     """Every ready-made job by name."""
-    from parcelworks.plans import reports, search, views
+    from parcelworks.plans import integrity, reports, search, views
 
     found: dict[str, Job] = {}
-    for module in (reports, views, search):
+    for module in (reports, views, search, integrity):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found
