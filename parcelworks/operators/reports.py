@@ -231,17 +231,22 @@ def least_loaded_courier(cat: Catalog) -> DataFrame:
     return courier_load(cat).orderBy("load", "hire_date", "courier_id").limit(1)
 
 
-def courier_open_orders(cat: Catalog) -> DataFrame:
-    """Per courier (any staff status), orders not delivered or cancelled; unknown statuses count as open."""
+def open_order_counts(cat: Catalog) -> DataFrame:
+    """Per courier id on orders: orders not delivered or cancelled (unknown statuses count as open)."""
     closed = cat.lookup_ids("order_statuses", "code", [STATUS_DELIVERED, STATUS_CANCELLED])
     orders = cat.table("delivery_orders", ["id", "status_id", "courier_id"]).filter(F.col("courier_id").isNotNull())
     orders = orders.join(closed, orders["status_id"] == closed["id"], "left_anti")
     if not cat.clean:
         orders = orders.dropDuplicates(["id"])
-    counts = orders.groupBy("courier_id").agg(F.count(F.lit(1)).alias("n"))
+    return orders.groupBy("courier_id").agg(F.count(F.lit(1)).alias("open_orders"))
+
+
+def courier_open_orders(cat: Catalog) -> DataFrame:
+    """Per courier (any staff status), orders not delivered or cancelled; unknown statuses count as open."""
+    counts = open_order_counts(cat)
     couriers = cat.couriers()
     return couriers.join(counts, couriers["id"] == counts["courier_id"], "left").select(
-        couriers["id"].alias("courier_id"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("open_orders")
+        couriers["id"].alias("courier_id"), F.coalesce(F.col("open_orders"), F.lit(0)).cast("bigint").alias("open_orders")
     )
 
 
