@@ -14,10 +14,10 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs() -> dict[str, Job]:
     """Every ready-made job by name."""
-    from parcelworks.plans import integrity, publish, reports, rules, search, views
+    from parcelworks.plans import integrity, publish, reports, rules, search, streams, views
 
     found: dict[str, Job] = {}
-    for module in (reports, views, search, integrity, rules, publish):
+    for module in (reports, views, search, integrity, rules, publish, streams):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found
