@@ -116,3 +116,19 @@ def test_insert_rows_defaults_and_ids(spark, scratch):
     assert got[3]["outcome"] == "rejected" and "full_name:required" in got[3]["errors"]
     new = {r["id"]: r for r in table.collect()}
     assert new[2]["status"] == "active" and new[2]["full_name"] == "Ann Lee"
+
+
+def test_nightly_snapshot_applies_every_topic(spark, sf001, scratch):
+    from parcelworks.operators import lines, nightly
+
+    cat = Catalog(spark, sf001)
+    path, manifest = snapshot.write_snapshot(spark, nightly.next_tables(cat), scratch, "night")
+    snap = snapshot.open_snapshot(spark, path)
+    orders = {r["id"]: r for r in snap.table("delivery_orders").collect()}
+    for r in rules.status_end_states(cat).collect():
+        assert orders[r["order_id"]]["delivered_at"] == r["delivered_at"]
+    for r in lines.totals_after_line_events(cat, lines.line_events(cat)).collect():
+        assert orders[r["order_id"]]["order_total"] == r["order_total"]
+    archive = snap.table("clients_archive").collect()
+    assert sorted(a["archive_id"] for a in archive) == list(range(1, len(archive) + 1))
+    assert len(archive) == rules.archive_deactivated_clients(cat).count()
