@@ -81,12 +81,14 @@ def _order_matches(cat: Catalog, f: OrderSearch) -> DataFrame:
     )
 
 
-NEWEST_FIRST = [F.col("created_at").desc(), F.col("id").asc()]
+def newest_first() -> list[Column]:
+    """Newest creation time first, ties by smaller id."""
+    return [F.col("created_at").desc(), F.col("id").asc()]
 
 
 def search_orders(cat: Catalog, f: OrderSearch) -> DataFrame:
     """Every matching order, numbered newest first (ties by smaller id)."""
-    return global_positions(_order_matches(cat, f), NEWEST_FIRST)
+    return global_positions(_order_matches(cat, f), newest_first())
 
 
 def parse_page(page: str | int | None) -> int | None:
@@ -115,8 +117,8 @@ def order_search_page(cat: Catalog, f: OrderSearch, page: str | int | None, size
     if wanted < 1 or wanted > num_pages:
         wanted = num_pages
     first = (wanted - 1) * size
-    rows = matches.orderBy(*NEWEST_FIRST).offset(first).limit(size)
-    numbered = rows.withColumn("position", F.row_number().over(Window.orderBy(*NEWEST_FIRST)) + F.lit(first))
+    rows = matches.orderBy(*newest_first()).offset(first).limit(size)
+    numbered = rows.withColumn("position", F.row_number().over(Window.orderBy(*newest_first())) + F.lit(first))
     return numbered.select(
         F.col("position").cast("bigint").alias("position"),
         "id",
@@ -266,7 +268,7 @@ def recent_orders(cat: Catalog, n: int = 10) -> DataFrame:
 
     The ordered limit runs before the lookups, so only ``n`` rows meet them.
     """
-    newest = cat.orders("created_at", "client_id", "delivery_address_id", "status_id", "courier_id").orderBy(*NEWEST_FIRST).limit(n).alias("o")
+    newest = cat.orders("created_at", "client_id", "delivery_address_id", "status_id", "courier_id").orderBy(*newest_first()).limit(n).alias("o")
     c = cat.table("client_accounts", ["id", "full_name"]).alias("c")
     a = cat.table("addresses", ["id", "street", "house_number"]).alias("a")
     s = cat.table("order_statuses", ["id", "name"]).alias("s")
