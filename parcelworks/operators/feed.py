@@ -8,10 +8,12 @@ their place.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.sources.tables import Catalog
+from parcelworks.sources.tables import Catalog, drop_copies
 
 TOPIC_OPS: dict[str, tuple[str, ...]] = {
     "order_status": ("update",),
@@ -27,7 +29,7 @@ def events(cat: Catalog, topic: str, ops: tuple[str, ...] | None = None, columns
     df = cat.table("change_feed", cols).filter(F.col("topic") == topic)
     if ops:
         df = df.filter(F.col("op").isin(list(ops)))
-    return df.dropDuplicates(["event_id"])
+    return drop_copies(df, "event_id")
 
 
 def event_key() -> Column:
@@ -35,6 +37,23 @@ def event_key() -> Column:
     return F.struct(F.col("event_ts"), F.col("event_id"))
 
 
+# Packing (event_ts, event_id) into one exact number: microseconds times 2^64
+# plus the id shifted into [0, 2^64), which keeps the order of the pair.
+_ID_SPAN = Decimal(2**64)
+_ID_SHIFT = Decimal(2**63)
+
+
+def event_rank(ts: str = "event_ts", event_id: str = "event_id") -> Column:
+    """(event_ts, event_id) as one ``decimal(38,0)`` with the same order, cheap to compare and aggregate."""
+    micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
+    return (micros * F.lit(_ID_SPAN) + (F.col(event_id).cast("decimal(38,0)") + F.lit(_ID_SHIFT))).cast("decimal(38,0)")
+
+
+def rank_time(rank: Column) -> Column:
+    """The event time packed in an :func:`event_rank` value."""
+    return F.timestamp_micros(F.floor(rank / F.lit(_ID_SPAN)).cast("bigint"))
+
+
 def invalid_reason(topic: Column, op: Column, c: dict[str, Column]) -> Column:
     """Why an event is malformed (first reason that applies), or null when it is valid."""
     known = topic.isin(list(TOPIC_OPS))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from parcelworks.schema import CLIENT_FORM, FOREIGN_KEYS, UNIQUE_KEYS, FormSpec
-from parcelworks.sources.tables import Catalog
+from parcelworks.sources.tables import Catalog, drop_copies
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -125,7 +125,7 @@ CLIENT_FIELDS = ("full_name", "email", "phone", "status")
 def latest_client_images(cat: Catalog) -> DataFrame:
     """Per known client, its last client-update image in (event_ts, event_id) order."""
     events = cat.table("change_feed", ["event_id", "event_ts", "topic", "op", "client_id", "new_status", "full_name", "email", "phone"])
-    events = events.filter((F.col("topic") == "client") & (F.col("op") == "update") & F.col("client_id").isNotNull()).dropDuplicates(["event_id"])
+    events = drop_copies(events.filter((F.col("topic") == "client") & (F.col("op") == "update") & F.col("client_id").isNotNull()), "event_id")
     latest = events.groupBy("client_id").agg(
         F.max_by(
             F.struct("full_name", "email", "phone", F.col("new_status").alias("status")),

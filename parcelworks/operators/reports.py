@@ -75,8 +75,7 @@ def courier_stats(cat: Catalog, as_of: datetime, days: int = 30) -> DataFrame:
     orders = cat.table("delivery_orders", ["id", "courier_id", "created_at", "delivery_cost"]).filter(
         F.col("created_at") >= _ts(since)
     )
-    if not cat.clean:
-        orders = orders.dropDuplicates(["id"])
+    orders = cat.drop_copies(orders)
     per_courier = orders.filter(F.col("courier_id").isNotNull()).groupBy("courier_id").agg(
         F.count(F.lit(1)).alias("total_deliveries"),
         F.sum("delivery_cost").cast("decimal(20,2)").alias("total_earnings"),
@@ -140,8 +139,7 @@ def courier_report(cat: Catalog, start: date, end: date) -> DataFrame:
     ).filter((F.col("delivered_at") >= _ts(lo)) & (F.col("delivered_at") <= _ts(hi)) & F.col("courier_id").isNotNull())
     delivered = cat.lookup_ids("order_statuses", "code", [STATUS_DELIVERED])
     orders = orders.join(delivered, orders["status_id"] == delivered["id"], "left_semi")
-    if not cat.clean:
-        orders = orders.dropDuplicates(["id"])
+    orders = cat.drop_copies(orders)
     seconds = (F.unix_micros(F.col("delivered_at")) - F.unix_micros(F.col("courier_assigned_at"))) / F.lit(1_000_000.0)
     on_time = F.col("delivered_at") <= F.col("created_at") + F.expr("INTERVAL 2 HOURS")
     per_courier = orders.groupBy("courier_id").agg(
@@ -215,8 +213,7 @@ def courier_load(cat: Catalog) -> DataFrame:
     active = cat.lookup_ids("order_statuses", "code", [STATUS_ASSIGNED, STATUS_DISPATCHED])
     orders = cat.table("delivery_orders", ["id", "status_id", "courier_id"]).filter(F.col("courier_id").isNotNull())
     orders = orders.join(active, orders["status_id"] == active["id"], "left_semi")
-    if not cat.clean:
-        orders = orders.dropDuplicates(["id"])
+    orders = cat.drop_copies(orders)
     loads = orders.groupBy("courier_id").agg(F.count(F.lit(1)).alias("n"))
     couriers = cat.couriers("hire_date", working_only=True)
     return couriers.join(loads, couriers["id"] == loads["courier_id"], "left").select(
@@ -236,8 +233,7 @@ def open_order_counts(cat: Catalog) -> DataFrame:
     closed = cat.lookup_ids("order_statuses", "code", [STATUS_DELIVERED, STATUS_CANCELLED])
     orders = cat.table("delivery_orders", ["id", "status_id", "courier_id"]).filter(F.col("courier_id").isNotNull())
     orders = orders.join(closed, orders["status_id"] == closed["id"], "left_anti")
-    if not cat.clean:
-        orders = orders.dropDuplicates(["id"])
+    orders = cat.drop_copies(orders)
     return orders.groupBy("courier_id").agg(F.count(F.lit(1)).alias("open_orders"))
 
 

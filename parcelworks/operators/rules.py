@@ -213,34 +213,41 @@ def fold_status_requests(cat: Catalog, requests: DataFrame | None = None) -> tup
     the state moves forward one chain step at a time until the first
     ``cancelled`` request, after which it stays ``cancelled``. So the accepted
     forward steps are found one level at a time: step j is the earliest request
-    for the next chain code that comes after step j-1 and before the first
+    for the j-th next chain code that comes after step j-1 and before the first
     cancellation. Each level is a grouped ``min`` (partially aggregated, so a
-    hot order is fine) and a join on the order id.
+    hot order is fine) joined on the order id to the previous level only, so
+    the plan grows linearly with the number of levels.
     """
     r = requests if requests is not None else _status_requests(cat)
-    r = r.select("event_id", "event_ts", "order_id", "new_status", feed.event_key().alias("k"))
+    r = r.select("event_id", "event_ts", "order_id", "new_status", feed.event_rank().alias("k"))
     states = _order_states(cat).select(F.col("id").alias("order_id"), "s0", *STAGE_TIME_COLUMNS.values())
-    known = r.join(states.select("order_id", "s0"), "order_id")
+    starts = states.select("order_id", "s0", _chain_index(F.col("s0")).alias("i0"))
+    known = r.join(starts, "order_id")
     first_cancel = known.filter(F.col("new_status") == STATUS_CANCELLED).groupBy("order_id").agg(F.min("k").alias("c"))
-    summary = states.join(known.select("order_id").distinct(), "order_id", "left_semi")
-    summary = summary.join(first_cancel, "order_id", "left").withColumn("i0", _chain_index(F.col("s0")))
+    base = known.select("order_id", "s0", "i0").distinct().join(first_cancel, "order_id", "left")
+    forward = (
+        known.select("order_id", "k", (_chain_index(F.col("new_status")) - F.col("i0")).alias("step"))
+        .filter(F.col("step") >= 1)
+        .join(first_cancel, "order_id", "left")
+        .filter(F.col("c").isNull() | (F.col("k") < F.col("c")))
+        .select("order_id", "step", "k")
+    )
     steps = len(STATUS_CHAIN) - 1
-    prev = None
+    # Level j keeps every earlier step as a grouping key, so each level reads
+    # the previous one once and the plan stays a chain.
+    summary = base
+    carried = ["order_id", "s0", "i0", "c"]
     for j in range(1, steps + 1):
-        cur = summary.select("order_id", "i0", "c", *([prev] if prev else []))
-        cand = known.join(cur, "order_id").filter(
-            (F.col("new_status") == _chain_code(F.col("i0") + j))
-            & (F.col("c").isNull() | (F.col("k") < F.col("c")))
-            & (F.lit(True) if prev is None else (F.col(prev).isNotNull() & (F.col("k") > F.col(prev))))
-        )
-        step = cand.groupBy("order_id").agg(F.min("k").alias(f"t{j}"))
-        summary = summary.join(step, "order_id", "left")
-        prev = f"t{j}"
+        cand = forward.filter(F.col("step") == j).select("order_id", F.col("k").alias("cand"))
+        joined_level = summary.join(cand, "order_id", "left")
+        after_prev = F.lit(True) if j == 1 else (F.col("cand") > F.col(f"t{j - 1}"))
+        summary = joined_level.groupBy(*carried).agg(F.min(F.when(after_prev, F.col("cand"))).alias(f"t{j}"))
+        carried.append(f"t{j}")
+    summary = summary.join(states.drop("s0"), "order_id")
     ts = [F.col(f"t{j}") for j in range(1, steps + 1)]
     n_steps = sum((t.isNotNull().cast("int") for t in ts), F.lit(0))
-    summary = summary.withColumn("steps", n_steps)
     final_code = F.when(F.col("c").isNotNull(), F.lit(STATUS_CANCELLED)).when(
-        F.col("i0").isNotNull(), _chain_code(F.col("i0") + F.col("steps"))
+        F.col("i0").isNotNull(), _chain_code(F.col("i0") + n_steps)
     ).otherwise(F.col("s0"))
     summary = summary.withColumn("final_code", final_code)
 
@@ -287,7 +294,7 @@ def status_end_states(cat: Catalog, requests: DataFrame | None = None) -> DataFr
     for code, column in STAGE_TIME_COLUMNS.items():
         stamp = None
         for j in range(1, steps + 1):
-            hit = F.when(_chain_code(F.col("i0") + j) == F.lit(code), F.col(f"t{j}.event_ts"))
+            hit = F.when(_chain_code(F.col("i0") + j) == F.lit(code), feed.rank_time(F.col(f"t{j}")))
             stamp = hit if stamp is None else F.coalesce(stamp, hit)
         times[column] = F.coalesce(F.col(column), stamp)
     return summary.select(
@@ -341,8 +348,7 @@ def dispatch_requests(cat: Catalog) -> DataFrame:
     confirmed = cat.lookup_ids("order_statuses", "code", [STATUS_CONFIRMED])
     orders = cat.table("delivery_orders", ["id", "created_at", "status_id"])
     orders = orders.join(confirmed, orders["status_id"] == confirmed["id"], "left_semi")
-    if not cat.clean:
-        orders = orders.dropDuplicates(["id"])
+    orders = cat.drop_copies(orders)
     numbered = global_positions(orders.select(F.col("id").alias("order_id"), "created_at"), [F.col("created_at").asc(), F.col("order_id").asc()], name="seq")
     return numbered.select("order_id", "seq")
 

@@ -53,8 +53,7 @@ def _order_matches(cat: Catalog, f: OrderSearch) -> DataFrame:
         orders = orders.filter(F.col("created_at") < _ts(_midnight(f.date_to) + timedelta(days=1)))
     if f.courier_id is not None:
         orders = orders.filter(F.col("courier_id") == F.lit(int(f.courier_id)))
-    if not cat.clean:
-        orders = orders.dropDuplicates(["id"])
+    orders = cat.drop_copies(orders)
     statuses = cat.table("order_statuses", ["id", "code"])
     if f.status_code is not None:
         known = statuses.filter(F.col("code") == f.status_code).limit(1).count()
@@ -204,8 +203,7 @@ def filter_values(cat: Catalog, status_code: str | None = None, method_code: str
     if method_code is not None:
         ids = cat.lookup_ids("payment_methods", "code", [method_code])
         orders = orders.join(ids, orders["payment_method_id"] == ids["id"], "left_semi")
-    if not cat.clean:
-        orders = orders.dropDuplicates(["id"])
+    orders = cat.drop_copies(orders)
     return orders.select("id", "status_id", "payment_method_id", "courier_id")
 
 
@@ -235,8 +233,7 @@ def filter_period(cat: Catalog, as_of: datetime) -> DataFrame:
     orders = cat.table("delivery_orders", ["id", "created_at"]).filter(
         (F.col("created_at") >= _ts(lo)) & (F.col("created_at") < _ts(hi))
     )
-    if not cat.clean:
-        orders = orders.dropDuplicates(["id"])
+    orders = cat.drop_copies(orders)
     presets = F.array(
         *[
             F.when((F.col("created_at") >= _ts(a)) & (F.col("created_at") < _ts(b)), F.lit(name))

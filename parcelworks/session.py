@@ -47,11 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "parcelworks") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "parcelworks", driver_memory: str = "8g"
+) -> SparkSession:
     """A session configured for these jobs: UTC, adaptive execution, no web UI."""
     spark = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", UTC)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -59,6 +62,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

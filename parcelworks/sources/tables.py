@@ -26,6 +26,17 @@ PARTITION_COLUMNS: frozenset[str] = frozenset({"created_month"})
 _checked: dict[tuple[int, str], StructType] = {}
 
 
+def drop_copies(df: DataFrame, key: str = "id") -> DataFrame:
+    """Keep identical repeated rows once.
+
+    Copies share every value, so the distinct rows are found by hashing on
+    ``key`` (a near-unique key, so the shuffle is even) and a hash aggregate
+    over all columns inside each partition; the result stays partitioned by
+    ``key`` for the joins that follow.
+    """
+    return df.repartition(key).distinct()
+
+
 class SchemaMismatchError(ValueError):
     """A stored table does not have the declared columns and types."""
 
@@ -89,7 +100,11 @@ class Catalog:
         df = self.table(name, cols)
         if self.clean or name not in MAY_REPEAT_ROWS:
             return df
-        return df.dropDuplicates([key])
+        return drop_copies(df, key)
+
+    def drop_copies(self, df: DataFrame, key: str = "id") -> DataFrame:
+        """``df`` (rows of a table that may repeat) with copies once; a no-op on a clean snapshot."""
+        return df if self.clean else drop_copies(df, key)
 
     def orders(self, *columns: str) -> DataFrame:
         """Distinct orders (identical repeated rows once), projected to ``columns`` plus ``id``."""

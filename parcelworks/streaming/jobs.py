@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from parcelworks.operators import feed, lines, rules
 from parcelworks.schema import SCHEMAS
-from parcelworks.sources.tables import Catalog
+from parcelworks.sources.tables import Catalog, drop_copies
 from parcelworks.streaming.runner import BATCH, latest_per_key, read_output, write_batch_output
 
 FEED = SCHEMAS["change_feed"]
@@ -36,7 +36,7 @@ ROWS = "rows"
 
 def _new_events(spark: SparkSession, batch: DataFrame, sink: str, batch_id: int) -> DataFrame:
     """Events of ``batch`` not stored by an earlier micro-batch, one row per event id."""
-    batch = batch.dropDuplicates(["event_id"])
+    batch = drop_copies(batch, "event_id")
     bounds = batch.agg(F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return batch.limit(0)
