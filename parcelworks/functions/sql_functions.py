@@ -51,7 +51,12 @@ GROUP BY s.id, s.full_name
 
 def register_views(cat: Catalog) -> None:
     """Temporary views ``pw_<table>`` over the catalog (orders with repeated rows once)."""
-    cat.orders().createOrReplaceTempView(f"{VIEW_PREFIX}orders")
+    orders = cat.table("delivery_orders")
+    if not cat.clean:
+        # Copies are identical, so one row per id; this form lets each
+        # subquery read only the columns it uses.
+        orders = orders.dropDuplicates(["id"])
+    orders.createOrReplaceTempView(f"{VIEW_PREFIX}orders")
     for name in ("reviews", "staff", "staff_roles", "order_statuses", "client_accounts"):
         cat.table(name).createOrReplaceTempView(f"{VIEW_PREFIX}{name}")
 

@@ -276,7 +276,7 @@ def order_totals(cat: Catalog, items: DataFrame | None = None) -> DataFrame:
     Lines are summed per order first; the join then meets the distinct order
     ids on the same key, so both sides arrive partitioned by order id.
     """
-    ids = cat.orders().select("id")
+    ids = cat.order_ids()
     sums = line_sums(cat, items)
     return ids.join(sums, ids["id"] == sums["order_id"], "left").select(
         ids["id"].alias("order_id"),

@@ -52,7 +52,7 @@ def _ts(value: datetime) -> Column:
 
 
 def _order_ids(cat: Catalog) -> DataFrame:
-    return cat.orders().select(F.col("id").alias("known_id"))
+    return cat.order_ids("known_id")
 
 
 # ---------------------------------------------------------------- pricing

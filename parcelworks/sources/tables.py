@@ -110,6 +110,13 @@ class Catalog:
         """Distinct orders (identical repeated rows once), projected to ``columns`` plus ``id``."""
         return self.distinct_rows("delivery_orders", list(columns) if columns else None)
 
+    def order_ids(self, alias: str = "id") -> DataFrame:
+        """Distinct order ids (partially aggregated before the shuffle)."""
+        ids = self.table("delivery_orders", ["id"])
+        if not self.clean:
+            ids = ids.distinct()
+        return ids.select(F.col("id").alias(alias))
+
     def lookup_ids(self, table: str, column: str, values: list[str] | tuple[str, ...]) -> DataFrame:
         """Ids of a lookup table whose ``column`` equals one of ``values`` exactly."""
         return self.table(table, ["id", column]).filter(F.col(column).isin(list(values))).select("id")
