@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelworks.operators import integrity
+from parcelworks.operators import integrity, quality
 from parcelworks.sources.tables import Catalog
 
 
@@ -34,3 +34,16 @@ def change_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 JOBS = ("check_unique", "check_foreign_keys", "integrity_summary", "validate_rows", "change_log")
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Payments that disagree with their order or are recorded inconsistently."""
+    return quality.payment_reconciliation(Catalog(spark, root))
+
+
+def lifecycle_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose stage times or courier do not fit their status."""
+    return quality.lifecycle_anomalies(Catalog(spark, root))
+
+
+JOBS = JOBS + ("payment_reconciliation", "lifecycle_anomalies")
