@@ -24,27 +24,20 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Read from ``spark.checkpoint.dir``. Only a local-mode session without the
-    setting (a laptop or a test run) gets a fresh private folder, which is then
-    recorded in the session so later calls agree.
+    Read from ``spark.checkpoint.dir`` (a static setting of the session). Only a
+    local-mode session without it (a laptop or a test run) gets a fresh private
+    folder, registered as the context's checkpoint folder so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; a cluster needs a shared folder for checkpoints"
-        )
-    root = tempfile.mkdtemp(prefix="parcelworks-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; a cluster needs a shared folder for checkpoints")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="parcelworks-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def build_session(

@@ -7,19 +7,23 @@ to no kept parent row; the last rule cascades because parents are processed
 first and children are checked against the parents' kept rows. The kept rows
 of each table are written before its children are checked, and the children
 read them back, so each table's plan starts from files rather than from the
-whole chain of its ancestors.
+whole chain of its ancestors. Each table's classification is persisted while
+its kept and quarantined rows are written and counted; a lost block is
+recomputed from the table's own plan.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from parcelworks.schema import BUSINESS_TABLES, FOREIGN_KEYS
-from parcelworks.sources.snapshot import MANIFEST, MANIFEST_SCHEMA, write_table
+from parcelworks.sources.snapshot import MANIFEST, MANIFEST_SCHEMA, WRITERS, write_table
 from parcelworks.sources.tables import Catalog
 
 SUMMARY_SCHEMA = StructType([
@@ -38,9 +42,12 @@ def _first_reason(reasons: list[Column]) -> Column:
     return reduce(lambda acc, r: F.coalesce(acc, r), reasons)
 
 
+COPIES = "_copies"
+
+
 def classify(name: str, rows: DataFrame, kept_parents: dict[str, DataFrame]) -> DataFrame:
-    """Distinct rows of ``name`` with a quarantine ``reason`` (null when kept)."""
-    distinct = rows.distinct()
+    """Distinct rows of ``name`` with a quarantine ``reason`` (null when kept) and their number of copies."""
+    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(COPIES))
     reasons: list[Column] = []
     shared = distinct.groupBy(F.col("id").alias("dup_id")).agg(F.count(F.lit(1)).alias("n_id")).filter("n_id > 1")
     out = distinct.join(shared, distinct["id"] == shared["dup_id"], "left")
@@ -55,29 +62,58 @@ def classify(name: str, rows: DataFrame, kept_parents: dict[str, DataFrame]) ->
         parent = kept_parents[fk.parent].select(F.col("id").alias(f"parent_{fk.column}")).distinct()
         out = out.join(parent, out[fk.column] == parent[f"parent_{fk.column}"], "left")
         reasons.append(F.when(F.col(fk.column).isNotNull() & F.col(f"parent_{fk.column}").isNull(), F.lit(f"orphan_{fk.column}")))
-    return out.select(*rows.columns, _first_reason(reasons).alias("reason"))
+    return out.select(*rows.columns, COPIES, _first_reason(reasons).alias("reason"))
+
+
+def _levels() -> list[list[str]]:
+    """The business tables grouped so that every table comes after the tables it references."""
+    done: set[str] = set()
+    levels = []
+    left = list(BUSINESS_TABLES)
+    while left:
+        level = [t for t in left if all(fk.parent in done for fk in FOREIGN_KEYS if fk.table == t and fk.parent != t)]
+        levels.append(level)
+        done.update(level)
+        left = [t for t in left if t not in done]
+    return levels
 
 
 def ingest_snapshot(spark: SparkSession, raw: Catalog, target: str, quarantine: str) -> DataFrame:
     """Clean ``raw`` into the snapshot ``target`` and the quarantine ``quarantine``.
 
     Returns one summary row per table; rows_read = duplicates_dropped +
-    rows_quarantined + rows_kept. The snapshot is published (its manifest
-    written) only after every table is written.
+    rows_quarantined + rows_kept. Tables of one dependency level are processed
+    side by side. The snapshot is published (its manifest written) only after
+    every table is written.
     """
     kept: dict[str, DataFrame] = {}
-    summary = []
-    manifest = []
-    for name in BUSINESS_TABLES:
-        rows = raw.table(name)
-        rows_read = rows.count()
-        classified = classify(name, rows, kept).checkpoint()
-        write_table(name, classified.filter(F.col("reason").isNull()).drop("reason"), f"{target}/{name}")
-        classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine}/{name}")
-        kept[name] = Catalog(spark, target, suffix="", clean=True).table(name)
-        n_kept = spark.read.parquet(f"{target}/{name}").count()
-        n_quarantined = spark.read.parquet(f"{quarantine}/{name}").count()
-        summary.append((name, rows_read, rows_read - n_kept - n_quarantined, n_quarantined, n_kept))
-        manifest.append((name, n_kept))
+
+    def ingest_one(name: str) -> tuple[str, int, int, int, int]:
+        classified = classify(name, raw.table(name), kept).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_table(name, classified.filter(F.col("reason").isNull()).drop("reason", COPIES), f"{target}/{name}")
+            classified.filter(F.col("reason").isNotNull()).drop(COPIES).write.mode("overwrite").parquet(f"{quarantine}/{name}")
+            counts = classified.agg(
+                F.sum(COPIES).alias("read"),
+                F.count_if(F.col("reason").isNull()).alias("kept"),
+                F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
+            ).first()
+        finally:
+            classified.unpersist()
+        rows_read = int(counts["read"] or 0)
+        n_kept, n_quarantined = int(counts["kept"]), int(counts["quarantined"])
+        return name, rows_read, rows_read - n_kept - n_quarantined, n_quarantined, n_kept
+
+    results: dict[str, tuple[str, int, int, int, int]] = {}
+    for level in _levels():
+        with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+            for row in pool.map(ingest_one, level):
+                results[row[0]] = row
+        for name in level:
+            # Children are checked against the kept rows as written, so their
+            # plans start from these files.
+            kept[name] = Catalog(spark, target, suffix="", clean=True).table(name)
+    summary = [results[name] for name in BUSINESS_TABLES]
+    manifest = [(name, kept_rows) for name, _, _, _, kept_rows in summary]
     spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{target}/{MANIFEST}")
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

@@ -13,6 +13,7 @@ published snapshot is never written over.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -25,6 +26,8 @@ from parcelworks.session import checkpoint_root
 from parcelworks.sources.tables import Catalog
 
 MANIFEST = "_manifest"
+# Tables written at the same time by one snapshot.
+WRITERS = 4
 MONTH_COLUMN = "created_month"
 
 MANIFEST_SCHEMA = StructType([StructField("table_name", StringType(), False), StructField("rows_written", LongType(), False)])
@@ -59,10 +62,12 @@ def _prepare(name: str, df: DataFrame) -> DataFrame:
 def write_table(name: str, df: DataFrame, path: str) -> None:
     """Write one table of a snapshot (orders partitioned by creation month)."""
     out = _prepare(name, df)
-    writer = out.write.mode("overwrite")
     if name == "delivery_orders":
-        writer = writer.partitionBy(MONTH_COLUMN)
-    writer.parquet(path)
+        # Group rows by month before the partitioned write; adaptive execution
+        # sizes the write tasks and splits a very large month across several.
+        out.hint("rebalance", MONTH_COLUMN).write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(path)
+    else:
+        out.write.mode("overwrite").parquet(path)
 
 
 def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], base: str, snapshot_id: str | None = None) -> tuple[str, DataFrame]:
@@ -75,10 +80,15 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], base: str,
     target = f"{base.rstrip('/')}/{sid}"
     if is_published(spark, target):
         raise SnapshotExistsError(f"snapshot {target} is already published")
-    rows = []
-    for name, df in tables.items():
+
+    def write_one(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         write_table(name, df, f"{target}/{name}")
-        rows.append((name, spark.read.parquet(f"{target}/{name}").count()))
+        return name, spark.read.parquet(f"{target}/{name}").count()
+
+    # The tables are independent, so their write jobs run side by side.
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        rows = list(pool.map(write_one, tables.items()))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").json(f"{target}/{MANIFEST}")
     return target, spark.read.schema(MANIFEST_SCHEMA).json(f"{target}/{MANIFEST}")

@@ -50,7 +50,9 @@ def _rows(path):
     return pq.read_table(path).to_pylist()
 
 
-def test_status_fold_equals_loop_on_data(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_status_fold_equals_loop_on_data(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     cat = Catalog(spark, sf001)
     got = {r["event_id"]: (r["status_before"], r["status_after"], r["outcome"]) for r in rules.apply_status_changes(cat).collect()}
     orders = {o["id"]: o for o in _rows(f"{sf001}/delivery_orders.parquet")}.values()
@@ -115,8 +117,9 @@ def test_dispatch_golden_case(spark, scratch):
     assert [got[i] for i in range(1, 6)] == [2, 1, 2, 1, 3]
 
 
-def test_dispatch_equals_loop_on_data(spark, sf001):
-    cat = Catalog(spark, sf001)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_dispatch_equals_loop_on_data(spark, request, which):
+    cat = Catalog(spark, request.getfixturevalue(which))
     got = {r["order_id"]: (r["courier_id"], r["load_before"]) for r in rules.assign_couriers(cat).collect()}
     couriers = [r.asDict() for r in rules.courier_load(cat).collect()]
     requests = [(r["order_id"], r["seq"]) for r in rules.dispatch_requests(cat).orderBy("seq").collect()]
