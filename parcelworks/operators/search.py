@@ -260,12 +260,40 @@ def list_sorted(cat: Catalog, keys: list[tuple[str, str]] | None = None) -> Data
     )
 
 
+def newest_distinct(cat: Catalog, columns: list[str], n: int) -> DataFrame:
+    """The ``n`` newest distinct orders (ties by smaller id), projected to ``columns``.
+
+    Copies of an order share its (created_at, id) key, so they sit next to
+    each other in that order. An ordered limit over the stored rows (no
+    shuffle: each partition keeps its first rows) finds the key of the n-th
+    distinct order, widening the limit only while copies leave fewer than n
+    distinct ids. The rows at or above that key are then read with the key as
+    a pushed-down filter and de-duplicated; they are only about n rows.
+    """
+    orders = cat.table("delivery_orders", list(dict.fromkeys(["id", "created_at", *columns])))
+    if n <= 0:
+        return orders.limit(0)
+    limit = n
+    while True:
+        top = orders.select("created_at", "id").orderBy(*newest_first()).limit(limit).collect()
+        keys = list(dict.fromkeys((r["created_at"], r["id"]) for r in top))
+        if len(keys) >= n or len(top) < limit:
+            break
+        limit *= 2
+    if not keys:
+        return orders.limit(0)
+    last_ts, last_id = keys[min(n, len(keys)) - 1]
+    within = (F.col("created_at") > F.lit(last_ts)) | ((F.col("created_at") == F.lit(last_ts)) & (F.col("id") <= F.lit(last_id)))
+    return cat.drop_copies(orders.filter(within)).orderBy(*newest_first()).limit(n)
+
+
 def recent_orders(cat: Catalog, n: int = 10) -> DataFrame:
     """The ``n`` newest distinct orders with client, delivery address, status and courier names.
 
-    The ordered limit runs before the lookups, so only ``n`` rows meet them.
+    The newest orders are found without de-duplicating the whole table (see
+    :func:`newest_distinct`), so only ``n`` rows meet the lookups.
     """
-    newest = cat.orders("created_at", "client_id", "delivery_address_id", "status_id", "courier_id").orderBy(*newest_first()).limit(n).alias("o")
+    newest = newest_distinct(cat, ["client_id", "delivery_address_id", "status_id", "courier_id"], n).alias("o")
     c = cat.table("client_accounts", ["id", "full_name"]).alias("c")
     a = cat.table("addresses", ["id", "street", "house_number"]).alias("a")
     s = cat.table("order_statuses", ["id", "name"]).alias("s")
@@ -276,7 +304,7 @@ def recent_orders(cat: Catalog, n: int = 10) -> DataFrame:
         .join(s, F.col("o.status_id") == F.col("s.id"), "left")
         .join(k, F.col("o.courier_id") == F.col("k.id"), "left")
     )
-    ranked = joined.select(
+    return joined.select(
         F.row_number().over(Window.orderBy(F.col("o.created_at").desc(), F.col("o.id").asc())).cast("int").alias("position"),
         F.col("o.id").alias("id"),
         F.col("o.created_at").alias("created_at"),
@@ -286,4 +314,3 @@ def recent_orders(cat: Catalog, n: int = 10) -> DataFrame:
         F.col("s.name").alias("status_name"),
         F.col("k.full_name").alias("courier_name"),
     )
-    return ranked

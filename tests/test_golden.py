@@ -110,3 +110,10 @@ def test_order_detail_empty_lines_and_pickup(spark, scratch):
     cat = Catalog(spark, write_tables(spark, scratch, delivery_orders=[order(1)]))
     row = views.order_detail(cat).collect()[0]
     assert row["lines"] == [] and row["pickup_line"] is None and row["delivery_line"] == "Main St, 1"
+
+
+def test_recent_orders_with_many_copies_of_the_newest(spark, scratch):
+    orders = [order(i, created_at=T0 + dt.timedelta(minutes=i)) for i in range(1, 13)]
+    cat = Catalog(spark, write_tables(spark, scratch, delivery_orders=orders + [orders[-1]] * 15 + [orders[-2]] * 5))
+    rows = sorted(search.recent_orders(cat, 10).collect(), key=lambda r: r["position"])
+    assert [r["id"] for r in rows] == list(range(12, 2, -1))
