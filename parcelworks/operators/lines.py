@@ -39,7 +39,7 @@ def fold_line_events(cat: Catalog, events: DataFrame) -> tuple[DataFrame, DataFr
     The final state has one row per named item id: ``exists`` and, when it
     exists, its order, quantity and price.
     """
-    known_orders = cat.order_ids("known_order")
+    known_orders = cat.orders_matching(events.select("order_id")).select(F.col("id").alias("known_order"))
     products = cat.table("products", ["id", "price"]).select(F.col("id").alias("pid"), F.col("price").alias("product_price"))
     ev = events.select("event_id", "event_ts", "op", "item_id", "order_id", "product_id", "quantity")
     ev = ev.join(known_orders, ev["order_id"] == known_orders["known_order"], "left").join(products, ev["product_id"] == products["pid"], "left")
@@ -123,7 +123,7 @@ def totals_after_line_events(cat: Catalog, events: DataFrame) -> DataFrame:
     """Per order of ``delivery_orders`` touched by an applied line event: goods total of its final lines."""
     applied, final = fold_line_events(cat, events)
     touched = applied.select(F.col("order_id").alias("t_order")).filter(F.col("t_order").isNotNull()).distinct()
-    known = cat.order_ids("known_order")
+    known = cat.orders_matching(touched).select(F.col("id").alias("known_order"))
     touched = touched.join(known, touched["t_order"] == known["known_order"], "left_semi")
     items = cat.table("order_items", ["id", "order_id", "quantity", "price_at_order"])
     kept = items.join(final.select(F.col("item_id").alias("named")), items["id"] == F.col("named"), "left_anti").select(

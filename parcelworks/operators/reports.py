@@ -228,10 +228,16 @@ def least_loaded_courier(cat: Catalog) -> DataFrame:
     return courier_load(cat).orderBy("load", "hire_date", "courier_id").limit(1)
 
 
-def open_order_counts(cat: Catalog) -> DataFrame:
-    """Per courier id on orders: orders not delivered or cancelled (unknown statuses count as open)."""
+def open_order_counts(cat: Catalog, couriers: DataFrame | None = None) -> DataFrame:
+    """Per courier id on orders: orders not delivered or cancelled (unknown statuses count as open).
+
+    With ``couriers`` (a one-column DataFrame of staff ids) only their orders are read.
+    """
     closed = cat.lookup_ids("order_statuses", "code", [STATUS_DELIVERED, STATUS_CANCELLED])
     orders = cat.table("delivery_orders", ["id", "status_id", "courier_id"]).filter(F.col("courier_id").isNotNull())
+    if couriers is not None:
+        wanted = couriers.select(F.col(couriers.columns[0]).alias("_c")).distinct()
+        orders = orders.join(wanted, orders["courier_id"] == wanted["_c"], "left_semi")
     orders = orders.join(closed, orders["status_id"] == closed["id"], "left_anti")
     orders = cat.drop_copies(orders)
     return orders.groupBy("courier_id").agg(F.count(F.lit(1)).alias("open_orders"))
@@ -246,14 +252,20 @@ def courier_open_orders(cat: Catalog) -> DataFrame:
     )
 
 
-def client_lifetime_totals(cat: Catalog) -> DataFrame:
-    """Per client: lifetime order count and spend (goods plus delivery), every status; 0 without orders."""
-    sums = (
-        cat.orders("client_id", "order_total", "delivery_cost")
-        .groupBy("client_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("order_total") + F.col("delivery_cost")).alias("s"))
-    )
-    clients = cat.table("client_accounts", ["id"])
+def client_lifetime_totals(cat: Catalog, only: DataFrame | None = None) -> DataFrame:
+    """Per client: lifetime order count and spend (goods plus delivery), every status; 0 without orders.
+
+    With ``only`` (a one-column DataFrame of client ids) just those clients'
+    orders are read and only they are reported.
+    """
+    if only is None:
+        orders = cat.orders("client_id", "order_total", "delivery_cost")
+        clients = cat.table("client_accounts", ["id"])
+    else:
+        orders = cat.orders_matching(only, ["client_id", "order_total", "delivery_cost"], on="client_id")
+        wanted = only.select(F.col(only.columns[0]).alias("_c")).distinct()
+        clients = cat.table("client_accounts", ["id"]).join(wanted, F.col("id") == F.col("_c"), "left_semi")
+    sums = orders.groupBy("client_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("order_total") + F.col("delivery_cost")).alias("s"))
     return clients.join(sums, clients["id"] == sums["client_id"], "left").select(
         clients["id"].alias("client_id"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("total_orders"),

@@ -51,8 +51,9 @@ def _ts(value: datetime) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def _order_ids(cat: Catalog) -> DataFrame:
-    return cat.order_ids("known_id")
+def _known_orders(cat: Catalog, requests: DataFrame) -> DataFrame:
+    """Ids of the orders that the requests' ``order_id`` values name and that exist."""
+    return cat.orders_matching(requests.select("order_id")).select(F.col("id").alias("known_id"))
 
 
 # ---------------------------------------------------------------- pricing
@@ -61,7 +62,7 @@ def _order_ids(cat: Catalog) -> DataFrame:
 def price_deliveries(cat: Catalog, requests: DataFrame | None = None) -> DataFrame:
     """Outcome of every quote request: 'unknown_order', 'rejected' (no distance) or 'applied'."""
     q = requests if requests is not None else feed.events(cat, "delivery_quote", ("request",), ["order_id", "distance_km", "weight_kg"])
-    known = _order_ids(cat)
+    known = _known_orders(cat, q)
     q = q.join(known, q["order_id"] == known["known_id"], "left")
     cost = delivery_cost(F.col("distance_km"), F.col("weight_kg"))
     outcome = F.when(F.col("known_id").isNull(), "unknown_order").when(F.col("distance_km").isNull(), "rejected").otherwise("applied")
@@ -123,7 +124,7 @@ def orders_with_totals(cat: Catalog, items: DataFrame | None = None, touched: Da
 def add_order_items(cat: Catalog, requests: DataFrame | None = None) -> DataFrame:
     """Outcome of every line-insert request, priced at the product's current price."""
     r = requests if requests is not None else feed.events(cat, "order_item", ("insert",), ["item_id", "order_id", "product_id", "quantity"])
-    known = _order_ids(cat)
+    known = _known_orders(cat, r)
     products = cat.table("products", ["id", "price"]).select(F.col("id").alias("pid"), "price")
     r = r.join(known, r["order_id"] == known["known_id"], "left").join(products, r["product_id"] == products["pid"], "left")
     quantity = F.coalesce(F.col("quantity"), F.lit(1)).cast("int")
@@ -184,9 +185,9 @@ def _status_requests(cat: Catalog) -> DataFrame:
     return feed.events(cat, "order_status", ("update",), ["order_id", "new_status"])
 
 
-def _order_states(cat: Catalog) -> DataFrame:
-    """Distinct orders with their current status code (null when the status id resolves to nothing)."""
-    orders = cat.orders("status_id", *STAGE_TIME_COLUMNS.values())
+def _order_states(cat: Catalog, requests: DataFrame) -> DataFrame:
+    """Distinct requested orders with their current status code (null when the status id resolves to nothing)."""
+    orders = cat.orders_matching(requests.select("order_id"), ["status_id", *STAGE_TIME_COLUMNS.values()])
     statuses = cat.table("order_statuses", ["id", "code"]).select(F.col("id").alias("sid"), F.col("code").alias("s0"))
     return orders.join(statuses, orders["status_id"] == statuses["sid"], "left").drop("sid")
 
@@ -220,7 +221,7 @@ def fold_status_requests(cat: Catalog, requests: DataFrame | None = None) -> tup
     """
     r = requests if requests is not None else _status_requests(cat)
     r = r.select("event_id", "event_ts", "order_id", "new_status", feed.event_rank().alias("k"))
-    states = _order_states(cat).select(F.col("id").alias("order_id"), "s0", *STAGE_TIME_COLUMNS.values())
+    states = _order_states(cat, r).select(F.col("id").alias("order_id"), "s0", *STAGE_TIME_COLUMNS.values())
     starts = states.select("order_id", "s0", _chain_index(F.col("s0")).alias("i0"))
     known = r.join(starts, "order_id")
     first_cancel = known.filter(F.col("new_status") == STATUS_CANCELLED).groupBy("order_id").agg(F.min("k").alias("c"))
@@ -332,7 +333,7 @@ def stamp_status_times(cat: Catalog, as_of: datetime, requests: DataFrame | None
     codes = cat.table("order_statuses", ["code"]).distinct()
     r = r.join(codes, r["new_status"] == codes["code"], "left_semi")
     last = r.groupBy("order_id").agg(F.max_by("new_status", feed.event_key()).alias("status_code"))
-    orders = cat.orders(*STAGE_TIME_COLUMNS.values())
+    orders = cat.orders_matching(last.select("order_id"), list(STAGE_TIME_COLUMNS.values()))
     j = orders.join(last, orders["id"] == last["order_id"])
     out = [F.col("id"), F.col("status_code")]
     for code, column in STAGE_TIME_COLUMNS.items():
@@ -472,7 +473,7 @@ def archive_deactivated_clients(cat: Catalog, updates: DataFrame | None = None)
     old = {c: F.when(has_prev, F.col(f"p_{c}")).otherwise(F.col(f"s_{c}")) for c in ("full_name", "email", "phone")}
     old_status = F.when(has_prev, F.col("p_status")).otherwise(F.col("s_status"))
     archived = j.filter(~F.coalesce(old_status == CLIENT_INACTIVE, F.lit(False)))
-    totals = client_lifetime_totals(cat)
+    totals = client_lifetime_totals(cat, archived.select("client_id"))
     out = archived.join(totals, archived["client_id"] == totals["client_id"], "left").select(
         "event_id",
         archived["client_id"],
@@ -523,7 +524,7 @@ def guard_courier_deletes(cat: Catalog, requested: DataFrame | None = None) -> D
         cr = courier_roles.select(F.col("id").alias("courier_role"))
         r = r.join(cr, r["role_id"] == cr["courier_role"], "left")
         is_courier = F.col("courier_role").isNotNull()
-    open_counts = open_order_counts(cat)
+    open_counts = open_order_counts(cat, req.select("staff_id"))
     r = r.join(open_counts, r["staff_id"] == open_counts["courier_id"], "left")
     open_orders = F.when(is_courier, F.coalesce(F.col("open_orders"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
     return r.select(

@@ -110,6 +110,17 @@ class Catalog:
         """Distinct orders (identical repeated rows once), projected to ``columns`` plus ``id``."""
         return self.distinct_rows("delivery_orders", list(columns) if columns else None)
 
+    def orders_matching(self, keys: DataFrame, columns: list[str] | tuple[str, ...] = (), on: str = "id") -> DataFrame:
+        """Distinct orders whose ``on`` column is among the values of ``keys``' first column.
+
+        The semi join runs before the copies are removed, so a batch of
+        requests reads and de-duplicates only the orders it names.
+        """
+        wanted = keys.select(F.col(keys.columns[0]).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
+        rows = self.table("delivery_orders", list(dict.fromkeys(["id", on, *columns])))
+        rows = rows.join(wanted, rows[on] == wanted["_key"], "left_semi")
+        return self.drop_copies(rows)
+
     def order_ids(self, alias: str = "id") -> DataFrame:
         """Distinct order ids (partially aggregated before the shuffle)."""
         ids = self.table("delivery_orders", ["id"])
