@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from parcelworks.operators import integrity, rules, writes
 from parcelworks.sources import export, ingest, snapshot
 from parcelworks.sources.tables import Catalog, SchemaMismatchError
-from tables import T0, order, write_tables
+from tables import order, write_tables
 
 
 def test_snapshot_round_trip(spark, sf0001, scratch):
