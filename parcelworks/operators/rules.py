@@ -290,6 +290,11 @@ def status_end_states(cat: Catalog, requests: DataFrame | None = None) -> DataFr
     ever cleared.
     """
     _, summary = fold_status_requests(cat, requests)
+    return end_states_of(summary)
+
+
+def end_states_of(summary: DataFrame) -> DataFrame:
+    """Final status code and stage times from the per-order summary of :func:`fold_status_requests`."""
     steps = len(STATUS_CHAIN) - 1
     times = {}
     for code, column in STAGE_TIME_COLUMNS.items():

@@ -1,41 +1,68 @@
 """Ready-made rule jobs: the rules applied to the requests of the change feed.
 
-Each job returns the per-request outcomes; the ``run_*`` functions of
-:mod:`parcelworks.plans.publish` also write the changed tables as a new snapshot.
+A rule job writes the tables it changes as a new snapshot (under the shared
+checkpoint folder), together with its per-request outcome rows, publishes the
+snapshot, and returns the outcome rows as written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcelworks.operators import rules
+from parcelworks.operators import nightly, rules, writes
 from parcelworks.plans import defaults as d
+from parcelworks.sources import snapshot
 from parcelworks.sources.tables import Catalog
 
 
+def publish(spark: SparkSession, name: str, outcomes: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Write ``tables`` and the outcome log ``name`` as a new snapshot; return the logged outcomes."""
+    target, _ = snapshot.write_snapshot(
+        spark, tables, snapshot.snapshot_base(spark), snapshot.new_snapshot_id(name), logs={name: outcomes}
+    )
+    return spark.read.parquet(snapshot.log_path(target, name))
+
+
 def price_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Outcomes of the quote requests."""
-    return rules.price_deliveries(Catalog(spark, root)).drop("event_ts")
+    """Price the quoted orders; publishes the repriced orders and returns the request outcomes."""
+    cat = Catalog(spark, root)
+    outcomes = rules.price_deliveries(cat)
+    return publish(spark, "price_deliveries", outcomes.drop("event_ts"), {"delivery_orders": rules.priced_orders(cat, outcomes)})
 
 
 def recompute_order_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Stored and recomputed goods totals of every order."""
-    return rules.recompute_order_totals(Catalog(spark, root))
+    """Recompute every order's goods total; publishes the orders and returns old and new totals."""
+    cat = Catalog(spark, root)
+    return publish(spark, "recompute_order_totals", rules.recompute_order_totals(cat), {"delivery_orders": rules.orders_with_totals(cat)})
 
 
 def add_order_items(spark: SparkSession, root: str) -> DataFrame:
-    """Outcomes of the line-insert requests."""
-    return rules.add_order_items(Catalog(spark, root))
+    """Append the requested lines; publishes lines and touched orders' totals, returns the outcomes."""
+    cat = Catalog(spark, root)
+    outcomes = rules.add_order_items(cat)
+    items = rules.items_after_adding(cat, outcomes)
+    touched = outcomes.filter(F.col("outcome") == "added").select("order_id")
+    tables = {"order_items": items, "delivery_orders": rules.orders_with_totals(cat, items, touched)}
+    return publish(spark, "add_order_items", outcomes, tables)
 
 
 def remove_order_items(spark: SparkSession, root: str) -> DataFrame:
-    """Outcomes of the line-delete requests."""
-    return rules.remove_order_items(Catalog(spark, root))
+    """Delete the requested lines; publishes lines and affected orders' totals, returns the outcomes."""
+    cat = Catalog(spark, root)
+    outcomes = rules.remove_order_items(cat)
+    items = rules.items_after_removing(cat, outcomes)
+    touched = outcomes.filter("removed").select("order_id")
+    tables = {"order_items": items, "delivery_orders": rules.orders_with_totals(cat, items, touched)}
+    return publish(spark, "remove_order_items", outcomes, tables)
 
 
 def apply_status_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Outcomes of the status requests."""
-    return rules.apply_status_changes(Catalog(spark, root))
+    """Apply the status requests; publishes the orders' new statuses and times, returns the outcomes."""
+    cat = Catalog(spark, root)
+    outcomes, summary = rules.fold_status_requests(cat)
+    orders = rules.orders_after_status_changes(cat, rules.end_states_of(summary))
+    return publish(spark, "apply_status_changes", outcomes.drop("event_ts"), {"delivery_orders": orders})
 
 
 def stamp_status_times(spark: SparkSession, root: str) -> DataFrame:
@@ -44,18 +71,26 @@ def stamp_status_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_couriers(spark: SparkSession, root: str) -> DataFrame:
-    """Dispatch of every confirmed order."""
-    return rules.assign_couriers(Catalog(spark, root))
+    """Dispatch every confirmed order; publishes the assigned orders and returns the assignments."""
+    cat = Catalog(spark, root)
+    assignments = rules.assign_couriers(cat)
+    return publish(spark, "assign_couriers", assignments, {"delivery_orders": rules.orders_after_dispatch(cat, assignments, d.AS_OF)})
 
 
 def archive_deactivated_clients(spark: SparkSession, root: str) -> DataFrame:
-    """Archive rows of the client updates that deactivate accounts."""
-    return rules.archive_deactivated_clients(Catalog(spark, root))
+    """Archive deactivated clients; publishes the archive and the updated accounts, returns the archive rows."""
+    cat = Catalog(spark, root)
+    archive = rules.archive_deactivated_clients(cat)
+    tables = {"clients_archive": nightly.archive_rows(archive), "client_accounts": rules.clients_after_updates(cat)}
+    return publish(spark, "archive_deactivated_clients", archive, tables)
 
 
 def guard_courier_deletes(spark: SparkSession, root: str) -> DataFrame:
-    """Delete check of every fired staff member."""
-    return rules.guard_courier_deletes(Catalog(spark, root))
+    """Delete fired staff unless blocked; publishes staff and orders (courier cleared), returns the checks."""
+    cat = Catalog(spark, root)
+    checks = rules.guard_courier_deletes(cat)
+    allowed = checks.filter(~F.col("blocked")).select("staff_id")
+    return publish(spark, "guard_courier_deletes", checks, writes.tables_after_delete(cat, "staff", allowed))
 
 
 JOBS = (

@@ -70,16 +70,26 @@ def write_table(name: str, df: DataFrame, path: str) -> None:
         out.write.mode("overwrite").parquet(path)
 
 
-def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], base: str, snapshot_id: str | None = None) -> tuple[str, DataFrame]:
+def write_snapshot(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    base: str,
+    snapshot_id: str | None = None,
+    logs: dict[str, DataFrame] | None = None,
+) -> tuple[str, DataFrame]:
     """Write ``tables`` as snapshot ``base/snapshot_id`` and publish it.
 
-    Returns the snapshot folder and the manifest (table_name, rows_written).
-    The row counts are read back from the written files' metadata.
+    ``logs`` (for example the outcome rows of the rule that produced the
+    tables) are written first, under ``_log/<name>``. Returns the snapshot
+    folder and the manifest (table_name, rows_written); the row counts are
+    read back from the written files' metadata.
     """
     sid = snapshot_id or new_snapshot_id()
     target = f"{base.rstrip('/')}/{sid}"
     if is_published(spark, target):
         raise SnapshotExistsError(f"snapshot {target} is already published")
+    for name, df in (logs or {}).items():
+        df.write.mode("overwrite").parquet(log_path(target, name))
 
     def write_one(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, df = item
@@ -94,6 +104,11 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], base: str,
     return target, spark.read.schema(MANIFEST_SCHEMA).json(f"{target}/{MANIFEST}")
 
 
+def log_path(target: str, name: str) -> str:
+    """Folder of log ``name`` inside snapshot folder ``target``."""
+    return f"{target}/_log/{name}"
+
+
 def open_snapshot(spark: SparkSession, path: str) -> Catalog:
     """A clean catalog over a published snapshot."""
     if not is_published(spark, path):
