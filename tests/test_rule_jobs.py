@@ -72,3 +72,17 @@ def test_priced_orders(spark, sf001):
         if oid not in last or key > last[oid][0]:
             last[oid] = (key, r["cost"])
     assert all(orders[o] == c.quantize(Decimal("0.01")) for o, (_, c) in last.items())
+
+
+def test_cascade_snapshot_has_no_dangling_rows(spark, sf001):
+    from parcelworks.plans import publish
+
+    out = publish.delete_cascade(spark, sf001)
+    snap = _published(spark, out)
+    for name in ("client_accounts", "delivery_orders", "order_items", "payments", "reviews"):
+        gone = out.filter(F.col("table_name") == name).select("id")
+        assert snap.table(name).join(gone, "id", "left_semi").count() == 0
+    orders = out.filter("table_name = 'delivery_orders'").select(F.col("id").alias("oid"))
+    for name in ("order_items", "payments", "reviews"):
+        t = snap.table(name)
+        assert t.join(orders, t["order_id"] == orders["oid"], "left_semi").count() == 0
