@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from parcelworks.operators.integrity import stripped, validate_rows
 from parcelworks.operators.ranking import global_positions
-from parcelworks.schema import FOREIGN_KEYS, FORMS, SCHEMAS, STAGE_TIME_COLUMNS
+from parcelworks.operators.reports import client_lifetime_totals, line_sums
+from parcelworks.schema import CLIENT_INACTIVE, DEACTIVATION_REASON, FOREIGN_KEYS, FORMS, SCHEMAS, STAGE_TIME_COLUMNS
 from parcelworks.sources.tables import Catalog
 
 CASCADE_TABLES = ("client_accounts", "delivery_orders", "order_items", "payments", "reviews")
@@ -196,3 +197,55 @@ def stamp_on_update(old: DataFrame, new: DataFrame, cat: Catalog, as_of: datetim
             stamp = changed & (F.col("code") == code) & F.col(c).isNull()
             cols.append(F.when(stamp, F.lit(as_of).cast("timestamp")).otherwise(F.col(c)).alias(c))
     return j.select(*cols)
+
+
+def archive_on_update(cat: Catalog, old: DataFrame, new: DataFrame, as_of: datetime) -> DataFrame:
+    """Archive rows for accounts an update moves to exactly 'inactive' from any other status.
+
+    The row keeps the account's details before the update, ``as_of`` as the
+    deactivation time and the client's lifetime totals.
+    """
+    o = old.select("id", *[F.col(c).alias(f"old_{c}") for c in ("full_name", "email", "phone", "registration_date", "status")])
+    n = new.select(F.col("id").alias("n_id"), F.col("status").alias("new_status"))
+    moved = o.join(n, o["id"] == n["n_id"]).filter(
+        (F.col("new_status") == CLIENT_INACTIVE) & ~F.coalesce(F.col("old_status") == CLIENT_INACTIVE, F.lit(False))
+    )
+    totals = client_lifetime_totals(cat, moved.select("id"))
+    return moved.join(totals, moved["id"] == totals["client_id"], "left").select(
+        F.lit(None).cast("bigint").alias("event_id"),
+        F.col("id").alias("client_id"),
+        F.col("old_full_name").alias("full_name"),
+        F.col("old_email").alias("email"),
+        F.col("old_phone").alias("phone"),
+        F.col("old_registration_date").alias("registration_date"),
+        F.lit(as_of).cast("timestamp").alias("deactivation_date"),
+        F.lit(DEACTIVATION_REASON).alias("deactivation_reason"),
+        "total_orders",
+        "total_spent",
+    )
+
+
+def apply_updates(cat: Catalog, table: str, changes: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    """New versions of the tables an update of ``table`` changes, with the upkeep it fires.
+
+    Orders get the stage time of a changed status stamped; client accounts
+    moved to 'inactive' get archive rows (under ``clients_archive``); changed
+    lines get their orders' goods totals recomputed.
+    """
+    old = cat.orders() if table == "delivery_orders" else cat.table(table)
+    new = update_rows(cat, table, changes)
+    out = {table: new}
+    if table == "delivery_orders":
+        out[table] = stamp_on_update(old, new, cat, as_of)
+    elif table == "client_accounts":
+        out["clients_archive"] = archive_on_update(cat, old, new, as_of)
+    elif table == "order_items":
+        touched = old.join(changes.select(F.col("id").alias("c_id")), old["id"] == F.col("c_id"), "left_semi").select("order_id")
+        touched = touched.unionByName(new.join(changes.select(F.col("id").alias("c_id")), new["id"] == F.col("c_id"), "left_semi").select("order_id")).distinct()
+        sums = line_sums(cat, new.select("order_id", "quantity", "price_at_order")).select(F.col("order_id").alias("s_id"), "items_sum")
+        orders = cat.orders()
+        t = touched.select(F.col("order_id").alias("t_id"))
+        j = orders.join(t, orders["id"] == t["t_id"], "left").join(sums, orders["id"] == sums["s_id"], "left")
+        total = F.when(F.col("t_id").isNotNull(), F.coalesce(F.col("items_sum"), F.lit(0)).cast("decimal(10,2)")).otherwise(F.col("order_total"))
+        out["delivery_orders"] = j.select(*[total.alias(c) if c == "order_total" else F.col(c) for c in orders.columns])
+    return out

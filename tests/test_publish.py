@@ -132,3 +132,23 @@ def test_nightly_snapshot_applies_every_topic(spark, sf001, scratch):
     archive = snap.table("clients_archive").collect()
     assert sorted(a["archive_id"] for a in archive) == list(range(1, len(archive) + 1))
     assert len(archive) == rules.archive_deactivated_clients(cat).count()
+
+
+def test_updates_fire_their_upkeep(spark, scratch):
+    at = dt.datetime(2026, 12, 31, 12, 0)
+    clients = [(1, "a@b.example", "+1", "Ann", dt.datetime(2020, 1, 1), "active"), (2, "c@d.example", "+2", "Bob", dt.datetime(2020, 1, 1), "inactive")]
+    items = [(10, 2, Decimal("5.00"), 1, 1)]
+    cat = Catalog(spark, write_tables(spark, scratch, client_accounts=clients, delivery_orders=[order(1, 2, total="10.00")], order_items=items,
+                                      products=[(1, "Tea", None, Decimal("5.00"), Decimal("0.10"), None)]))
+    # Both accounts set to inactive: only the active one is archived, with its old details.
+    changes = spark.createDataFrame([(1, "Ann B", "inactive"), (2, "Bob", "inactive")], "id long, full_name string, status string")
+    out = writes.apply_updates(cat, "client_accounts", changes, at)
+    archive = out["clients_archive"].collect()
+    assert [(r["client_id"], r["full_name"]) for r in archive] == [(1, "Ann")]
+    # Editing the order to delivered stamps only delivered_at.
+    out = writes.apply_updates(cat, "delivery_orders", spark.createDataFrame([(1, 5)], "id long, status_id long"), at)
+    row = out["delivery_orders"].collect()[0]
+    assert row["delivered_at"].replace(tzinfo=None) == at and row["dispatched_at"] is None and row["status_id"] == 5
+    # Raising a line's quantity raises its order's total.
+    out = writes.apply_updates(cat, "order_items", spark.createDataFrame([(10, 3)], "id long, quantity int"), at)
+    assert out["delivery_orders"].collect()[0]["order_total"] == Decimal("15.00")
