@@ -7,6 +7,7 @@ snapshot, and returns the outcome rows as written.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +17,24 @@ from parcelworks.sources import snapshot
 from parcelworks.sources.tables import Catalog
 
 
-def publish(spark: SparkSession, name: str, outcomes: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Write ``tables`` and the outcome log ``name`` as a new snapshot; return the logged outcomes."""
-    target, _ = snapshot.write_snapshot(
-        spark, tables, snapshot.snapshot_base(spark), snapshot.new_snapshot_id(name), logs={name: outcomes}
-    )
+def publish(
+    spark: SparkSession, name: str, outcomes: DataFrame, tables: dict[str, DataFrame], shared: list[DataFrame] | None = None
+) -> DataFrame:
+    """Write ``tables`` and the outcome log ``name`` as a new snapshot; return the logged outcomes.
+
+    ``shared`` (default: the outcomes) are the intermediate results that both
+    the log and the tables are built from; they are persisted while the
+    snapshot is written so they are computed once. Persisted blocks keep their
+    lineage, so a lost executor's blocks are recomputed.
+    """
+    kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (shared if shared is not None else [outcomes])]
+    try:
+        target, _ = snapshot.write_snapshot(
+            spark, tables, snapshot.snapshot_base(spark), snapshot.new_snapshot_id(name), logs={name: outcomes}
+        )
+    finally:
+        for df in kept:
+            df.unpersist()
     return spark.read.parquet(snapshot.log_path(target, name))
 
 
@@ -62,7 +76,7 @@ def apply_status_changes(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     outcomes, summary = rules.fold_status_requests(cat)
     orders = rules.orders_after_status_changes(cat, rules.end_states_of(summary))
-    return publish(spark, "apply_status_changes", outcomes.drop("event_ts"), {"delivery_orders": orders})
+    return publish(spark, "apply_status_changes", outcomes.drop("event_ts"), {"delivery_orders": orders}, shared=[summary])
 
 
 def stamp_status_times(spark: SparkSession, root: str) -> DataFrame:
