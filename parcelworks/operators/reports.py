@@ -328,13 +328,19 @@ def facet_counts(cat: Catalog) -> DataFrame:
     return counts.join(labels, cond, "left").select("facet", "value_id", "label", F.col("n").cast("bigint").alias("n"))
 
 
-def date_drilldown(cat: Catalog) -> DataFrame:
+def date_drilldown(cat: Catalog, year: int | None = None, month: int | None = None) -> DataFrame:
     """Years, months and days of order creation (UTC) that hold orders, with order counts.
 
     Orders are counted per day first; months and years are rolled up from the
-    small per-day result.
+    small per-day result. With ``year`` (and ``month``) only that year's (or
+    month's) orders are read, through a creation-time range on the scan.
     """
-    per_day = cat.orders("created_at").groupBy(F.to_date("created_at").alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    orders = cat.table("delivery_orders", ["id", "created_at"])
+    if year is not None:
+        lo = datetime(year, month or 1, 1)
+        hi = datetime(year + 1, 1, 1) if month is None else (datetime(year + 1, 1, 1) if month == 12 else datetime(year, month + 1, 1))
+        orders = orders.filter((F.col("created_at") >= _ts(lo)) & (F.col("created_at") < _ts(hi)))
+    per_day = cat.drop_copies(orders).groupBy(F.to_date("created_at").alias("d")).agg(F.count(F.lit(1)).alias("n"))
     levels = per_day.select(
         "n",
         F.explode(

@@ -100,15 +100,16 @@ def parse_page(page: str | int | None) -> int | None:
         return None
 
 
-def order_search_page(cat: Catalog, f: OrderSearch, page: str | int | None, size: int = 20) -> DataFrame:
-    """One page of the order search with page number, page count, match count and flags.
-
-    The match count is one small aggregate read back to the driver (the page
-    count decides which page is shown); the page itself is an ordered limit
-    with an offset.
+def paginate(df: DataFrame, order: list[Column], page: str | int | None, size: int = 20) -> DataFrame:
+    """One page of ``df`` in ``order`` with page number, page count, row count and navigation flags.
+
+    The page is parsed as an integer (1 when it is not one); a page below 1 or
+    beyond the last gives the last page. The row count is one small aggregate
+    read back to the driver, since it decides which page is shown; the page
+    itself is an ordered limit with an offset, which keeps only the first rows
+    of each partition before merging.
     """
-    matches = _order_matches(cat, f)
-    total = matches.count()
+    total = df.count()
     num_pages = max(1, math.ceil(total / size))
     wanted = parse_page(page)
     if wanted is None:
@@ -116,15 +117,11 @@ def order_search_page(cat: Catalog, f: OrderSearch, page: str | int | None, size
     if wanted < 1 or wanted > num_pages:
         wanted = num_pages
     first = (wanted - 1) * size
-    rows = matches.orderBy(*newest_first()).offset(first).limit(size)
-    numbered = rows.withColumn("position", F.row_number().over(Window.orderBy(*newest_first())) + F.lit(first))
+    rows = df.orderBy(*order).offset(first).limit(size)
+    numbered = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + F.lit(first)).cast("bigint"))
     return numbered.select(
-        F.col("position").cast("bigint").alias("position"),
-        "id",
-        "created_at",
-        "client_id",
-        "status_code",
-        "courier_id",
+        "position",
+        *df.columns,
         F.lit(wanted).cast("int").alias("page_number"),
         F.lit(num_pages).cast("int").alias("num_pages"),
         F.lit(total).cast("bigint").alias("total_count"),
@@ -133,6 +130,11 @@ def order_search_page(cat: Catalog, f: OrderSearch, page: str | int | None, size
     )
 
 
+def order_search_page(cat: Catalog, f: OrderSearch, page: str | int | None, size: int = 20) -> DataFrame:
+    """One page of the order search with page number, page count, match count and flags."""
+    return paginate(_order_matches(cat, f), newest_first(), page, size)
+
+
 def _text_search(df: DataFrame, cols: list[str], text: str | None) -> DataFrame:
     if not text:
         return df

@@ -54,11 +54,23 @@ def delete_cascade(cat: Catalog, ids: DataFrame | None = None) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def delete_impact(cat: Catalog, ids: DataFrame | None = None) -> DataFrame:
-    """Rows each table would lose, zero counts included, without writing anything."""
-    deleted = delete_cascade(cat, ids)
+def delete_impact(cat: Catalog, ids: DataFrame | None = None, table: str = "client_accounts") -> DataFrame:
+    """Rows each table would lose by deleting ``ids`` from ``table``, zero counts included, nothing written.
+
+    By default the blocked client accounts are deleted; the tables listed are
+    the deleted table and every table its cascade reaches.
+    """
+    if table == "client_accounts":
+        deleted = delete_cascade(cat, ids)
+        listed = CASCADE_TABLES
+    else:
+        if ids is None:
+            raise ValueError("ids are required to delete from a table other than client_accounts")
+        keys = deleted_keys(cat, table, ids)
+        deleted = reduce(lambda a, b: a.unionByName(b), [k.select(F.lit(t).alias("table_name"), F.col("id").cast("bigint").alias("id")) for t, k in keys.items()])
+        listed = tuple(keys)
     counts = deleted.groupBy(F.col("table_name").alias("t")).agg(F.count(F.lit(1)).alias("n"))
-    names = cat.spark.createDataFrame([(t,) for t in CASCADE_TABLES], "table_name string")
+    names = cat.spark.createDataFrame([(t,) for t in listed], "table_name string")
     return names.join(counts, names["table_name"] == counts["t"], "left").select(
         "table_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows")
     )
@@ -81,6 +93,16 @@ def tables_after_delete(cat: Catalog, table: str, ids: DataFrame) -> dict[str, D
         j = base.join(gone, base[fk.column] == gone[f"null_{fk.column}"], "left")
         cleared = F.when(F.col(f"null_{fk.column}").isNotNull(), F.lit(None)).otherwise(F.col(fk.column)).cast(SCHEMAS[fk.table][fk.column].dataType)
         out[fk.table] = j.select(*[cleared.alias(c) if c == fk.column else F.col(c) for c in base.columns])
+    if "order_items" in keys and "delivery_orders" not in keys:
+        # Deleting lines lowers their orders' goods totals.
+        gone = cat.table("order_items", ["id", "order_id"]).join(keys["order_items"].select(F.col("id").alias("g")), F.col("id") == F.col("g"), "left_semi")
+        touched = gone.select(F.col("order_id").alias("t_id")).distinct()
+        remaining = out["order_items"]
+        sums = line_sums(cat, remaining.select("order_id", "quantity", "price_at_order")).select(F.col("order_id").alias("s_id"), "items_sum")
+        orders = out.get("delivery_orders", cat.orders())
+        j = orders.join(touched, orders["id"] == touched["t_id"], "left").join(sums, orders["id"] == sums["s_id"], "left")
+        total = F.when(F.col("t_id").isNotNull(), F.coalesce(F.col("items_sum"), F.lit(0)).cast("decimal(10,2)")).otherwise(F.col("order_total"))
+        out["delivery_orders"] = j.select(*[total.alias(c) if c == "order_total" else F.col(c) for c in orders.columns])
     return out
 
 

@@ -50,3 +50,25 @@ def test_diff_rows(spark):
     new = spark.createDataFrame([(1, "a", None), (2, "B", "x"), (4, "d", None)], "id long, name string, note string")
     got = {r["id"]: (r["action"], r["changed_fields"]) for r in admin.diff_rows(old, new, ["name", "note"]).collect()}
     assert got == {2: ("changed", ["name"]), 3: ("deleted", []), 4: ("added", [])}
+
+
+def test_generic_paging_and_drilldown(spark, cat):
+    from parcelworks.operators import reports, search
+
+    page = search.paginate(cat.table("client_accounts"), [F.col("id").asc()], "7", 1).collect()
+    assert [(r["position"], r["id"], r["page_number"], r["num_pages"]) for r in page] == [(2, 2, 2, 2)]
+    rows = reports.date_drilldown(cat, 2026, 12).collect()
+    assert {(r["level"], r["order_count"]) for r in rows if r["level"] != "day"} == {("year", 3), ("month", 3)}
+
+
+def test_deleting_a_line_lowers_its_order_total(spark, scratch):
+    from decimal import Decimal
+    from parcelworks.operators import writes
+
+    items = [(10, 2, Decimal("5.00"), 1, 1), (11, 1, Decimal("3.00"), 1, 1)]
+    c = Catalog(spark, write_tables(spark, scratch, delivery_orders=[order(1, total="13.00")], order_items=items,
+                                    products=[(1, "Tea", None, Decimal("5.00"), Decimal("0.10"), None)]))
+    out = writes.tables_after_delete(c, "order_items", spark.createDataFrame([(10,)], "id long"))
+    assert out["delivery_orders"].collect()[0]["order_total"] == Decimal("3.00")
+    impact = {r["table_name"]: r["rows"] for r in writes.delete_impact(c, spark.createDataFrame([(1,)], "id long"), "products").collect()}
+    assert impact == {"products": 1, "order_items": 2}
