@@ -12,7 +12,9 @@ events touch, from all stored events of those keys, with the batch rule. A
 late event therefore lands in its place in (event_ts, event_id) order, and the
 latest recomputed rows of every key equal the batch rule over all events.
 Redelivered events are recognised by ``event_id`` against the stored events
-of the same event-time range, which Parquet statistics narrow down.
+of the same event-time range, which Parquet statistics narrow down. The
+stored events of the keyed streams are split into hash buckets of the key, so
+a micro-batch reads only the buckets of the keys it touches.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql.types import StructType
 from parcelworks.operators import feed, lines, rules
 from parcelworks.schema import SCHEMAS
 from parcelworks.sources.tables import Catalog, drop_copies
-from parcelworks.streaming.runner import BATCH, latest_per_key, read_output, write_batch_output
+from parcelworks.streaming.runner import BATCH, BUCKET, bucket_of, latest_per_key, read_output, write_batch_output
 
 FEED = SCHEMAS["change_feed"]
 EVENTS = "events"
@@ -34,13 +36,13 @@ TOUCHED = "touched"
 ROWS = "rows"
 
 
-def _new_events(spark: SparkSession, batch: DataFrame, sink: str, batch_id: int) -> DataFrame:
+def _new_events(spark: SparkSession, batch: DataFrame, sink: str, batch_id: int, bucketed: bool = False) -> DataFrame:
     """Events of ``batch`` not stored by an earlier micro-batch, one row per event id."""
     batch = drop_copies(batch, "event_id")
     bounds = batch.agg(F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return batch.limit(0)
-    seen = read_output(spark, sink, EVENTS, FEED, before=batch_id).filter(
+    seen = read_output(spark, sink, EVENTS, FEED, before=batch_id, bucketed=bucketed).filter(
         (F.col("event_ts") >= F.lit(bounds["lo"])) & (F.col("event_ts") <= F.lit(bounds["hi"]))
     )
     return batch.join(seen.select("event_id"), "event_id", "left_anti")
@@ -54,9 +56,27 @@ class KeyedStream:
     catalog: Catalog
     sink: str
     key: str
+    bucket_key: str
 
-    def stored_events(self, upto: int) -> DataFrame:
-        return read_output(self.spark, self.sink, EVENTS, FEED).filter(F.col(BATCH) <= upto).drop(BATCH)
+    def store(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Store this micro-batch's new events, bucketed by the key; returns them as stored."""
+        write_batch_output(events, self.sink, EVENTS, batch_id, bucket_key=self.bucket_key)
+        return self.stored(batch_id, batch_id)
+
+    def stored(self, lo: int, hi: int) -> DataFrame:
+        events = read_output(self.spark, self.sink, EVENTS, FEED, bucketed=True)
+        return events.filter((F.col(BATCH) >= lo) & (F.col(BATCH) <= hi))
+
+    def stored_events(self, upto: int, keys: DataFrame) -> DataFrame:
+        """Stored events up to micro-batch ``upto`` whose bucket key is among ``keys``' first column.
+
+        Only the buckets of those keys are read (at most :data:`BUCKETS` values
+        are brought to the driver to prune the folders).
+        """
+        key = keys.columns[0]
+        buckets = [r[0] for r in keys.select(bucket_of(key)).distinct().collect()]
+        events = self.stored(0, upto).filter(F.col(BUCKET).isin(buckets))
+        return events.join(keys.select(F.col(key).alias(self.bucket_key)).distinct(), self.bucket_key, "left_semi").drop(BATCH, BUCKET)
 
     def finish(self, touched: DataFrame, rows: DataFrame, batch_id: int) -> None:
         write_batch_output(touched.select(self.key).distinct(), self.sink, TOUCHED, batch_id)
@@ -99,14 +119,13 @@ def topic_output(spark: SparkSession, sink: str, topic: str) -> DataFrame:
 
 def status_process(spark: SparkSession, cat: Catalog, sink: str):
     """``foreachBatch`` function keeping order statuses and stage times."""
-    ks = KeyedStream(spark, cat, sink, "order_id")
+    ks = KeyedStream(spark, cat, sink, "order_id", "order_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         mine = batch.filter((F.col("topic") == "order_status") & (F.col("op") == "update"))
-        write_batch_output(_new_events(spark, mine, sink, batch_id), sink, EVENTS, batch_id)
-        fresh = read_output(spark, sink, EVENTS, FEED).filter(F.col(BATCH) == batch_id)
+        fresh = ks.store(_new_events(spark, mine, sink, batch_id, bucketed=True), batch_id)
         touched = fresh.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-        history = ks.stored_events(batch_id).join(touched, "order_id", "left_semi")
+        history = ks.stored_events(batch_id, touched)
         ks.finish(touched, rules.status_end_states(cat, history), batch_id)
 
     return ks, process
@@ -117,25 +136,22 @@ def status_process(spark: SparkSession, cat: Catalog, sink: str):
 
 def totals_process(spark: SparkSession, cat: Catalog, sink: str):
     """``foreachBatch`` function keeping order goods totals."""
-    ks = KeyedStream(spark, cat, sink, "order_id")
+    ks = KeyedStream(spark, cat, sink, "order_id", "item_id")
     items = cat.table("order_items", ["id", "order_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         mine = batch.filter((F.col("topic") == "order_item") & F.col("op").isin("insert", "update", "delete") & F.col("item_id").isNotNull())
-        write_batch_output(_new_events(spark, mine, sink, batch_id), sink, EVENTS, batch_id)
-        stored = ks.stored_events(batch_id)
-        fresh = read_output(spark, sink, EVENTS, FEED).filter(F.col(BATCH) == batch_id).drop(BATCH)
+        fresh = ks.store(_new_events(spark, mine, sink, batch_id, bucketed=True), batch_id).drop(BATCH, BUCKET)
         # Orders of the lines the new events name: inserted lines carry their
         # order; existing lines take it from order_items or an earlier insert.
-        line_orders = items.select(F.col("id").alias("item_id"), "order_id").unionByName(
-            stored.filter(F.col("op") == "insert").select("item_id", "order_id")
-        )
+        inserted = ks.stored(0, batch_id).filter(F.col("op") == "insert").select("item_id", "order_id")
+        line_orders = items.select(F.col("id").alias("item_id"), "order_id").unionByName(inserted)
         named = fresh.select("item_id").distinct()
         orders = line_orders.join(named, "item_id", "left_semi").select("order_id").unionByName(
             fresh.filter(F.col("op") == "insert").select("order_id")
         ).filter(F.col("order_id").isNotNull()).distinct()
         items_of_orders = line_orders.join(orders, "order_id", "left_semi").select("item_id").distinct()
-        history = stored.join(items_of_orders, "item_id", "left_semi")
+        history = ks.stored_events(batch_id, items_of_orders)
         totals = lines.totals_after_line_events(cat, history).join(orders, "order_id", "left_semi")
         ks.finish(orders, totals, batch_id)
 
@@ -147,16 +163,15 @@ def totals_process(spark: SparkSession, cat: Catalog, sink: str):
 
 def archive_process(spark: SparkSession, cat: Catalog, sink: str):
     """``foreachBatch`` function keeping the client archive."""
-    ks = KeyedStream(spark, cat, sink, "client_id")
+    ks = KeyedStream(spark, cat, sink, "client_id", "client_id")
     clients = cat.table("client_accounts", ["id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         mine = batch.filter((F.col("topic") == "client") & (F.col("op") == "update") & F.col("client_id").isNotNull())
         mine = mine.join(clients, mine["client_id"] == clients["id"], "left_semi")
-        write_batch_output(_new_events(spark, mine, sink, batch_id), sink, EVENTS, batch_id)
-        fresh = read_output(spark, sink, EVENTS, FEED).filter(F.col(BATCH) == batch_id)
+        fresh = ks.store(_new_events(spark, mine, sink, batch_id, bucketed=True), batch_id)
         touched = fresh.select("client_id").distinct()
-        history = ks.stored_events(batch_id).join(touched, "client_id", "left_semi")
+        history = ks.stored_events(batch_id, touched)
         ks.finish(touched, rules.archive_deactivated_clients(cat, history), batch_id)
 
     return ks, process

@@ -19,12 +19,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from parcelworks.schema import SCHEMAS
 from parcelworks.session import checkpoint_root, ensure_utc
 
 BATCH = "batch_id"
+BUCKET = "bucket"
+# Hash buckets of a keyed event store: a micro-batch reads only the buckets of the keys it touches.
+BUCKETS = 16
+
+
+def bucket_of(key: str, buckets: int = BUCKETS):
+    """The event-store bucket of a key column."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 BatchFunction = Callable[[DataFrame, int], None]
 
@@ -43,16 +51,27 @@ def read_feed_stream(spark: SparkSession, source: str, max_files: int | None = N
     return reader.parquet(source)
 
 
-def write_batch_output(df: DataFrame, sink: str, output: str, batch_id: int) -> None:
-    """Write one micro-batch's rows of one output, replacing a partial earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{sink}/{output}/{BATCH}={batch_id}")
+def write_batch_output(df: DataFrame, sink: str, output: str, batch_id: int, bucket_key: str | None = None) -> None:
+    """Write one micro-batch's rows of one output, replacing a partial earlier attempt.
+
+    With ``bucket_key`` the rows are split into hash buckets of that column.
+    """
+    path = f"{sink}/{output}/{BATCH}={batch_id}"
+    if bucket_key is None:
+        df.write.mode("overwrite").parquet(path)
+    else:
+        df.withColumn(BUCKET, bucket_of(bucket_key)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
-def read_output(spark: SparkSession, sink: str, output: str, schema: StructType, before: int | None = None) -> DataFrame:
+def read_output(
+    spark: SparkSession, sink: str, output: str, schema: StructType, before: int | None = None, bucketed: bool = False
+) -> DataFrame:
     """All written micro-batches of one output (optionally only those before ``before``)."""
-    full = StructType(list(schema.fields) + [StructField(BATCH, LongType(), True)])
+    extra = [StructField(BATCH, LongType(), True)] + ([StructField(BUCKET, IntegerType(), True)] if bucketed else [])
+    full = StructType(list(schema.fields) + extra)
+    pattern = f"{sink}/{output}/{BATCH}=*" + (f"/{BUCKET}=*" if bucketed else "")
     try:
-        df = spark.read.schema(full).option("basePath", f"{sink}/{output}").parquet(f"{sink}/{output}/{BATCH}=*")
+        df = spark.read.schema(full).option("basePath", f"{sink}/{output}").parquet(pattern)
     except AnalysisException:
         return spark.createDataFrame([], full)
     if before is not None:
