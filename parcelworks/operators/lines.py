@@ -122,6 +122,11 @@ def items_after_line_events(cat: Catalog, final: DataFrame) -> DataFrame:
 def totals_after_line_events(cat: Catalog, events: DataFrame) -> DataFrame:
     """Per order of ``delivery_orders`` touched by an applied line event: goods total of its final lines."""
     applied, final = fold_line_events(cat, events)
+    return totals_of_fold(cat, applied, final)
+
+
+def totals_of_fold(cat: Catalog, applied: DataFrame, final: DataFrame) -> DataFrame:
+    """Goods totals of the orders touched by the applied events of a :func:`fold_line_events` result."""
     touched = applied.select(F.col("order_id").alias("t_order")).filter(F.col("t_order").isNotNull()).distinct()
     known = cat.orders_matching(touched).select(F.col("id").alias("known_order"))
     touched = touched.join(known, touched["t_order"] == known["known_order"], "left_semi")

@@ -34,9 +34,8 @@ def next_tables(cat: Catalog) -> dict[str, DataFrame]:
     cost = quotes.filter(F.col("outcome") == "applied").groupBy(F.col("order_id").alias("q_id")).agg(
         F.max_by("cost", F.struct("event_ts", "event_id")).alias("new_cost")
     )
-    events = lines.line_events(cat)
-    _, final_lines = lines.fold_line_events(cat, events)
-    totals = lines.totals_after_line_events(cat, events).select(F.col("order_id").alias("t_id"), F.col("order_total").alias("new_total"))
+    applied, final_lines = lines.fold_line_events(cat, lines.line_events(cat))
+    totals = lines.totals_of_fold(cat, applied, final_lines).select(F.col("order_id").alias("t_id"), F.col("order_total").alias("new_total"))
 
     orders = cat.orders()
     joined = (
