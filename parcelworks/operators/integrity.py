@@ -22,19 +22,22 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def check_unique(cat: Catalog) -> DataFrame:
-    """Every value held by more than one row of a primary or unique key (exact comparison)."""
-    parts = []
-    for key in UNIQUE_KEYS:
-        counts = cat.table(key.table, [key.column]).groupBy(key.column).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        parts.append(
-            counts.select(
-                F.lit(key.table).alias("table_name"),
-                F.lit(key.column).alias("key_column"),
-                F.col(key.column).cast("string").alias("key_value"),
-                F.col("n").cast("bigint").alias("n"),
-            )
+    """Every value held by more than one row of a primary or unique key (exact comparison).
+
+    All keys are stacked as (table, column, value) rows and counted in one
+    aggregation, partially aggregated before its single shuffle, so a value
+    held by many rows never travels as many rows.
+    """
+    stacked = _union([
+        cat.table(key.table, [key.column]).select(
+            F.lit(key.table).alias("table_name"),
+            F.lit(key.column).alias("key_column"),
+            F.col(key.column).cast("string").alias("key_value"),
         )
-    return _union(parts)
+        for key in UNIQUE_KEYS
+    ])
+    counts = stacked.groupBy("table_name", "key_column", "key_value").agg(F.count(F.lit(1)).alias("n"))
+    return counts.filter(F.col("n") > 1).select("table_name", "key_column", "key_value", F.col("n").cast("bigint").alias("n"))
 
 
 def check_foreign_keys(cat: Catalog) -> DataFrame:

@@ -152,3 +152,11 @@ def test_updates_fire_their_upkeep(spark, scratch):
     # Raising a line's quantity raises its order's total.
     out = writes.apply_updates(cat, "order_items", spark.createDataFrame([(10, 3)], "id long, quantity int"), at)
     assert out["delivery_orders"].collect()[0]["order_total"] == Decimal("15.00")
+
+
+def test_jdbc_options():
+    from parcelworks.sources.jdbc import jdbc_options
+
+    assert jdbc_options("jdbc:postgresql://db/x", "orders", user="u", driver="org.postgresql.Driver") == {
+        "url": "jdbc:postgresql://db/x", "dbtable": "orders", "user": "u", "driver": "org.postgresql.Driver"
+    }
