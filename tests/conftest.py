@@ -1,6 +1,7 @@
 """Shared fixtures: one local Spark session and the test-data folders.
 
-``TEST_DATA_DIR`` names the folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1``.
+``TEST_DATA_DIR`` names the folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and the
+small ``odd`` copy with nulls, repeated rows and repeated keys.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return str(_data_dir().parent / "odd") if (_data_dir().parent / "odd").exists() else str(_data_dir() / "odd")
+    return str(_data_dir() / "odd")
 
 
 @pytest.fixture()
