@@ -11,6 +11,7 @@ from parcelworks.llm.personal_data import KINDS as PERSONAL_KINDS
 from parcelworks.llm.personal_data import fit_on_sample, personal_spans
 from parcelworks.llm.quality_rules import judge_quality, train_quality_model
 from parcelworks.llm.secret_scan import BASE_KINDS, find_secrets
+from parcelworks.llm.similarity_join import similar_documents
 from parcelworks.llm.token_counts import token_count
 from parcelworks.llm.vocabulary import tokenizer_file
 from parcelworks.llm.word_bpe import round_trip_digests
@@ -92,3 +93,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(_span_text(base), 256).alias("base_sha256"),
         _span_text(F.col("all")).alias("spans"),
     )
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document its number of shingles and the smallest document reachable by similar ones."""
+    return similar_documents(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
