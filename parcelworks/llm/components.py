@@ -35,5 +35,6 @@ def connected(links: DataFrame) -> DataFrame:
     found = steps[-1].withColumnRenamed("into", "root")
     for step in reversed(steps[:-1]):
         found = found.unionByName(_renamed(step.withColumnRenamed("into", "root"), "root", found.withColumnRenamed("root", "into")))
-        found = write_once(found, "roots")
+        # a vertex that others were merged into may have been merged again; its root is the same
+        found = write_once(found.dropDuplicates(["v"]), "roots")
     return found

@@ -8,8 +8,8 @@ prefix is extended and pairs of frequent shingles are indexed, within groups tha
 shingles' hashes fix: among one common shingle more than there are groups, two fall
 into the same group, so no similar pair is missed.
 
-Documents under one index entry are first compared with the smallest of them. Most
-copies are linked that way, in proportion to their number. Only then are documents of
+Documents under one index entry are first compared with the one that has the
+fewest rare shingles, the likely original. Most copies are linked that way, in proportion to their number. Only then are documents of
 an entry that still lie in different components compared with each other. Bitmaps of
 the sets rule most of these out without reading texts; every link is verified on the
 full sets.
@@ -60,11 +60,14 @@ def needed(n: int) -> int:
     return (3 * n + 3) // 4
 
 
-def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Index entries of a set: single rare shingles and pairs of frequent ones; similar sets share at least one."""
+def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
+    """Index entries of a set, and how many rare shingles it has.
+
+    Entries are single rare shingles and pairs of frequent ones; similar sets share at least one.
+    """
     n = len(shingles)
     if not n:
-        return shingles
+        return shingles, 0
     at = np.minimum(np.searchsorted(frequent, shingles), max(0, len(frequent) - 1))
     often = frequent[at] == shingles if len(frequent) else np.zeros(n, dtype=bool)
     entries = [shingles[~often][: n - needed(n) + 1]]
@@ -81,7 +84,7 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
                 if not same.any():
                     break
                 entries.append(mix(mix(prefix[:-step][same]) + prefix[step:][same] + np.uint64(size_class)))
-    return np.concatenate(entries)
+    return np.concatenate(entries), n - len(common)
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
@@ -139,21 +142,23 @@ def frequent_shingles(documents: DataFrame, text_column: str) -> np.ndarray:
 
 
 def indexed_sets(text: Column, frequent) -> Column:
-    """Per text: size of its set, a hash that names the set, its bitmap and its index entries."""
-    kind = "struct<n bigint, name bigint, bits binary, entries array<bigint>>"
+    """Per text: size of its set, number of rare shingles in it, a hash that names it, its bitmap and its index entries."""
+    kind = "struct<n bigint, own bigint, name bigint, bits binary, entries array<bigint>>"
 
     @F.arrow_udf(kind)
     def index(texts: pa.Array) -> pa.Array:
-        sizes, names, bits, entries = [], [], [], []
+        sizes, own, names, bits, entries = [], [], [], [], []
         for a, b in slices(texts):
             for s in shingle_sets(texts.slice(a, b - a)):
                 sizes.append(len(s))
                 names.append(int(mix(np.array([mix(s).sum() + np.uint64(len(s))], dtype=np.uint64)).view(np.int64)[0]))
                 bits.append(bitmap(s))
-                entries.append(index_entries(s, frequent.value).view(np.int64))
+                found, rare = index_entries(s, frequent.value)
+                entries.append(found.view(np.int64))
+                own.append(rare)
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(bits, pa.binary()), pa.array(entries, pa.list_(pa.int64()))],
-            ["n", "name", "bits", "entries"],
+            [pa.array(sizes, pa.int64()), pa.array(own, pa.int64()), pa.array(names, pa.int64()), pa.array(bits, pa.binary()), pa.array(entries, pa.list_(pa.int64()))],
+            ["n", "own", "name", "bits", "entries"],
         )
 
     return index(text)
@@ -203,9 +208,9 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     sets = write_once(
         rows.where("n > 0").groupBy("name").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "sets"
     )
-    entry = Window.partitionBy("entry").orderBy("n", "name")
+    entry = Window.partitionBy("entry").orderBy("own", "n", "name")
     members = (
-        rows.where("n > 0").select("name", "n", F.explode("entries").alias("entry"))
+        rows.where("n > 0").select("name", "n", "own", F.explode("entries").alias("entry"))
         .select("entry", "name", "n", F.first("name").over(entry).alias("leader"))
     )
     shared = write_once(members.where("name != leader").distinct(), "shared-entries")
