@@ -13,7 +13,9 @@ from parcelworks.llm.quality_rules import judge_quality, train_quality_model
 from parcelworks.llm.secret_scan import BASE_KINDS, find_secrets
 from parcelworks.llm.similarity_join import similar_documents
 from parcelworks.llm.token_counts import token_count
+from parcelworks.llm.url_templates import judge_addresses
 from parcelworks.llm.vocabulary import tokenizer_file
+from parcelworks.llm.warc import archive_pages
 from parcelworks.llm.word_bpe import round_trip_digests
 
 
@@ -98,3 +100,14 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document its number of shingles and the smallest document reachable by similar ones."""
     return similar_documents(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back: payload sizes, digests, and which record holds each payload."""
+    records = archive_pages(spark, _table(spark, folder, "pages"))
+    return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_address_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by the fixed rules or a learned path template."""
+    return judge_addresses(_table(spark, folder, "pages")).withColumnRenamed("id", "page_id")

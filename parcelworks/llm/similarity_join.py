@@ -243,3 +243,13 @@ def _rooted(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     key = roots.select(fresh_key(F.col("v").cast("string")).alias("_v"), F.col("root").alias("_root"))
     joined = rows.join(key, fresh_key(F.col(column).cast("string")) == F.col("_v"), "left")
     return joined.withColumn("root", F.coalesce("_root", column)).drop("_v", "_root")
+
+
+def one_per_component(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``documents`` with one of each component, the one with the smallest id; all columns unchanged.
+
+    Rows without an id have no component of their own and stay.
+    """
+    found = similar_documents(documents, id_column, text_column)
+    dropped = found.where("id != component_id").select(F.col("id").alias("_id")).distinct()
+    return documents.join(dropped, documents[id_column] == F.col("_id"), "left_anti")
