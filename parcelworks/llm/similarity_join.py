@@ -8,8 +8,9 @@ prefix is extended and pairs of frequent shingles are indexed, within groups tha
 shingles' hashes fix: among one common shingle more than there are groups, two fall
 into the same group, so no similar pair is missed.
 
-Documents under one index entry are first compared with the one that has the
-fewest rare shingles, the likely original. Most copies are linked that way, in proportion to their number. Only then are documents of
+The document with the fewest rare shingles under an index entry, the likely original,
+leads it, and each document is first compared with the leader that it shares most
+entries with. Most copies are linked that way, in proportion to their number. Only then are documents of
 an entry that still lie in different components compared with each other. Bitmaps of
 the sets rule most of these out without reading texts; every link is verified on the
 full sets.
@@ -32,6 +33,7 @@ from parcelworks.llm.text_arrays import TextBlock, mix, slices, windows
 
 WIDTH = 5
 FREQUENT_AT_LEAST = 16  # documents with a shingle
+MAX_BROADCAST_IDS = 500_000  # more documents than that are fetched by a shuffled join
 FREQUENT_SHARE = 1 << 22  # a frequent shingle makes up at least 1 / FREQUENT_SHARE of all, so there are at most so many
 
 
@@ -88,8 +90,8 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarra
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """Two to four bits per shingle; each differing bit of two bitmaps proves a differing shingle."""
-    bits = max(64, 1 << (2 * len(shingles)).bit_length())
+    """Four to eight bits per shingle; each differing bit of two bitmaps proves a differing shingle."""
+    bits = max(64, 1 << (4 * len(shingles)).bit_length())
     marks = np.zeros(bits, dtype=np.uint8)
     marks[(shingles % np.uint64(bits)).astype(np.int64)] = 1
     return np.packbits(marks).tobytes()
@@ -191,6 +193,9 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, id_column:
     likely = write_once(likely.where(possible("bits_a", "bits_b", "n_a", "n_b")).select("a", "b"), "likely-pairs")
     named = likely.select(F.col("a").alias("name")).union(likely.select("b")).distinct()
     ids = sets.join(named, "name", "left_semi").select(F.col("id").alias("_id"))
+    ids = write_once(ids, "wanted-ids")
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
     texts = documents.join(ids, documents[id_column].eqNullSafe(F.col("_id")), "left_semi")
     shingles = write_once(texts.select(full(text_column).alias("s")).select("s.*").dropDuplicates(["name"]), "shingle-sets")
     both = _with(_with(likely, "b", shingles, ["shingles"]), "a", shingles, ["shingles"])
@@ -211,15 +216,18 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     entry = Window.partitionBy("entry").orderBy("own", "n", "name")
     members = (
         rows.where("n > 0").select("name", "n", "own", F.explode("entries").alias("entry"))
-        .select("entry", "name", "n", F.first("name").over(entry).alias("leader"))
+        .select("entry", "name", "n", F.first("name").over(entry).alias("leader"), F.first("n").over(entry).alias("leader_n"))
     )
     shared = write_once(members.where("name != leader").distinct(), "shared-entries")
     near = F.col("n_b") * 3 <= F.col("n_a") * 4
-    pairs = shared.select(F.col("leader").alias("a"), F.col("name").alias("b")).distinct()
-    links = verified(pairs, sets, documents, id_column, text_column)
+    # the leader that a set shares most entries with is the likeliest to be similar
+    shares = shared.groupBy("name", "leader").agg(F.count(F.lit(1)).alias("n"))
+    best = shares.groupBy(F.col("name").alias("b")).agg(F.max_by("leader", F.struct("n", "leader")).alias("a"))
+    links = verified(best, sets, documents, id_column, text_column)
 
     roots = connected(links)
-    joined = _rooted(shared, "name", roots)
+    leaders = shared.select("entry", F.col("leader").alias("name"), F.col("leader_n").alias("n")).distinct()
+    joined = _rooted(shared.select("entry", "name", "n").unionByName(leaders), "name", roots)
     apart = joined.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     apart = write_once(joined.join(apart.select(F.col("entry").alias("_e")), F.col("entry") == F.col("_e"), "left_semi"), "open-entries")
     left, right = [apart.select("entry", *[F.col(c).alias(f"{c}_{s}") for c in ("name", "n", "root")]) for s in "ab"]
