@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.functions.times import utc_literal
 from parcelworks.functions.text import all_terms_match, split_terms
 from parcelworks.operators.ranking import global_positions
 from parcelworks.operators.search import period_bounds
@@ -122,7 +123,7 @@ def filter_preset(cat: Catalog, table: str, preset: str, as_of: datetime) -> Dat
         raise ValueError(f"unknown preset {preset!r}")
     lo, hi = bounds[preset]
     rows = _rows(cat, table)
-    return rows.filter((F.col(column) >= F.lit(lo).cast("timestamp")) & (F.col(column) < F.lit(hi).cast("timestamp")))
+    return rows.filter((F.col(column) >= utc_literal(lo)) & (F.col(column) < utc_literal(hi)))
 
 
 def facet_counts_filtered(cat: Catalog, table: str, equals: dict[str, object] | None = None) -> DataFrame:

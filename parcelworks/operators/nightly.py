@@ -19,7 +19,7 @@ from parcelworks.sources.tables import Catalog
 
 def archive_rows(archive: DataFrame, start: int = 0) -> DataFrame:
     """Archive rows with new increasing ``archive_id`` values after ``start``, in deactivation order."""
-    numbered = global_positions(archive, [F.col("deactivation_date").asc(), F.col("event_id").asc()], name="pos")
+    numbered = global_positions(archive, [F.col("deactivation_date").asc(), F.col("event_id").asc(), F.col("client_id").asc()], name="pos")
     return numbered.select((F.lit(start) + F.col("pos")).alias("archive_id"), *archive.columns).select(*SCHEMAS["clients_archive"].fieldNames())
 
 

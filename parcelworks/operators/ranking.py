@@ -1,21 +1,25 @@
 """Global row numbering without a single-partition window.
 
 ``Window.orderBy`` with no partition key moves every row into one task. Here
-rows are range-partitioned on the sort key into a fixed number of partitions
-and sorted inside each; a row's position is then the number of rows in the
-partitions before its own plus its index inside its partition. The index comes
-from ``monotonically_increasing_id`` (partition id in the high bits, record
-index in the low 33 bits), which is reproducible here because the partitioning
-and the order inside each partition are fixed by the unique sort key. The
-per-partition offsets form a table of one row per partition, a size bounded by
-the partition count, which is what gets broadcast.
+rows are range-partitioned on the sort key, sorted inside each partition and
+written once to the shared checkpoint folder together with their partition and
+their index in it. A row's position is then its index plus the number of rows
+in the partitions before. Both the counts and the rows are read from the
+written table: range bounds are sampled anew by every plan that asks for them,
+so computing the two separately could give them different partitions. The
+offsets form a table of one row per partition, a size bounded by the partition
+count, which is what gets broadcast.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelworks.session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -32,6 +36,9 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
         F.shiftright(F.col("_rowid"), 33).cast("int").alias("_part"),
         (F.col("_rowid").bitwiseAND(F.lit(_LOW_BITS))).alias("_idx"),
     )
+    path = f"{checkpoint_root(spark)}/ranked-{uuid.uuid4().hex}"
+    tagged.drop("_rowid").write.parquet(path)
+    tagged = spark.read.schema(tagged.drop("_rowid").schema).parquet(path)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

@@ -16,6 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.functions.times import utc_literal
 from parcelworks.functions.numeric import ratio_half_up
 from parcelworks.schema import (
     STATUS_ASSIGNED,
@@ -27,10 +28,6 @@ from parcelworks.schema import (
 from parcelworks.sources.tables import Catalog
 
 
-def _ts(value: datetime) -> F.Column:
-    return F.lit(value).cast("timestamp")
-
-
 def _day_bounds(as_of: datetime) -> tuple[datetime, datetime]:
     start = datetime(as_of.year, as_of.month, as_of.day)
     return start, start + timedelta(days=1)
@@ -50,7 +47,7 @@ def dashboard_kpis(cat: Catalog, as_of: datetime) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("total_orders"),
             F.count("created_id").alias("pending_orders"),
-            F.count_if((F.col("created_at") >= _ts(day_start)) & (F.col("created_at") < _ts(day_end))).alias("today_orders"),
+            F.count_if((F.col("created_at") >= utc_literal(day_start)) & (F.col("created_at") < utc_literal(day_end))).alias("today_orders"),
         )
         .withColumn("active_couriers", F.lit(0).cast("bigint"))
     )
@@ -73,7 +70,7 @@ def courier_stats(cat: Catalog, as_of: datetime, days: int = 30) -> DataFrame:
     """
     since = as_of - timedelta(days=days)
     orders = cat.table("delivery_orders", ["id", "courier_id", "created_at", "delivery_cost"]).filter(
-        F.col("created_at") >= _ts(since)
+        F.col("created_at") >= utc_literal(since)
     )
     orders = cat.drop_copies(orders)
     per_courier = orders.filter(F.col("courier_id").isNotNull()).groupBy("courier_id").agg(
@@ -136,7 +133,7 @@ def courier_report(cat: Catalog, start: date, end: date) -> DataFrame:
     orders = cat.table(
         "delivery_orders",
         ["id", "status_id", "courier_id", "created_at", "courier_assigned_at", "delivered_at", "delivery_cost"],
-    ).filter((F.col("delivered_at") >= _ts(lo)) & (F.col("delivered_at") <= _ts(hi)) & F.col("courier_id").isNotNull())
+    ).filter((F.col("delivered_at") >= utc_literal(lo)) & (F.col("delivered_at") <= utc_literal(hi)) & F.col("courier_id").isNotNull())
     delivered = cat.lookup_ids("order_statuses", "code", [STATUS_DELIVERED])
     orders = orders.join(delivered, orders["status_id"] == delivered["id"], "left_semi")
     orders = cat.drop_copies(orders)
@@ -175,7 +172,7 @@ def client_rating(cat: Catalog, as_of: datetime) -> DataFrame:
     (both sides already partitioned by it), and then summed per client with a
     partial aggregation, which absorbs a client holding many orders.
     """
-    asof = _ts(as_of)
+    asof = utc_literal(as_of)
     year_ago = asof - F.expr("INTERVAL 1 YEAR")
     month_ago = asof - F.expr("INTERVAL 1 MONTH")
     orders = cat.orders("client_id", "created_at")
@@ -339,7 +336,7 @@ def date_drilldown(cat: Catalog, year: int | None = None, month: int | None = No
     if year is not None:
         lo = datetime(year, month or 1, 1)
         hi = datetime(year + 1, 1, 1) if month is None else (datetime(year + 1, 1, 1) if month == 12 else datetime(year, month + 1, 1))
-        orders = orders.filter((F.col("created_at") >= _ts(lo)) & (F.col("created_at") < _ts(hi)))
+        orders = orders.filter((F.col("created_at") >= utc_literal(lo)) & (F.col("created_at") < utc_literal(hi)))
     per_day = cat.drop_copies(orders).groupBy(F.to_date("created_at").alias("d")).agg(F.count(F.lit(1)).alias("n"))
     levels = per_day.select(
         "n",

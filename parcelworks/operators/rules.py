@@ -24,6 +24,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.functions.times import utc_literal
 from parcelworks.functions.pricing import delivery_cost
 from parcelworks.operators import feed
 from parcelworks.operators.ranking import global_positions
@@ -47,10 +48,6 @@ ORDER_COLUMNS = (
 )
 
 
-def _ts(value: datetime) -> Column:
-    return F.lit(value).cast("timestamp")
-
-
 def _known_orders(cat: Catalog, requests: DataFrame) -> DataFrame:
     """Ids of the orders that the requests' ``order_id`` values name and that exist."""
     return cat.orders_matching(requests.select("order_id")).select(F.col("id").alias("known_id"))
@@ -342,7 +339,7 @@ def stamp_status_times(cat: Catalog, as_of: datetime, requests: DataFrame | None
     j = orders.join(last, orders["id"] == last["order_id"])
     out = [F.col("id"), F.col("status_code")]
     for code, column in STAGE_TIME_COLUMNS.items():
-        out.append(F.when((F.col("status_code") == code) & F.col(column).isNull(), _ts(as_of)).otherwise(F.col(column)).alias(column))
+        out.append(F.when((F.col("status_code") == code) & F.col(column).isNull(), utc_literal(as_of)).otherwise(F.col(column)).alias(column))
     return j.select(*out)
 
 
@@ -424,7 +421,7 @@ def orders_after_dispatch(cat: Catalog, assignments: DataFrame, as_of: datetime)
         elif c == "status_id":
             cols.append(F.when(hit, F.coalesce(F.col("assigned_status"), F.col(c))).otherwise(F.col(c)).alias(c))
         elif c == "courier_assigned_at":
-            cols.append(F.when(hit, _ts(as_of)).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(hit, utc_literal(as_of)).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
     return out.select(*cols)

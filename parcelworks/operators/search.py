@@ -17,15 +17,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelworks.functions.times import utc_literal
 from parcelworks.functions.text import all_terms_match, any_icontains, split_terms
 from parcelworks.operators.ranking import global_positions
 from parcelworks.sources.tables import Catalog
 
 
-def _ts(value: datetime) -> Column:
-    return F.lit(value).cast("timestamp")
-
-
 def _midnight(d: date) -> datetime:
     return datetime(d.year, d.month, d.day)
 
@@ -48,9 +45,9 @@ def _order_matches(cat: Catalog, f: OrderSearch) -> DataFrame:
         ["id", "created_at", "client_id", "status_id", "payment_method_id", "delivery_address_id", "courier_id"],
     )
     if f.date_from is not None:
-        orders = orders.filter(F.col("created_at") >= _ts(_midnight(f.date_from)))
+        orders = orders.filter(F.col("created_at") >= utc_literal(_midnight(f.date_from)))
     if f.date_to is not None:
-        orders = orders.filter(F.col("created_at") < _ts(_midnight(f.date_to) + timedelta(days=1)))
+        orders = orders.filter(F.col("created_at") < utc_literal(_midnight(f.date_to) + timedelta(days=1)))
     if f.courier_id is not None:
         orders = orders.filter(F.col("courier_id") == F.lit(int(f.courier_id)))
     orders = cat.drop_copies(orders)
@@ -233,12 +230,12 @@ def filter_period(cat: Catalog, as_of: datetime) -> DataFrame:
     lo = min(b[0] for b in bounds.values())
     hi = max(b[1] for b in bounds.values())
     orders = cat.table("delivery_orders", ["id", "created_at"]).filter(
-        (F.col("created_at") >= _ts(lo)) & (F.col("created_at") < _ts(hi))
+        (F.col("created_at") >= utc_literal(lo)) & (F.col("created_at") < utc_literal(hi))
     )
     orders = cat.drop_copies(orders)
     presets = F.array(
         *[
-            F.when((F.col("created_at") >= _ts(a)) & (F.col("created_at") < _ts(b)), F.lit(name))
+            F.when((F.col("created_at") >= utc_literal(a)) & (F.col("created_at") < utc_literal(b)), F.lit(name))
             for name, (a, b) in bounds.items()
         ]
     )

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.functions.times import utc_literal
 from parcelworks.operators.integrity import stripped, validate_rows
 from parcelworks.operators.ranking import global_positions
 from parcelworks.operators.reports import client_lifetime_totals, line_sums
@@ -217,7 +218,7 @@ def stamp_on_update(old: DataFrame, new: DataFrame, cat: Catalog, as_of: datetim
             cols.append(F.col(c))
         else:
             stamp = changed & (F.col("code") == code) & F.col(c).isNull()
-            cols.append(F.when(stamp, F.lit(as_of).cast("timestamp")).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(stamp, utc_literal(as_of)).otherwise(F.col(c)).alias(c))
     return j.select(*cols)
 
 
@@ -240,7 +241,7 @@ def archive_on_update(cat: Catalog, old: DataFrame, new: DataFrame, as_of: datet
         F.col("old_email").alias("email"),
         F.col("old_phone").alias("phone"),
         F.col("old_registration_date").alias("registration_date"),
-        F.lit(as_of).cast("timestamp").alias("deactivation_date"),
+        utc_literal(as_of).alias("deactivation_date"),
         F.lit(DEACTIVATION_REASON).alias("deactivation_reason"),
         "total_orders",
         "total_spent",

@@ -44,9 +44,9 @@ def new_snapshot_id(prefix: str = "snapshot") -> str:
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether the snapshot has its manifest; an empty one is left from a write that failed."""
     try:
-        spark.read.schema(MANIFEST_SCHEMA).json(f"{path}/{MANIFEST}").limit(1).collect()
-        return True
+        return bool(spark.read.schema(MANIFEST_SCHEMA).json(f"{path}/{MANIFEST}").limit(1).collect())
     except AnalysisException:
         return False
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import time
+from datetime import datetime, timezone
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from parcelworks.functions.times import utc_literal
 from parcelworks.operators.ranking import global_positions
 
 
@@ -21,3 +25,22 @@ def test_positions_follow_the_order(spark, values, partitions):
     got = [(r["position"], r["id"]) for r in global_positions(df, order, partitions=partitions).collect()]
     expected = sorted(rows, key=lambda r: (-r[1], r[2] is None, r[2] or "", r[0]))
     assert sorted(got) == [(i + 1, r[0]) for i, r in enumerate(expected)]
+
+
+def test_positions_are_gapless_over_many_rows_with_all_columns(spark):
+    rows = spark.range(120_000, numPartitions=6).select("id", (F.col("id") * 7919 % 1009).alias("a"), F.repeat(F.lit("x"), F.lit(20)).alias("b"))
+    ranked = global_positions(rows, [F.col("a").desc(), F.col("id").asc()], partitions=8).toArrow().sort_by("position")
+    expected = sorted(((i * 7919 % 1009, i) for i in range(120_000)), key=lambda r: (-r[0], r[1]))
+    assert ranked["position"].to_pylist() == list(range(1, 120_001))
+    assert ranked["id"].to_pylist() == [i for _, i in expected]
+
+
+def test_times_without_a_zone_are_utc_on_any_machine(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        noon = spark.range(1).select(F.unix_timestamp(utc_literal(datetime(2026, 7, 1, 12))).alias("t")).first()["t"]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert noon == datetime(2026, 7, 1, 12, tzinfo=timezone.utc).timestamp()
