@@ -22,7 +22,7 @@ from parcelworks.llm.vocabulary import tokenizer_file
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     model = train_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return judge_quality(docs, model).where("quality.kept").select(*docs.columns)
+    return judge_quality(docs, model, into="__quality").where("__quality.kept").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -223,21 +223,25 @@ def train_quality_model(
 
 
 def judge_quality(
-    documents: DataFrame, model: QualityModel | None, text_column: str = "text", reject_below: float = REJECT_BELOW
+    documents: DataFrame,
+    model: QualityModel | None,
+    text_column: str = "text",
+    reject_below: float = REJECT_BELOW,
+    into: str = "quality",
 ) -> DataFrame:
-    """``documents`` with a struct ``quality``: statistics, probability, ``base_failed`` and ``kept``.
+    """``documents`` with a struct column ``into`` (replaced if it exists): statistics, probability, ``base_failed`` and ``kept``.
 
     The fixed rules reject texts of under 50 words and texts of which over half the
     words lie in repeated three-word windows; the classifier rejects texts whose
     probability of good quality is below ``reject_below``.
     """
-    measured = documents.withColumn("quality", text_statistics(F.col(text_column), model))
-    q = F.col("quality")
+    measured = documents.withColumn(into, text_statistics(F.col(text_column), model))
+    q = F.col(into)
     failed = (q.n_words < MIN_WORDS) | (100 * q.n_repeat_words > MAX_REPEATED_PERCENT * q.n_words)
     odds = F.lit(model.slope) * q.score + F.lit(model.intercept) if model else F.lit(None).cast("double")
     probability = 1 / (1 + F.exp(-odds))
     return measured.withColumn(
-        "quality",
+        into,
         q.withField("probability", probability)
         .withField("base_failed", failed)
         .withField("kept", ~failed & F.coalesce(probability >= reject_below, F.lit(True))),
