@@ -96,8 +96,9 @@ def test_similar_documents_equal_brute_force(spark, odd, rows, empty):
     assert similar_documents(empty).count() == 0
 
 
-def test_quality_statistics_and_held_out_accuracy(spark, sf001, rows, empty):
-    documents, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+def test_quality_statistics_and_held_out_accuracy(spark, rows, empty):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"  # enough labels to fill the training sample
+    documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     even, odd_ids = labels.where("doc_id % 2 = 0"), labels.where("doc_id % 2 = 1")
     model = train_quality_model(documents, even)
     judged = judge_quality(documents, model).join(odd_ids.withColumnRenamed("quality", "label"), "doc_id").where("not quality.base_failed")
