@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.llm.storage import write_once
 from parcelworks.llm.text_arrays import slices
-from parcelworks.llm.word_bpe import word_encoder
+from parcelworks.llm.word_bpe import SLICE, word_encoder
 
 PLAN = "length bigint, first_rank bigint, n bigint, first_sequence bigint, per_sequence bigint, offset bigint"
 
@@ -38,7 +38,7 @@ def token_pieces(spark: SparkSession, text: Column, vocabulary: str, size: int,
     @F.arrow_udf("array<struct<piece int, start bigint, length bigint, ids_crc32 bigint>>")
     def cut(texts: pa.Array) -> pa.Array:
         encoder, out = word_encoder(shared.value), []
-        for a, b in slices(texts):
+        for a, b in slices(texts, SLICE):
             for ids in encoder.encode_batch(texts.slice(a, b - a).to_pylist()):
                 ids += end
                 parts = [ids[i : i + 4 * size] for i in range(0, len(ids), 4 * size)]

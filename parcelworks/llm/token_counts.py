@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from parcelworks.llm.text_arrays import slices
 from parcelworks.llm.vocabulary import WHITE_SPACE, BytePairs
 
-CACHED = 400_000  # pieces of text whose counts a worker remembers
+CACHED = 150_000  # pieces of text whose counts a worker remembers
 NEVER = np.iinfo(np.int64).max
 
 _PRE_TOKENS = regex.compile(
@@ -134,7 +134,7 @@ def token_count(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
         counter, out = token_counter(shared.value), []
-        for a, b in slices(texts):
+        for a, b in slices(texts, 1 << 20):
             out += counter.count_batch(texts.slice(a, b - a).to_pylist())
         return pa.array(out, pa.int64())
 

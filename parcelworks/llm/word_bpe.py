@@ -29,7 +29,9 @@ from parcelworks.llm.text_arrays import slices
 from parcelworks.llm.vocabulary import WHITE_SPACE, BytePairs
 
 WORD_END = "</w>"
-CACHED = 300_000  # pieces of text whose tokens a worker remembers
+CACHED = 100_000  # pieces, and words, of text whose tokens a worker remembers
+
+SLICE = 1 << 20  # bytes of text that are encoded together
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
@@ -117,7 +119,7 @@ class WordEncoder:
         new = [p for p in pieces if p not in self.pieces]
         if len(self.words) > CACHED:
             self.words.clear()
-        if len(self.follows) > 4 * CACHED:
+        if len(self.follows) > 3 * CACHED:
             self.follows.clear()
         parts = {}
         for piece in new:
@@ -160,7 +162,7 @@ def encoded_column(spark: SparkSession, text: Column, vocabulary: str) -> Column
     @F.arrow_udf("struct<ids array<int>, decoded string>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder, ids, decoded = word_encoder(shared.value), [], []
-        for a, b in slices(texts):
+        for a, b in slices(texts, SLICE):
             for found in encoder.encode_batch(texts.slice(a, b - a).to_pylist()):
                 ids.append(memoryview(found).cast("I").tolist())
                 decoded.append(encoder.decode(found))
@@ -179,7 +181,7 @@ def round_trip_digests(spark: SparkSession, text: Column, vocabulary: str) -> Co
     @F.arrow_udf("struct<n_tokens bigint, ids_sha256 string, decoded_sha256 string>")
     def digest(texts: pa.Array) -> pa.Array:
         encoder, rows = word_encoder(shared.value), []
-        for a, b in slices(texts):
+        for a, b in slices(texts, SLICE):
             for found in encoder.encode_batch(texts.slice(a, b - a).to_pylist()):
                 decoded = encoder.decode(found).encode()
                 rows.append((len(found) // 4, hashlib.sha256(found).hexdigest(), hashlib.sha256(decoded).hexdigest()))
