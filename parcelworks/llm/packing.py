@@ -17,18 +17,53 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
+from collections.abc import Iterable
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelworks.llm.storage import write_once
 from parcelworks.llm.text_arrays import slices
-from parcelworks.llm.word_bpe import SLICE, word_encoder
+from parcelworks.llm.vocabulary import BytePairs, merge_symbols
+from parcelworks.llm.word_bpe import SLICE, WORD_END, WordEncoder
 
 PLAN = "length bigint, first_rank bigint, n bigint, first_sequence bigint, per_sequence bigint, offset bigint"
 
 
+class BulkEncoder(WordEncoder):
+    """A word encoder that merges the pairs of all new words at once, which suits texts full of rare words."""
+
+    def __init__(self, vocabulary: BytePairs):
+        super().__init__(vocabulary)
+        self.table = vocabulary.merge_table()
+        self.inner, self.closing = np.zeros((2, 512), dtype=np.int64)
+        for letter in vocabulary.letters:
+            self.inner[ord(letter)] = vocabulary.ids[letter]
+            self.closing[ord(letter)] = vocabulary.ids[letter + WORD_END]
+
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        words = list(words)
+        if not words:
+            return {}
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        letters = np.frombuffer("".join(words).encode("utf-16-le"), dtype="<u2")
+        symbols, last = self.inner[letters], np.cumsum(sizes) - 1
+        symbols[last] = self.closing[letters[last]]
+        ids, owner = merge_symbols(symbols, np.repeat(np.arange(len(words)), sizes), self.table)
+        edges = 4 * np.searchsorted(owner, np.arange(len(words) + 1))
+        ids = ids.astype("<u4").tobytes()
+        return {word: ids[a:b] for word, a, b in zip(words, edges.tolist(), edges[1:].tolist())}
+
+
+@lru_cache(maxsize=1)
+def bulk_encoder(text: str) -> BulkEncoder:
+    """The worker's encoder for a vocabulary file's text."""
+    return BulkEncoder(BytePairs(text))
+
+
 def token_pieces(spark: SparkSession, text: Column, vocabulary: str, size: int, end_token: int) -> Column:
     """Per text: its tokens and the end token, cut into pieces of at most ``size``: number, start, length and CRC-32."""
     shared = spark.sparkContext.broadcast(vocabulary)
@@ -37,7 +72,7 @@ def token_pieces(spark: SparkSession, text: Column, vocabulary: str, size: int,
 
     @F.arrow_udf("array<struct<piece int, start bigint, length bigint, ids_crc32 bigint>>")
     def cut(texts: pa.Array) -> pa.Array:
-        encoder, out = word_encoder(shared.value), []
+        encoder, out = bulk_encoder(shared.value), []
         for a, b in slices(texts, SLICE):
             for ids in encoder.encode_batch(texts.slice(a, b - a).to_pylist()):
                 ids += end

@@ -19,10 +19,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.llm.text_arrays import slices
-from parcelworks.llm.vocabulary import WHITE_SPACE, BytePairs
+from parcelworks.llm.vocabulary import WHITE_SPACE, BytePairs, merge_symbols
 
 CACHED = 150_000  # pieces of text whose counts a worker remembers
-NEVER = np.iinfo(np.int64).max
 
 _PRE_TOKENS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE_SPACE}\p{{L}}\p{{N}}]+"
@@ -36,7 +35,7 @@ class TokenCounter:
     def __init__(self, vocabulary: BytePairs):
         self.special = sorted(vocabulary.special, key=len, reverse=True)
         self.first = np.array([vocabulary.ids[c] for c in vocabulary.letters], dtype=np.int64)
-        self.keys, self.ranks, self.merged = vocabulary.merge_table()
+        self.table = vocabulary.merge_table()
         self.pre_tokens: dict[str, int] = {}
         self.pieces: dict[str, int] = {}
 
@@ -46,27 +45,7 @@ class TokenCounter:
         sizes = np.array([len(w) for w in encoded], dtype=np.int64)
         symbols = self.first[np.frombuffer(b"".join(encoded), dtype=np.uint8)]
         owner = np.repeat(np.arange(len(words)), sizes)
-        left = sizes.copy()
-        while len(symbols):
-            begins = np.flatnonzero(np.diff(owner, prepend=-1))
-            key = symbols[:-1] << 32 | symbols[1:]
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            rank = np.full(len(symbols), NEVER)
-            rank[:-1] = np.where((self.keys[at] == key) & (owner[:-1] == owner[1:]), self.ranks[at], NEVER)
-            lengths = np.diff(begins, append=len(symbols))
-            best = np.repeat(np.minimum.reduceat(rank, begins), lengths)
-            hit = (rank == best) & (best != NEVER)
-            # in a run of one repeated symbol only every other pair can merge
-            index = np.arange(len(symbols))
-            run = np.maximum.accumulate(np.where(hit, -1, index)) + 1
-            hit &= (index - run) % 2 == 0
-            where = np.flatnonzero(hit)
-            symbols[where] = self.merged[at[where]]
-            left -= np.bincount(owner[where], minlength=len(left))
-            stay = best != NEVER
-            stay[where + 1] = False
-            symbols, owner = symbols[stay], owner[stay]
-        return left
+        return np.bincount(merge_symbols(symbols, owner, self.table)[1], minlength=len(words))
 
     def _learn(self, pre_tokens: set[str]) -> None:
         new = [w for w in pre_tokens if w not in self.pre_tokens]
@@ -109,15 +88,16 @@ class TokenCounter:
         if len(self.pieces) + len(distinct) > CACHED:
             self.pieces.clear()
         found = {p: _PRE_TOKENS.findall(" " + p) for p in distinct if p not in self.pieces}
-        self._learn({w for words in found.values() for w in words})
+        first = [_PRE_TOKENS.findall(pieces[0]) for _, _, pieces in split]
+        self._learn({w for words in [*found.values(), *first] for w in words})
         known = self.pre_tokens
         self.pieces.update((p, sum([known[w] for w in words])) for p, words in found.items())
         loose = {p for p in distinct if not p or p[-1].isspace()}
-        for i, text, pieces in split:
+        for (i, text, pieces), words in zip(split, first):
             if pieces[0][-1:].isspace() or not pieces[0] or not loose.isdisjoint(pieces):
                 counts[i] += self._whole(text)
             else:
-                counts[i] += self._whole(pieces[0]) + sum(map(self.pieces.__getitem__, pieces[1:]))
+                counts[i] += sum([known[w] for w in words]) + sum(map(self.pieces.__getitem__, pieces[1:]))
         return counts
 
 

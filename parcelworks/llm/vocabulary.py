@@ -41,7 +41,54 @@ class BytePairs:
         self.letters = byte_letters()
 
     def merge_table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pairs of token numbers as one sorted key each, with their ranks and merged tokens."""
-        pairs = [(self.ids[a] << 32 | self.ids[b], rank, self.ids[a + b]) for rank, (a, b) in enumerate(self.merges)]
-        table = np.array(sorted(pairs), dtype=np.int64)
-        return table[:, 0].copy(), table[:, 1].copy(), table[:, 2].copy()
+        """Pairs of token numbers as one sorted key each, with their ranks; and the merged token of each rank."""
+        pairs = np.array([self.ids[a] << 32 | self.ids[b] for a, b in self.merges], dtype=np.int64)
+        ranks = np.argsort(pairs)
+        return pairs[ranks], ranks, np.array([self.ids[a + b] for a, b in self.merges], dtype=np.int64)
+
+
+NEVER = np.iinfo(np.int64).max  # rank of a pair that does not merge
+
+
+def merge_symbols(
+    symbols: np.ndarray, owner: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Token numbers left of every word once all its merges are done, and the word that each belongs to.
+
+    ``symbols`` holds the first token numbers of all words one after the other, ``owner`` the
+    ascending number of each one's word. In every round each word merges its lowest-ranked
+    pair wherever it stands; only pairs beside a merge are looked up again.
+    """
+    keys, ranks, merged = table
+
+    def rank_from(at: np.ndarray) -> np.ndarray:
+        key = symbols[at] << 32 | symbols[at + 1]
+        place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        return np.where((keys[place] == key) & (owner[at] == owner[at + 1]), ranks[place], NEVER)
+
+    symbols, done = symbols.copy(), []
+    rank = np.full(len(symbols), NEVER)
+    rank[:-1] = rank_from(np.arange(len(symbols) - 1)) if len(symbols) > 1 else NEVER
+    while len(symbols):
+        begins = np.flatnonzero(np.diff(owner, prepend=-1))
+        best = np.repeat(np.minimum.reduceat(rank, begins), np.diff(begins, append=len(symbols)))
+        stay = best != NEVER
+        done.append((symbols[~stay], owner[~stay]))
+        hit = stay & (rank == best)
+        if (hit[1:] & hit[:-1]).any():  # in a run of one repeated symbol only every other pair can merge
+            index = np.arange(len(symbols))
+            run = np.maximum.accumulate(np.where(hit, -1, index)) + 1
+            hit &= (index - run) % 2 == 0
+        where = np.flatnonzero(hit)
+        symbols[where] = merged[rank[where]]
+        stay[where + 1] = False
+        at = (np.cumsum(stay) - 1)[where]
+        symbols, owner, rank = symbols[stay], owner[stay], rank[stay]
+        rank[at] = NEVER
+        for beside in (at[at + 1 < len(symbols)], at[at > 0] - 1):
+            rank[beside] = rank_from(beside)
+    if not done:
+        return symbols, owner
+    symbols, owner = (np.concatenate(x) for x in zip(*done))
+    order = np.argsort(owner, kind="stable")
+    return symbols[order], owner[order]

@@ -121,21 +121,21 @@ class WordEncoder:
             self.words.clear()
         if len(self.follows) > 3 * CACHED:
             self.follows.clear()
+        joined = "\n".join(new)  # a line feed takes part in no composition or case rule
+        if not joined.isascii():
+            joined = unicodedata.normalize("NFC", joined).replace("\u03a3", "\u03c3")
         parts = {}
-        for piece in new:
+        for piece, plain in zip(new, joined.lower().split("\n")):
             if piece in self.pairs.special:
                 self.pieces[piece] = array("I", [self.pairs.special[piece]]).tobytes()
-                continue
-            plain = piece if piece.isascii() else unicodedata.normalize("NFC", piece).replace("\u03a3", "\u03c3")
-            plain = plain.lower()
-            if plain.isascii() and plain.isalpha():
-                parts[piece] = [plain]
+            elif plain.isascii() and plain.isprintable():  # these characters stand for their own bytes
+                parts[piece] = [plain] if plain.isalpha() else _WORDS.findall(plain)
             else:
-                found = _WORDS.findall(plain)
-                parts[piece] = [w.encode().decode("latin-1").translate(self._letters) for w in found]
+                parts[piece] = [w.encode().decode("latin-1").translate(self._letters) for w in _WORDS.findall(plain)]
         self.words.update(self.encode_words({w for found in parts.values() for w in found if w not in self.words}))
+        known = self.words
         for piece, found in parts.items():
-            self.pieces[piece] = b"".join([self.words[w] for w in found])
+            self.pieces[piece] = known[found[0]] if len(found) == 1 else b"".join([known[w] for w in found])
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Token numbers of each text, little-endian, 32 bits each."""
