@@ -535,3 +535,34 @@ def guard_courier_deletes(cat: Catalog, requested: DataFrame | None = None) -> D
         open_orders.alias("open_orders"),
         (is_courier & (open_orders > 0)).alias("blocked"),
     )
+
+
+def delete_roles(cat: Catalog) -> DataFrame:
+    """Whether each staff role may be deleted with its staff: not while one of its couriers holds open orders.
+
+    ``orders_released`` counts the orders that lose their courier.
+    """
+    staff = cat.table("staff", ["id", "role_id"])
+    checks = guard_courier_deletes(cat, staff.select("id"))
+    held = cat.orders("courier_id").groupBy("courier_id").agg(F.count(F.lit(1)).alias("orders"))
+    per_role = (
+        staff.join(checks, F.col("id") == F.col("staff_id"))
+        .join(held, F.col("staff_id") == F.col("courier_id"), "left")
+        .groupBy("role_id")
+        .agg(
+            F.count(F.lit(1)).alias("staff_count"),
+            F.count_if("blocked").alias("blocking_staff"),
+            F.sum("open_orders").alias("open_orders"),
+            F.sum("orders").alias("orders"),
+        )
+    )
+    roles = cat.table("staff_roles", ["id", "name"]).withColumnRenamed("name", "role_name")
+    counts = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("staff_count", "blocking_staff", "open_orders", "orders")}
+    blocked = counts["blocking_staff"] > 0
+    return roles.join(per_role, F.col("id") == F.col("role_id"), "left").select(
+        F.col("id").alias("role_id"),
+        "role_name",
+        *[counts[c].alias(c) for c in ("staff_count", "blocking_staff", "open_orders")],
+        blocked.alias("blocked"),
+        F.when(blocked, F.lit(0)).otherwise(counts["orders"]).cast("bigint").alias("orders_released"),
+    )

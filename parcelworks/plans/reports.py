@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelworks.operators import reports
+from parcelworks.operators import history, reports, service_levels
 from parcelworks.plans import defaults as d
 from parcelworks.sources.tables import Catalog
 
@@ -78,7 +78,25 @@ def date_drilldown(spark: SparkSession, root: str) -> DataFrame:
     return reports.date_drilldown(Catalog(spark, root))
 
 
+def delivery_stage_times(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th percentile of every delivery stage, month by month."""
+    return service_levels.delivery_stage_times(Catalog(spark, root))
+
+
+def courier_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    """The most orders each courier carried at once."""
+    return service_levels.courier_peak_load(Catalog(spark, root))
+
+
+def client_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every client account's details."""
+    return history.client_history(Catalog(spark, root))
+
+
 JOBS = (
+    "delivery_stage_times",
+    "courier_peak_load",
+    "client_history",
     "dashboard_kpis",
     "courier_stats",
     "status_stats",

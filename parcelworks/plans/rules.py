@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.operators import nightly, rules, writes
+from parcelworks.operators import history, nightly, rules, writes
 from parcelworks.plans import defaults as d
 from parcelworks.sources import snapshot
 from parcelworks.sources.tables import Catalog
@@ -107,7 +107,24 @@ def guard_courier_deletes(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, "guard_courier_deletes", checks, writes.tables_after_delete(cat, "staff", allowed))
 
 
+def delete_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Delete every staff role that may go, with its staff; publishes roles, staff and orders, returns the checks."""
+    cat = Catalog(spark, root)
+    checks = rules.delete_roles(cat)
+    allowed = checks.filter(~F.col("blocked")).select("role_id")
+    return publish(spark, "delete_roles", checks, writes.tables_after_delete(cat, "staff_roles", allowed))
+
+
+def merge_client_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Merge accounts of one e-mail; publishes accounts and orders, returns the merged accounts."""
+    cat = Catalog(spark, root)
+    merged = history.merge_client_accounts(cat)
+    return publish(spark, "merge_client_accounts", merged, history.tables_after_merge(cat, merged))
+
+
 JOBS = (
+    "delete_roles",
+    "merge_client_accounts",
     "price_deliveries",
     "recompute_order_totals",
     "add_order_items",
