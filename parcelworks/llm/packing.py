@@ -145,9 +145,10 @@ def pack_documents(
     cut = documents.select(
         F.col(id_column).alias("id"), token_pieces(spark, F.col(text_column), vocabulary, size, end_token).alias("pieces")
     )
+    # every document has a piece; a plain explode would first filter by size and so encode all texts twice
     pieces = write_once(
         cut.select(
-            "id", F.monotonically_increasing_id().alias("row"), F.spark_partition_id().alias("part"), F.explode("pieces").alias("p")
+            "id", F.monotonically_increasing_id().alias("row"), F.spark_partition_id().alias("part"), F.explode_outer("pieces").alias("p")
         ).select("id", "row", "part", "p.*"),
         "token-pieces",
     )
