@@ -29,8 +29,8 @@ from parcelworks.llm.text_arrays import slices
 from parcelworks.llm.vocabulary import WHITE_SPACE, BytePairs
 
 WORD_END = "</w>"
-CACHED = 100_000  # pieces, and words, of text whose tokens a worker remembers
-
+CACHED = 400_000  # pieces, and words, of text whose tokens a worker remembers
+CACHED_CHARACTERS = 1 << 24  # of those pieces together
 SLICE = 1 << 20  # bytes of text that are encoded together
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -47,6 +47,7 @@ class WordEncoder:
         self.follows: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.held = 0  # characters of pieces learned since the last clearing
         self._letters = {b: c for b, c in enumerate(vocabulary.letters)}
         self._special = re.compile("|".join(map(re.escape, vocabulary.special))) if vocabulary.special else None
         self._names = [vocabulary.names.get(i, "") for i in range(max(vocabulary.names) + 1)]
@@ -114,28 +115,37 @@ class WordEncoder:
 
     def learn(self, pieces: set[str]) -> None:
         """Encode the words of pieces not seen before, all in one walk."""
-        if len(self.pieces) + len(pieces) > CACHED:
+        if len(self.pieces) + len(pieces) > CACHED or self.held > CACHED_CHARACTERS:
             self.pieces.clear()
-        new = [p for p in pieces if p not in self.pieces]
-        if len(self.words) > CACHED:
+        if len(self.words) > CACHED or self.held > CACHED_CHARACTERS:
             self.words.clear()
-        if len(self.follows) > 3 * CACHED:
+        if len(self.follows) > CACHED:
             self.follows.clear()
+        if not self.pieces:
+            self.held = 0
+        new = list(pieces.difference(self.pieces))
+        self.held += sum(map(len, new))
         joined = "\n".join(new)  # a line feed takes part in no composition or case rule
         if not joined.isascii():
             joined = unicodedata.normalize("NFC", joined).replace("\u03a3", "\u03c3")
-        parts = {}
+        single: dict[str, str] = {}  # pieces that are one word
+        several: dict[str, list[str]] = {}
         for piece, plain in zip(new, joined.lower().split("\n")):
             if piece in self.pairs.special:
                 self.pieces[piece] = array("I", [self.pairs.special[piece]]).tobytes()
             elif plain.isascii() and plain.isprintable():  # these characters stand for their own bytes
-                parts[piece] = [plain] if plain.isalpha() else _WORDS.findall(plain)
+                if plain.isalpha():
+                    single[piece] = plain
+                else:
+                    several[piece] = _WORDS.findall(plain)
             else:
-                parts[piece] = [w.encode().decode("latin-1").translate(self._letters) for w in _WORDS.findall(plain)]
-        self.words.update(self.encode_words({w for found in parts.values() for w in found if w not in self.words}))
-        known = self.words
-        for piece, found in parts.items():
-            self.pieces[piece] = known[found[0]] if len(found) == 1 else b"".join([known[w] for w in found])
+                several[piece] = [w.encode().decode("latin-1").translate(self._letters) for w in _WORDS.findall(plain)]
+        words = set(single.values()).union(*several.values())
+        self.words.update(self.encode_words(words.difference(self.words)))
+        known = self.words.__getitem__
+        self.pieces.update(zip(single, map(known, single.values())))
+        for piece, found in several.items():
+            self.pieces[piece] = b"".join(map(known, found))
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Token numbers of each text, little-endian, 32 bits each."""
