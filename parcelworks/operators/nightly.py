@@ -23,8 +23,17 @@ def archive_rows(archive: DataFrame, start: int = 0) -> DataFrame:
     return numbered.select((F.lit(start) + F.col("pos")).alias("archive_id"), *archive.columns).select(*SCHEMAS["clients_archive"].fieldNames())
 
 
+def grown_archive(cat: Catalog, added: DataFrame) -> DataFrame:
+    """The stored client archive, if there is one, with the rows ``added`` after it."""
+    earlier = cat.stored("clients_archive")
+    if earlier is None:
+        return archive_rows(added)
+    last = earlier.agg(F.max("archive_id")).first()[0] or 0
+    return earlier.unionByName(archive_rows(added, last))
+
+
 def next_tables(cat: Catalog) -> dict[str, DataFrame]:
-    """Every business table after the change feed, plus the client archive rows it adds."""
+    """Every business table after the change feed, and the client archive with the rows it adds."""
     status_end = rules.status_end_states(cat)
     statuses = cat.table("order_statuses", ["id", "code"]).select(F.col("id").alias("new_status_id"), F.col("code").alias("status_code"))
     status_end = status_end.join(statuses, "status_code", "left").select(
@@ -59,5 +68,5 @@ def next_tables(cat: Catalog) -> dict[str, DataFrame]:
     tables["delivery_orders"] = joined.select(*cols)
     tables["order_items"] = lines.items_after_line_events(cat, final_lines)
     tables["client_accounts"] = rules.clients_after_updates(cat)
-    tables["clients_archive"] = archive_rows(rules.archive_deactivated_clients(cat))
+    tables["clients_archive"] = grown_archive(cat, rules.archive_deactivated_clients(cat))
     return tables

@@ -95,7 +95,7 @@ def archive_deactivated_clients(spark: SparkSession, root: str) -> DataFrame:
     """Archive deactivated clients; publishes the archive and the updated accounts, returns the archive rows."""
     cat = Catalog(spark, root)
     archive = rules.archive_deactivated_clients(cat)
-    tables = {"clients_archive": nightly.archive_rows(archive), "client_accounts": rules.clients_after_updates(cat)}
+    tables = {"clients_archive": nightly.grown_archive(cat, archive), "client_accounts": rules.clients_after_updates(cat)}
     return publish(spark, "archive_deactivated_clients", archive, tables)
 
 

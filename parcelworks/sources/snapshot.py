@@ -94,7 +94,7 @@ def write_snapshot(
     def write_one(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, df = item
         write_table(name, df, f"{target}/{name}")
-        return name, spark.read.parquet(f"{target}/{name}").count()
+        return name, spark.read.schema(SCHEMAS[name]).parquet(f"{target}/{name}").count()
 
     # The tables are independent, so their write jobs run side by side.
     with ThreadPoolExecutor(max_workers=WRITERS) as pool:
@@ -109,11 +109,11 @@ def log_path(target: str, name: str) -> str:
     return f"{target}/_log/{name}"
 
 
-def open_snapshot(spark: SparkSession, path: str) -> Catalog:
-    """A clean catalog over a published snapshot."""
+def open_snapshot(spark: SparkSession, path: str, feed: str | None = None) -> Catalog:
+    """A clean catalog over a published snapshot, with the change feed stored at ``feed``."""
     if not is_published(spark, path):
         raise FileNotFoundError(f"no published snapshot at {path}")
-    return Catalog(spark, path, suffix="", clean=True)
+    return Catalog(spark, path, suffix="", clean=True, feed=feed)
 
 
 def current_tables(cat: Catalog) -> dict[str, DataFrame]:

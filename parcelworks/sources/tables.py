@@ -13,6 +13,7 @@ snapshot written by :mod:`parcelworks.sources.snapshot` skips that step.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,7 +51,12 @@ def check_schema(spark: SparkSession, name: str, path: str) -> None:
     key = (id(spark), path)
     if key in _checked:
         return
-    stored = spark.read.parquet(path).schema
+    try:
+        stored = spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # an empty partitioned table has no files
+            return
+        raise
     want = _types_only(SCHEMAS[name])
     have = _types_only(stored)
     if sorted(want) != sorted(have):
@@ -67,16 +73,21 @@ class Catalog:
 
     ``root`` holds one Parquet dataset per table, named ``<table><suffix>``.
     ``clean`` states that ids are already unique (a published snapshot).
+    ``feed`` is the path of the change feed if it lies elsewhere, as it does
+    when the next batch is applied to the last snapshot.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, suffix: str = ".parquet", clean: bool = False):
+    def __init__(self, spark: SparkSession, root: str, *, suffix: str = ".parquet", clean: bool = False, feed: str | None = None):
         ensure_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.suffix = suffix
         self.clean = clean
+        self.feed = feed
 
     def path(self, name: str) -> str:
+        if name == "change_feed" and self.feed:
+            return self.feed
         return f"{self.root}/{name}{self.suffix}"
 
     def table(self, name: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
@@ -89,6 +100,15 @@ class Catalog:
             df = df.select(*columns)
         return df
 
+    def stored(self, name: str) -> DataFrame | None:
+        """The table ``name``, or None if the folder has none."""
+        try:
+            return self.table(name)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
     def distinct_rows(self, name: str, columns: list[str] | tuple[str, ...] | None = None, key: str = "id") -> DataFrame:
         """Rows of ``name`` with identical repeated rows kept once.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
 from decimal import Decimal
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelworks.operators import integrity, rules, writes
 from parcelworks.sources import export, ingest, snapshot
 from parcelworks.sources.tables import Catalog, SchemaMismatchError
-from tables import order, write_tables
+from tables import T0, event, order, write_tables
 
 
 def test_snapshot_round_trip(spark, sf0001, scratch):
@@ -67,7 +68,7 @@ def test_export_file_order_and_empty_sections(spark, scratch):
     sections = [r["section"] for r in rows]
     assert sections == sorted(sections, key=["couriers", "statuses", "payments"].index)
     path2 = export.write_report(cat, at, f"{scratch}/out")
-    assert path2 == path and len(glob.glob(f"{path}/part-*")) == 1
+    assert path2 == path and os.path.isfile(path) and len(glob.glob(f"{scratch}/out/*")) == 1
 
 
 def test_cascade_leaves_no_orphans(spark, sf001):
@@ -134,6 +135,22 @@ def test_nightly_snapshot_applies_every_topic(spark, sf001, scratch):
     assert len(archive) == rules.archive_deactivated_clients(cat).count()
 
 
+def test_second_night_starts_from_the_first_and_keeps_its_archive(spark, scratch):
+    from parcelworks.operators import nightly
+
+    # Made-up client updates: both accounts are closed, one on each night.
+    clients = [(i, f"c{i}@b.example", "+1", f"Client {i}", T0, "active") for i in (1, 2)]
+    closed = [event(n, T0 + dt.timedelta(days=n), "client", "update", client_id=n, new_status="inactive", full_name=f"Client {n}") for n in (1, 2)]
+    first = write_tables(spark, f"{scratch}/first", client_accounts=clients, change_feed=closed[:1])
+    second = write_tables(spark, f"{scratch}/second", change_feed=closed[1:])
+    one, _ = snapshot.write_snapshot(spark, nightly.next_tables(Catalog(spark, first)), scratch, "one")
+    cat = snapshot.open_snapshot(spark, one, feed=f"{second}/change_feed.parquet")
+    two, _ = snapshot.write_snapshot(spark, nightly.next_tables(cat), scratch, "two")
+    after = snapshot.open_snapshot(spark, two)
+    assert sorted((r.archive_id, r.client_id) for r in after.table("clients_archive").collect()) == [(1, 1), (2, 2)]
+    assert {r.status for r in after.table("client_accounts").collect()} == {"inactive"}
+
+
 def test_updates_fire_their_upkeep(spark, scratch):
     at = dt.datetime(2026, 12, 31, 12, 0)
     clients = [(1, "a@b.example", "+1", "Ann", dt.datetime(2020, 1, 1), "active"), (2, "c@d.example", "+2", "Bob", dt.datetime(2020, 1, 1), "inactive")]
