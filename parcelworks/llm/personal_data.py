@@ -253,8 +253,6 @@ def all_spans(text: str, weights: Weights) -> list[tuple[int, int, str, bool]]:
         return start >= done and all(s[1] <= start for s in base[max(0, at - len(KINDS)) : at])
 
     for start, end in sorted(regions(text)) if weights else ():
-        if "@" not in text[start:end] and not free(start, end):
-            continue
         for a, b, kind in best_spans(Region(text, start, end), weights):
             if free(a, b):
                 found.append((a, b, kind, False))

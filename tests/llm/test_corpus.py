@@ -124,6 +124,10 @@ def test_personal_data_patterns_and_model(spark, sf001, rows, empty):
     weights = fit_on_sample(spark.read.parquet(f"{sf001}/documents.parquet"))
     national = "the reader can call 1 (555) 010-9999 today"
     assert [(national[a:b], k, base) for a, b, k, base in all_spans(national, weights)] == [("1 (555) 010-9999", "phone", False)]
+    beside = "to +1 (826) 555-4081 190.137.223.204 of"  # made up for the test
+    assert [(beside[a:b], k, base) for a, b, k, base in all_spans(beside, weights)] == [
+        ("+1 (826) 555-4081", "phone", False), ("190.137.223.204", "ip", True),
+    ]
     masked = {r.doc_id: r.m for r in rows.select("doc_id", mask_personal_data(F.col("text"), weights).alias("m")).collect()}
     assert masked[5] is None and masked[1] == PROSE
     assert fit_on_sample(empty) == {}
