@@ -6,10 +6,12 @@ of every ``@`` and every longer number: it scores whole candidate spans (their
 shape, digits, check sum, neighbours) and a dynamic program over spans of at most
 ``MAX_TOKENS`` tokens picks boundaries and kinds together. It is trained on the
 pattern matches of a bounded sample of documents, each phone number also in the
-national form without its plus sign, so that it recognises such forms.
+national form without its plus sign, and numbers also side by side, which the
+patterns read as one number that is too long.
 
 Pattern matches always stay; a span of the model is added if it overlaps none of
-them and beats leaving its tokens unmarked by ``MARGIN``.
+them and beats leaving its tokens unmarked by a margin. The margin and the number of
+training rounds are those with the fewest mistakes on examples held out of training.
 
 Defined results: a null or empty text has no spans; repeated rows get equal spans;
 with no pattern match in the sample the model adds nothing.
@@ -21,7 +23,9 @@ import math
 import re
 from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,7 +35,9 @@ from parcelworks.llm.text_arrays import slices
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_TOKENS = 8
-MARGIN = 2.0
+ROUNDS = (2, 4, 8)  # of training, to choose from
+MARGINS = (0.0, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0)
+HELD_OUT = 5  # every fifth example is not trained on
 SAMPLE_DOCUMENTS = 4000  # documents that training regions are taken from
 SAMPLE_REGIONS = 1200  # regions the model is fitted on
 MIN_DIGITS = 7  # of a number that the model looks at
@@ -136,6 +142,7 @@ class Region:
             f"at {inner.count('@')} {'.' in inner.partition('@')[2]}",
         ]
 
+    @cached_property
     def candidates(self) -> list[tuple[int, int, list[str]]]:
         n = len(self.tokens)
         return [(i, j, self.features(i, j)) for j in range(1, n + 1) for i in range(max(0, j - MAX_TOKENS), j)]
@@ -152,11 +159,11 @@ def best_spans(region: Region, weights: Weights) -> list[Span]:
     """The most likely division of a region into spans and unmarked tokens; unmarked tokens score 0."""
     best = [0.0] + [-math.inf] * len(region.tokens)
     back: list[tuple[int, str]] = [(0, "")] * (len(region.tokens) + 1)
-    for i, j, features in region.candidates():
+    for i, j, features in region.candidates:
         if i == max(0, j - MAX_TOKENS) and best[j - 1] > best[j]:
             best[j], back[j] = best[j - 1], (j - 1, "")
         for kind in KINDS:
-            total = best[i] + score(weights, kind, features) - MARGIN
+            total = best[i] + score(weights, kind, features)
             if total > best[j]:
                 best[j], back[j] = total, (i, kind)
     found, j = [], len(region.tokens)
@@ -173,12 +180,15 @@ def _log_sum(values: list[float]) -> float:
     return top + math.log(sum(math.exp(v - top) for v in values))
 
 
-def train_segment_model(examples: list[tuple[Region, set[Span]]], rounds: int = 4) -> Weights:
-    """Weights that make the examples' spans likely: gradient steps on the log-likelihood, forward and backward sums."""
+Example = tuple[Region, set[Span]]
+
+
+def training_rounds(examples: list[Example]) -> Iterator[Weights]:
+    """Weights that make the examples' spans likely, after each of ``ROUNDS``: gradient steps on the log-likelihood, forward and backward sums."""
     weights: Weights = defaultdict(float)
     seen: Weights = defaultdict(lambda: 1.0)
-    prepared = [(len(region.tokens), region.candidates(), region, gold) for region, gold in examples]
-    for _ in range(rounds):
+    prepared = [(len(region.tokens), region.candidates, region, gold) for region, gold in examples]
+    for done in range(1, max(ROUNDS) + 1):
         for n, candidates, region, gold in prepared:
             into, out = defaultdict(list), defaultdict(list)
             for i, j, features in candidates:
@@ -199,7 +209,37 @@ def train_segment_model(examples: list[tuple[Region, set[Span]]], rounds: int =
                         for f in features:
                             seen[kind, f] += slope * slope
                             weights[kind, f] += 0.5 * slope / math.sqrt(seen[kind, f])
-    return dict(weights)
+        if done in ROUNDS:
+            yield dict(weights)
+
+
+def train_segment_model(examples: list[Example]) -> Weights:
+    """The weights with the fewest mistakes on held-out examples; the margin is taken off the feature that all spans have."""
+    held = examples[::HELD_OUT]
+    rest = [e for i, e in enumerate(examples) if i % HELD_OUT] or held
+    tried = []
+    for weights in training_rounds(rest):
+        for margin in MARGINS:
+            strict = weights | {(kind, "any"): weights.get((kind, "any"), 0.0) - margin for kind in KINDS}
+            tried.append((sum(len(gold ^ set(best_spans(region, strict))) for region, gold in held), strict))
+    fewest = min(wrong for wrong, _ in tried)
+    best = [strict for wrong, strict in tried if wrong == fewest]
+    return best[len(best) // 2]
+
+
+def runs_on(part: str) -> bool:
+    """Whether a pattern read several numbers as one that is too long, so that its matches do not tell what is there."""
+    found = [(m[0], top) for pattern, top in ((_CARD, 19), (_PHONE, 15)) for m in pattern.finditer(part)]
+    return any(" " in number and len(_NOT_DIGIT.sub("", number)) > top for number, top in found)
+
+
+def side_by_side(examples: list[tuple[str, list[Span]]]) -> list[tuple[str, list[Span]]]:
+    """Each example with a single number, followed by the number of the next such example."""
+    single = [(part, gold[0]) for part, gold in examples if len(gold) == 1 and "@" not in part]
+    return [
+        (f"{one[:b]} {two[c:]}", [(a, b, k), (b + 1, b + 1 + d - c, m)])
+        for (one, (a, b, k)), (two, (c, d, m)) in zip(single, single[1:] + single[:1])
+    ]
 
 
 def training_examples(text: str) -> list[tuple[str, list[Span]]]:
@@ -208,6 +248,8 @@ def training_examples(text: str) -> list[tuple[str, list[Span]]]:
     for start, end in regions(text):
         left, right = max(0, start - 20), min(len(text), end + 5)
         part = text[left:right]
+        if runs_on(part):
+            continue
         inside = [(a - left, b - left, k) for a, b, k in gold if left <= a and b <= right]
         out.append((part, inside))
         if any(k == "phone" for _, _, k in inside) and len(inside) == 1:
@@ -237,7 +279,8 @@ def fit_on_sample(documents: DataFrame, id_column: str = "doc_id", text_column:
     )
     if not any(r.gold for r in rows):
         return {}
-    return train_segment_model([(Region(r.part, 0, len(r.part)), {tuple(g) for g in r.gold}) for r in rows])
+    examples = [(r.part, [tuple(g) for g in r.gold]) for r in rows]
+    return train_segment_model([(Region(part, 0, len(part)), set(gold)) for part, gold in examples + side_by_side(examples)])
 
 
 def all_spans(text: str, weights: Weights) -> list[tuple[int, int, str, bool]]:

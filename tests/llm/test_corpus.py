@@ -128,6 +128,8 @@ def test_personal_data_patterns_and_model(spark, sf001, rows, empty):
     assert [(beside[a:b], k, base) for a, b, k, base in all_spans(beside, weights)] == [
         ("+1 (826) 555-4081", "phone", False), ("190.137.223.204", "ip", True),
     ]
+    for cards in ("7536784127813050 4845168114407329", "4465758382889437 4465758382889437"):  # made up for the test
+        assert [(a, b, k) for a, b, k, _ in all_spans(f"of {cards} to", weights)] == [(3, 19, "card"), (20, 36, "card")]
     masked = {r.doc_id: r.m for r in rows.select("doc_id", mask_personal_data(F.col("text"), weights).alias("m")).collect()}
     assert masked[5] is None and masked[1] == PROSE
     assert fit_on_sample(empty) == {}
