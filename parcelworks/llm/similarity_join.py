@@ -57,6 +57,11 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
+def set_name(shingles: np.ndarray) -> int:
+    """A hash that names a set."""
+    return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], dtype=np.uint64)).view(np.int64)[0])
+
+
 def needed(n: int) -> int:
     """Least overlap with any similar set, for a set of ``n``."""
     return (3 * n + 3) // 4
@@ -153,7 +158,7 @@ def indexed_sets(text: Column, frequent) -> Column:
         for a, b in slices(texts):
             for s in shingle_sets(texts.slice(a, b - a)):
                 sizes.append(len(s))
-                names.append(int(mix(np.array([mix(s).sum() + np.uint64(len(s))], dtype=np.uint64)).view(np.int64)[0]))
+                names.append(set_name(s))
                 bits.append(bitmap(s))
                 found, rare = index_entries(s, frequent.value)
                 entries.append(found.view(np.int64))
@@ -182,7 +187,7 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, id_column:
     @F.arrow_udf("struct<name bigint, shingles binary>")
     def full(texts: pa.Array) -> pa.Array:
         found = [s for a, b in slices(texts) for s in shingle_sets(texts.slice(a, b - a))]
-        names = [int(mix(np.array([mix(s).sum() + np.uint64(len(s))], dtype=np.uint64)).view(np.int64)[0]) for s in found]
+        names = [set_name(s) for s in found]
         return pa.StructArray.from_arrays([pa.array(names, pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["name", "shingles"])
 
     @F.arrow_udf("boolean")
@@ -204,6 +209,11 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, id_column:
 
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
+    return _grouped(documents, id_column, text_column).select("id", "n_shingles", "component_id")
+
+
+def _grouped(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The rows of ``similar_documents`` with the ``name`` of each set and ``first_name``, that of the component's first by id and name."""
     spark = documents.sparkSession
     frequent = spark.sparkContext.broadcast(frequent_shingles(documents, text_column))
     rows = write_once(
@@ -237,12 +247,13 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     more = verified(rest, sets, documents, id_column, text_column)
 
     grouped = _rooted(sets.select("name", "id"), "name", connected(links.union(more)))
-    lowest = grouped.groupBy("root").agg(F.min("id").alias("component_id"))
-    components = write_once(grouped.join(lowest, "root").select("name", "component_id"), "components")
-    named = components.select(fresh_key(F.col("name").cast("string")).alias("_name"), "component_id")
+    first = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "name")))
+    lowest = grouped.groupBy("root").agg(first.alias("first")).select("root", F.col("first.id").alias("component_id"), F.col("first.name").alias("first_name"))
+    components = write_once(grouped.join(lowest, "root").select("name", "component_id", "first_name"), "components")
+    named = components.select(fresh_key(F.col("name").cast("string")).alias("_name"), "component_id", "first_name")
     own = F.when(F.col("n") > 0, fresh_key(F.col("name").cast("string")))
     return rows.join(named, own == F.col("_name"), "left").select(
-        "id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
+        "id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"), "name", "first_name"
     )
 
 
@@ -254,10 +265,28 @@ def _rooted(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def one_per_component(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``documents`` with one of each component, the one with the smallest id; all columns unchanged.
+    """``documents`` with one of each component, the first by id and then by set; all columns unchanged.
 
-    Rows without an id have no component of their own and stay.
+    Rows without an id or without words have no component of their own and stay. Rows go by
+    id; only rows whose id repeats are also compared by their sets.
     """
-    found = similar_documents(documents, id_column, text_column)
-    dropped = found.where("id != component_id").select(F.col("id").alias("_id")).distinct()
-    return documents.join(dropped, documents[id_column] == F.col("_id"), "left_anti")
+
+    @F.arrow_udf("bigint")
+    def name(texts: pa.Array) -> pa.Array:
+        return pa.array([set_name(s) if len(s) else None for a, b in slices(texts) for s in shingle_sets(texts.slice(a, b - a))], pa.int64())
+
+    found = _grouped(documents, id_column, text_column).where("id is not null")
+    first = (F.col("id") == F.col("component_id")) & (F.col("name") == F.col("first_name"))
+    per_id = found.groupBy(F.col("id").alias("_id")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(((F.col("n_shingles") == 0) | first).cast("long")).alias("n_kept"),
+        F.collect_set(F.when(first & (F.col("n_shingles") > 0), F.col("name"))).alias("_names"),
+    )
+    per_id = write_once(per_id.where("n_rows > 1 or n_kept = 0"), "near-copied-ids")
+    known = documents[id_column] == F.col("_id")
+    single = documents.join(per_id, known, "left_anti")
+    mixed = documents.join(per_id.where("n_rows > 1 and n_kept > 0").select("_id", "_names"), known).withColumn("_name", name(text_column))
+    wordless = mixed.where("_name is null").select(*documents.columns)
+    columns = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    chosen = mixed.where(F.array_contains("_names", F.col("_name"))).groupBy("_id", "_name").agg(F.min_by(columns, text_column).alias("_row"))
+    return single.unionByName(wordless).unionByName(chosen.select(*[F.col("_row")[c].alias(c) for c in documents.columns]))

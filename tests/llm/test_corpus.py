@@ -96,6 +96,15 @@ def test_similar_documents_equal_brute_force(spark, odd, rows, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_near_copies_under_one_id_are_told_apart_by_text(spark):
+    near, other = PROSE.replace("word30", "other"), PROSE.replace("word", "item").replace("thing", "part")
+    data = [(1, PROSE), (2, near), (2, other), (2, ""), (3, "ab " + other), (3, "cd " + other), (4, "one two"), (4, "ONE two")]
+    kept = one_per_component(spark.createDataFrame(data, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, PROSE), (2, ""), (2, other), (4, "ONE two")]
+    pair = spark.createDataFrame([(3, PROSE), (3, near)], "doc_id long, text string")
+    assert one_per_component(pair).count() == 1
+
+
 def test_quality_statistics_and_held_out_accuracy(spark, rows, empty):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"  # enough labels to fill the training sample
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
