@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from parcelworks.llm.exact_dedup import exact_copies
 from parcelworks.llm.packing import pack_documents
+from parcelworks.llm.page_text import main_text
 from parcelworks.llm.personal_data import KINDS as PERSONAL_KINDS
 from parcelworks.llm.personal_data import fit_on_sample, personal_spans
 from parcelworks.llm.quality_rules import judge_quality, train_quality_model
 from parcelworks.llm.secret_scan import BASE_KINDS, find_secrets
 from parcelworks.llm.similarity_join import similar_documents
+from parcelworks.llm.source_divergence import source_divergence
 from parcelworks.llm.token_counts import token_count
 from parcelworks.llm.url_templates import judge_addresses
 from parcelworks.llm.vocabulary import tokenizer_file
@@ -111,3 +113,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_address_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed, by the fixed rules or a learned path template."""
     return judge_addresses(_table(spark, folder, "pages")).withColumnRenamed("id", "page_id")
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of every source strays from the other sources of its language, and by which words."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page as plain text."""
+    return main_text(_table(spark, folder, "pages")).withColumnRenamed("id", "page_id")
