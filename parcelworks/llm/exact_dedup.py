@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.llm.storage import fresh_key, write_once
+from parcelworks.llm.storage import free_name, fresh_key, write_once
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 FAN_IN = 8
@@ -82,20 +82,22 @@ def drop_exact_copies(documents: DataFrame, id_column: str = "doc_id", text_colu
     Rows go by id; only rows whose id repeats are also compared by text.
     """
     found = exact_copies(documents, id_column, text_column)
-    per_id = found.groupBy(F.col("id").alias("found_id")).agg(
+    found_id, own, order, row = (free_name(documents, c) for c in ("found_id", "own_digest", "longest_first", "whole_row"))
+    per_id = found.groupBy(F.col("id").alias(found_id)).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("kept").cast("long")).alias("n_kept")
     )
     per_id = write_once(per_id.where("n_rows > 1 or n_kept = 0"), "copied-ids")
-    known = documents[id_column].eqNullSafe(F.col("found_id"))
+    known = documents[id_column].eqNullSafe(F.col(found_id))
     single = documents.join(per_id, known, "left_anti")
     mixed = documents.join(per_id.where("n_rows > 1 and n_kept > 0"), known, "left_semi")
     digest = F.sha2(without_white_space(mixed[text_column]), 256)
-    kept = found.where("kept").select(F.col("id").alias("found_id"), "text_sha256")
+    kept_digest = free_name(documents, "kept_digest")
+    kept = found.where("kept").select(F.col("id").alias(found_id), F.col("text_sha256").alias(kept_digest))
     again = (
-        mixed.withColumn("__digest", digest)
-        .join(kept, mixed[id_column].eqNullSafe(F.col("found_id")) & (F.col("__digest") == F.col("text_sha256")), "left_semi")
-        .withColumn("__order", -F.char_length(F.coalesce(text_column, F.lit(""))))
+        mixed.withColumn(own, digest)
+        .join(kept, mixed[id_column].eqNullSafe(F.col(found_id)) & (F.col(own) == F.col(kept_digest)), "left_semi")
+        .withColumn(order, -F.char_length(F.coalesce(text_column, F.lit(""))))
     )
     columns = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
-    chosen = again.groupBy(id_column, "__digest").agg(F.min_by(columns, "__order").alias("__row"))
-    return single.unionByName(chosen.select(*[F.col("__row")[c].alias(c) for c in documents.columns]))
+    chosen = again.groupBy(id_column, own).agg(F.min_by(columns, order).alias(row))
+    return single.unionByName(chosen.select(*[F.col(row)[c].alias(c) for c in documents.columns]))

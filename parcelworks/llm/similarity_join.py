@@ -25,16 +25,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from parcelworks.llm.components import connected
-from parcelworks.llm.storage import fresh_key, write_once
+from parcelworks.llm.storage import free_name, fresh_key, write_once
 from parcelworks.llm.text_arrays import TextBlock, mix, slices, windows
 
 WIDTH = 5
-FREQUENT_AT_LEAST = 16  # documents with a shingle
-MAX_BROADCAST_IDS = 500_000  # more documents than that are fetched by a shuffled join
-FREQUENT_SHARE = 1 << 22  # a frequent shingle makes up at least 1 / FREQUENT_SHARE of all, so there are at most so many
+FREQUENT_FROM = 17  # documents with a shingle
+RANGE_BITS = 16  # first bits of a shingle's hash, by which counting is dealt over tasks; the next 32 tell shingles apart
+MARK_BITS = 28  # first bits that shingles have in common if they share a mark
+SORTED_AT_ONCE = 1 << 22  # shingles that a task sorts before it passes them on
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -67,17 +67,24 @@ def needed(n: int) -> int:
     return (3 * n + 3) // 4
 
 
-def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
+def marked(shingles: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Which shingles have their bit set in ``marks``."""
+    place = (shingles >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+    return (marks[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
+def index_entries(shingles: np.ndarray, frequent: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, int]:
     """Index entries of a set, and how many rare shingles it has.
 
-    Entries are single rare shingles and pairs of frequent ones; similar sets share at least one.
+    Entries are single rare shingles and pairs of frequent ones; similar sets share at least one. Rare
+    shingles that no other document has lead nowhere and are left out.
     """
     n = len(shingles)
     if not n:
         return shingles, 0
-    at = np.minimum(np.searchsorted(frequent, shingles), max(0, len(frequent) - 1))
-    often = frequent[at] == shingles if len(frequent) else np.zeros(n, dtype=bool)
-    entries = [shingles[~often][: n - needed(n) + 1]]
+    often = marked(shingles, frequent)
+    single = shingles[~often][: n - needed(n) + 1]
+    entries = [single[marked(single, repeated)]]
     common = shingles[often]
     if len(common) >= needed(n) and n > 2:
         for size_class in {n.bit_length(), (4 * n // 3).bit_length()}:
@@ -120,35 +127,71 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * shared >= 75 * (len(a) + len(b) - shared)
 
 
-def frequent_shingles(documents: DataFrame, text_column: str) -> np.ndarray:
-    """Shingles of many documents, sorted. Counts cover all documents; a batch reports what at least two of its own have.
-
-    Which shingles count as frequent decides how many candidates there are, never which links are found.
+def _ranges(batches):
+    """Hashes of all shingles, sorted and cut by their first bits: one row per range with the next 32 bits of each."""
+    held: list[np.ndarray] = []
+
+    def passed_on():
+        shingles = np.sort(np.concatenate(held))
+        held.clear()
+        ranges, first = np.unique(shingles >> np.uint64(64 - RANGE_BITS), return_index=True)
+        names = (shingles >> np.uint64(32 - RANGE_BITS)).astype("<u4")
+        edges = np.append(first, len(names)).astype(np.int64) * 4
+        blocks = pa.Array.from_buffers(pa.large_binary(), len(ranges), [None, pa.py_buffer(edges), pa.py_buffer(names)])
+        return pa.record_batch([pa.array(ranges.astype(np.int32)), blocks.cast(pa.binary())], ["range", "names"])
+
+    for batch in batches:
+        for a, b in slices(batch.column(0)):
+            held += [s for s in shingle_sets(batch.column(0).slice(a, b - a)) if len(s)]
+            if sum(map(len, held)) >= SORTED_AT_ONCE:
+                yield passed_on()
+    if held:
+        yield passed_on()
+
+
+def _marks(batches):
+    """Per range the marks of its frequent and of its repeated shingles. Rows come sorted by range."""
+    def counted(at: int, blocks: list[bytes]):
+        names = np.sort(np.frombuffer(b"".join(blocks), dtype="<u4"))
+        first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+        times = np.diff(np.append(first, len(names)))
+        found = []
+        for least in (FREQUENT_FROM, 2):
+            bits = np.zeros(1 << (MARK_BITS - RANGE_BITS), dtype=np.uint8)
+            bits[names[first[times >= least]] >> np.uint32(32 - MARK_BITS + RANGE_BITS)] = 1
+            found.append(np.packbits(bits, bitorder="little").tobytes())
+        return pa.record_batch([pa.array([at], pa.int32()), *[pa.array([f]) for f in found]], ["range", "frequent", "repeated"])
+
+    now, blocks = None, []
+    for batch in batches:
+        for at, names in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if at != now and blocks:
+                yield counted(now, blocks)
+                blocks = []
+            now = at
+            blocks.append(names)
+    if blocks:
+        yield counted(now, blocks)
+
+
+def shingle_marks(documents: DataFrame, text_column: str) -> tuple[np.ndarray, np.ndarray]:
+    """Bit tables of the shingles that at least ``FREQUENT_FROM`` and at least two documents have.
+
+    Every shingle of every document is counted. The tables have 32 MB each, whatever the number of documents. A
+    rare shingle that shares a bit with a frequent one counts as frequent in every document alike, which can
+    change the number of candidates but never which links are found.
     """
-    def count(batches):
-        for batch in batches:
-            texts, total, found = batch.column(0), 0, []
-            for a, b in slices(texts):
-                sets = shingle_sets(texts.slice(a, b - a))
-                total += sum(map(len, sets))
-                found += sets
-            shingles, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0), np.zeros(0))
-            again = counts > 1
-            yield pa.record_batch(
-                [pa.array(np.append(shingles[again].view(np.int64), 0)), pa.array(np.append(counts[again], 0)),
-                 pa.array(np.append(np.zeros(again.sum(), dtype=np.int64), total))],
-                ["shingle", "n", "total"],
-            )
-
-    counted = documents.select(text_column).mapInArrow(count, "shingle bigint, n bigint, total bigint")
-    counted = write_once(counted.groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("total").alias("total")), "shingle-counts")
-    total = counted.agg(F.sum("total")).first()[0] or 0
-    least = max(FREQUENT_AT_LEAST, total // FREQUENT_SHARE)
-    found = counted.where(F.col("n") >= least).select("shingle").toArrow()["shingle"].to_numpy()
-    return np.sort(found.view(np.uint64))
-
-
-def indexed_sets(text: Column, frequent) -> Column:
+    counted = documents.select(text_column).mapInArrow(_ranges, "range int, names binary")
+    counted = counted.repartition("range").sortWithinPartitions("range").mapInArrow(_marks, "range int, frequent binary, repeated binary")
+    tables = np.zeros((2, 1 << RANGE_BITS, 1 << (MARK_BITS - RANGE_BITS - 3)), dtype=np.uint8)
+    found = counted.toArrow()
+    for table, name in zip(tables, ("frequent", "repeated")):
+        marks = np.frombuffer(b"".join(found[name].to_pylist()), dtype=np.uint8)
+        table[found["range"].to_numpy()] = marks.reshape(-1, table.shape[1])
+    return tables[0].reshape(-1), tables[1].reshape(-1)
+
+
+def indexed_sets(text: Column, marks) -> Column:
     """Per text: size of its set, number of rare shingles in it, a hash that names it, its bitmap and its index entries."""
     kind = "struct<n bigint, own bigint, name bigint, bits binary, entries array<bigint>>"
 
@@ -160,7 +203,7 @@ def indexed_sets(text: Column, frequent) -> Column:
                 sizes.append(len(s))
                 names.append(set_name(s))
                 bits.append(bitmap(s))
-                found, rare = index_entries(s, frequent.value)
+                found, rare = index_entries(s, *marks.value)
                 entries.append(found.view(np.int64))
                 own.append(rare)
         return pa.StructArray.from_arrays(
@@ -197,11 +240,10 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, id_column:
     likely = _with(_with(pairs, "b", sets, ["n", "bits"]), "a", sets, ["n", "bits"])
     likely = write_once(likely.where(possible("bits_a", "bits_b", "n_a", "n_b")).select("a", "b"), "likely-pairs")
     named = likely.select(F.col("a").alias("name")).union(likely.select("b")).distinct()
-    ids = sets.join(named, "name", "left_semi").select(F.col("id").alias("_id"))
+    wanted = free_name(documents, "wanted_id")
+    ids = sets.join(named, "name", "left_semi").select(F.col("id").alias(wanted))
     ids = write_once(ids, "wanted-ids")
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    texts = documents.join(ids, documents[id_column].eqNullSafe(F.col("_id")), "left_semi")
+    texts = documents.join(ids, documents[id_column].eqNullSafe(F.col(wanted)), "left_semi")
     shingles = write_once(texts.select(full(text_column).alias("s")).select("s.*").dropDuplicates(["name"]), "shingle-sets")
     both = _with(_with(likely, "b", shingles, ["shingles"]), "a", shingles, ["shingles"])
     return write_once(both.where(exact("shingles_a", "shingles_b")).select("a", "b"), "similar-pairs")
@@ -215,20 +257,20 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
 def _grouped(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The rows of ``similar_documents`` with the ``name`` of each set and ``first_name``, that of the component's first by id and name."""
     spark = documents.sparkSession
-    frequent = spark.sparkContext.broadcast(frequent_shingles(documents, text_column))
+    marks = spark.sparkContext.broadcast(shingle_marks(documents, text_column))
     rows = write_once(
-        documents.select(F.col(id_column).alias("id"), indexed_sets(F.col(text_column), frequent).alias("s")).select("id", "s.*"),
+        documents.select(F.col(id_column).alias("id"), indexed_sets(F.col(text_column), marks).alias("s")).select("id", "s.*"),
         "indexed-documents",
     )
     sets = write_once(
         rows.where("n > 0").groupBy("name").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "sets"
     )
-    entry = Window.partitionBy("entry").orderBy("own", "n", "name")
-    members = (
-        rows.where("n > 0").select("name", "n", "own", F.explode("entries").alias("entry"))
-        .select("entry", "name", "n", F.first("name").over(entry).alias("leader"), F.first("n").over(entry).alias("leader_n"))
-    )
-    shared = write_once(members.where("name != leader").distinct(), "shared-entries")
+    members = rows.where("n > 0").select("name", "n", "own", F.explode("entries").alias("entry"))
+    first = F.min(F.struct("own", "n", "name")).alias("first")
+    leaders = members.groupBy("entry").agg(first, F.min("name").alias("low"), F.max("name").alias("high")).where("low != high")
+    leaders = leaders.select(_dealt_anew("entry").alias("_entry"), F.col("first.name").alias("leader"), F.col("first.n").alias("leader_n"))
+    shared = members.join(leaders, _dealt_anew("entry") == F.col("_entry")).where("name != leader")
+    shared = write_once(shared.select("entry", "name", "n", "leader", "leader_n").distinct(), "shared-entries")
     near = F.col("n_b") * 3 <= F.col("n_a") * 4
     # the leader that a set shares most entries with is the likeliest to be similar
     shares = shared.groupBy("name", "leader").agg(F.count(F.lit(1)).alias("n"))
@@ -257,6 +299,11 @@ def _grouped(documents: DataFrame, id_column: str, text_column: str) -> DataFram
     )
 
 
+def _dealt_anew(column: str) -> Column:
+    """A whole number as a join key of its own, so that a hot one can be split."""
+    return F.col(column).bitwiseXOR(F.lit(1))
+
+
 def _rooted(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """``rows`` with the ``root`` of the component of ``column``."""
     key = roots.select(fresh_key(F.col("v").cast("string")).alias("_v"), F.col("root").alias("_root"))
@@ -277,16 +324,17 @@ def one_per_component(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     found = _grouped(documents, id_column, text_column).where("id is not null")
     first = (F.col("id") == F.col("component_id")) & (F.col("name") == F.col("first_name"))
-    per_id = found.groupBy(F.col("id").alias("_id")).agg(
+    found_id, names, own, row = (free_name(documents, c) for c in ("found_id", "found_names", "own_name", "whole_row"))
+    per_id = found.groupBy(F.col("id").alias(found_id)).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(((F.col("n_shingles") == 0) | first).cast("long")).alias("n_kept"),
-        F.collect_set(F.when(first & (F.col("n_shingles") > 0), F.col("name"))).alias("_names"),
+        F.collect_set(F.when(first & (F.col("n_shingles") > 0), F.col("name"))).alias(names),
     )
     per_id = write_once(per_id.where("n_rows > 1 or n_kept = 0"), "near-copied-ids")
-    known = documents[id_column] == F.col("_id")
+    known = documents[id_column] == F.col(found_id)
     single = documents.join(per_id, known, "left_anti")
-    mixed = documents.join(per_id.where("n_rows > 1 and n_kept > 0").select("_id", "_names"), known).withColumn("_name", name(text_column))
-    wordless = mixed.where("_name is null").select(*documents.columns)
+    mixed = documents.join(per_id.where("n_rows > 1 and n_kept > 0").select(found_id, names), known).withColumn(own, name(text_column))
+    wordless = mixed.where(F.col(own).isNull()).select(*documents.columns)
     columns = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
-    chosen = mixed.where(F.array_contains("_names", F.col("_name"))).groupBy("_id", "_name").agg(F.min_by(columns, text_column).alias("_row"))
-    return single.unionByName(wordless).unionByName(chosen.select(*[F.col("_row")[c].alias(c) for c in documents.columns]))
+    chosen = mixed.where(F.array_contains(names, F.col(own))).groupBy(found_id, own).agg(F.min_by(columns, text_column).alias(row))
+    return single.unionByName(wordless).unionByName(chosen.select(*[F.col(row)[c].alias(c) for c in documents.columns]))

@@ -34,3 +34,11 @@ def fresh_key(key: Column) -> Column:
     partitioning, which is what lets adaptive execution split a hot key.
     """
     return F.concat(key, F.lit(""))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
