@@ -33,7 +33,7 @@ from parcelworks.llm.text_arrays import TextBlock, mix, slices, windows
 WIDTH = 5
 FREQUENT_FROM = 17  # documents with a shingle
 RANGE_BITS = 16  # first bits of a shingle's hash, by which counting is dealt over tasks; the next 32 tell shingles apart
-MARK_BITS = 28  # first bits that shingles have in common if they share a mark
+MARK_BITS = 27  # first bits that shingles have in common if they share a mark
 SORTED_AT_ONCE = 1 << 22  # shingles that a task sorts before it passes them on
 
 
@@ -76,15 +76,15 @@ def marked(shingles: np.ndarray, marks: np.ndarray) -> np.ndarray:
 def index_entries(shingles: np.ndarray, frequent: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, int]:
     """Index entries of a set, and how many rare shingles it has.
 
-    Entries are single rare shingles and pairs of frequent ones; similar sets share at least one. Rare
-    shingles that no other document has lead nowhere and are left out.
+    Entries are single rare shingles (even numbers) and pairs of frequent ones (odd numbers); similar sets share
+    at least one. Rare shingles that no other document has lead nowhere and are left out.
     """
     n = len(shingles)
     if not n:
         return shingles, 0
     often = marked(shingles, frequent)
     single = shingles[~often][: n - needed(n) + 1]
-    entries = [single[marked(single, repeated)]]
+    entries = [single[marked(single, repeated)] & ~np.uint64(1)]
     common = shingles[often]
     if len(common) >= needed(n) and n > 2:
         for size_class in {n.bit_length(), (4 * n // 3).bit_length()}:
@@ -97,7 +97,7 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray, repeated: np.ndarr
                 same = group[step:] == group[:-step]
                 if not same.any():
                     break
-                entries.append(mix(mix(prefix[:-step][same]) + prefix[step:][same] + np.uint64(size_class)))
+                entries.append(mix(mix(prefix[:-step][same]) + prefix[step:][same] + np.uint64(size_class)) | np.uint64(1))
     return np.concatenate(entries), n - len(common)
 
 
@@ -177,7 +177,7 @@ def _marks(batches):
 def shingle_marks(documents: DataFrame, text_column: str) -> tuple[np.ndarray, np.ndarray]:
     """Bit tables of the shingles that at least ``FREQUENT_FROM`` and at least two documents have.
 
-    Every shingle of every document is counted. The tables have 32 MB each, whatever the number of documents. A
+    Every shingle of every document is counted. The tables have 16 MB each, whatever the number of documents. A
     rare shingle that shares a bit with a frequent one counts as frequent in every document alike, which can
     change the number of candidates but never which links are found.
     """
@@ -268,9 +268,9 @@ def _grouped(documents: DataFrame, id_column: str, text_column: str) -> DataFram
     members = rows.where("n > 0").select("name", "n", "own", F.explode("entries").alias("entry"))
     first = F.min(F.struct("own", "n", "name")).alias("first")
     leaders = members.groupBy("entry").agg(first, F.min("name").alias("low"), F.max("name").alias("high")).where("low != high")
-    leaders = leaders.select(_dealt_anew("entry").alias("_entry"), F.col("first.name").alias("leader"), F.col("first.n").alias("leader_n"))
+    leaders = leaders.select(_dealt_anew("entry").alias("_entry"), F.col("first.name").alias("leader"), F.col("first.n").alias("leader_n"), F.col("first.own").alias("leader_own"))
     shared = members.join(leaders, _dealt_anew("entry") == F.col("_entry")).where("name != leader")
-    shared = write_once(shared.select("entry", "name", "n", "leader", "leader_n").distinct(), "shared-entries")
+    shared = write_once(shared.select("entry", "name", "n", "own", "leader", "leader_n", "leader_own").distinct(), "shared-entries")
     near = F.col("n_b") * 3 <= F.col("n_a") * 4
     # the leader that a set shares most entries with is the likeliest to be similar
     shares = shared.groupBy("name", "leader").agg(F.count(F.lit(1)).alias("n"))
@@ -278,12 +278,21 @@ def _grouped(documents: DataFrame, id_column: str, text_column: str) -> DataFram
     links = verified(best, sets, documents, id_column, text_column)
 
     roots = connected(links)
-    leaders = shared.select("entry", F.col("leader").alias("name"), F.col("leader_n").alias("n")).distinct()
-    joined = _rooted(shared.select("entry", "name", "n").unionByName(leaders), "name", roots)
-    apart = joined.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    apart = write_once(joined.join(apart.select(F.col("entry").alias("_e")), F.col("entry") == F.col("_e"), "left_semi"), "open-entries")
-    left, right = [apart.select("entry", *[F.col(c).alias(f"{c}_{s}") for c in ("name", "n", "root")]) for s in "ab"]
-    rest = left.join(right, "entry").where((F.col("root_a") != F.col("root_b")) & near)
+    # Entries of frequent shingles come in great numbers with nearly the same sets; the sets that share a leader there meet once.
+    pairwise = (F.col("entry") % 2 == 0).alias("rare")
+    place = F.when(pairwise, F.col("entry")).otherwise(F.col("leader")).alias("entry")
+    members = shared.select(pairwise, place, "name", "n", "own")
+    leaders = shared.select(pairwise, place, F.col("leader").alias("name"), F.col("leader_n").alias("n"), F.col("leader_own").alias("own"))
+    joined = _rooted(members.unionByName(leaders).distinct(), "name", roots)
+    apart = joined.groupBy("rare", "entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    still = (_dealt_anew("entry") == F.col("_entry")) & (F.col("rare") == F.col("_rare"))
+    apart = joined.join(apart.select(_dealt_anew("entry").alias("_entry"), F.col("rare").alias("_rare")), still, "left_semi")
+    apart = write_once(apart, "open-entries")
+    # Sets without a common rare shingle share frequent ones at most: six sevenths of the smaller set at least, if they are similar.
+    likely = apart.where("rare or 7 * (n - own) >= 6 * n")
+    left, right = [t.select("rare", "entry", *[F.col(c).alias(f"{c}_{x}") for c in ("name", "n", "own", "root")]) for t, x in ((likely, "a"), (apart, "b"))]
+    enough = F.col("rare") | (7 * F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b")) >= 3 * (F.col("n_a") + F.col("n_b")))
+    rest = left.join(right, ["rare", "entry"]).where((F.col("root_a") != F.col("root_b")) & near & enough)
     rest = rest.where((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("name_a") < F.col("name_b"))))
     rest = rest.select(F.col("name_a").alias("a"), F.col("name_b").alias("b")).distinct()
     more = verified(rest, sets, documents, id_column, text_column)
