@@ -18,7 +18,6 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from parcelworks.llm.storage import write_once
 from parcelworks.llm.text_arrays import slices
 from parcelworks.llm.vocabulary import BytePairs, merge_symbols
 from parcelworks.llm.word_bpe import SLICE, WORD_END, WordEncoder
+from parcelworks.llm.worker import held
 
 PLAN = "length bigint, first_rank bigint, n bigint, first_sequence bigint, per_sequence bigint, offset bigint"
 
@@ -58,9 +58,8 @@ class BulkEncoder(WordEncoder):
         return {word: ids[a:b] for word, a, b in zip(words, edges.tolist(), edges[1:].tolist())}
 
 
-@lru_cache(maxsize=1)
 def bulk_encoder(text: str) -> BulkEncoder:
-    """The worker's encoder for a vocabulary file's text."""
+    """An encoder for a vocabulary file's text."""
     return BulkEncoder(BytePairs(text))
 
 
@@ -72,7 +71,7 @@ def token_pieces(spark: SparkSession, text: Column, vocabulary: str, size: int,
 
     @F.arrow_udf("array<struct<piece int, start bigint, length bigint, ids_crc32 bigint>>")
     def cut(texts: pa.Array) -> pa.Array:
-        encoder, out = bulk_encoder(shared.value), []
+        encoder, out = held(bulk_encoder, shared.value), []
         for a, b in slices(texts, SLICE):
             for ids in encoder.encode_batch(texts.slice(a, b - a).to_pylist()):
                 ids += end

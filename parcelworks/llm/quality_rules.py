@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.llm.text_arrays import SPACE, TextBlock, mix, repeated, slices, windows
+from parcelworks.llm.text_arrays import SPACE, TextBlock, repeated, slices, windows, within
+from parcelworks.llm.worker import let_go
 
 BITS = 17  # of a feature number within its family
 FAMILIES = 3  # single words, word pairs, four-byte strings
@@ -92,7 +93,7 @@ def _statistics(texts: pa.Array, weights: np.ndarray | None) -> list[np.ndarray]
     n_symbols = per_text(_SYMBOL[block.data])
 
     triples, first = windows(hashes, owners, 3)
-    again = first[repeated(triples ^ mix(owners[first].astype(np.uint64)))]
+    again = first[repeated(within(triples, owners[first]))]
     covered = np.zeros(len(hashes) + 2, dtype=bool)
     for i in range(3):
         covered[again + i] = True
@@ -102,7 +103,7 @@ def _statistics(texts: pa.Array, weights: np.ndarray | None) -> list[np.ndarray]
     with_word = np.searchsorted(begins, line_ends) > np.searchsorted(begins, line_begins)
     line_begins, line_ends = line_begins[with_word], line_ends[with_word]
     line_owner = block.owner(line_begins)
-    keys = block.hashes(line_begins, line_ends) ^ mix(line_owner.astype(np.uint64))
+    keys = within(block.hashes(line_begins, line_ends), line_owner)
     distinct = np.unique(keys, return_index=True)[1]
     n_dup = np.bincount(line_owner, minlength=block.size) - np.bincount(line_owner[distinct], minlength=block.size)
 
@@ -116,6 +117,7 @@ def text_statistics(text: Column, model: QualityModel | None = None) -> Column:
 
     @F.arrow_udf(RESULT)
     def measure(texts: pa.Array) -> pa.Array:
+        let_go()
         parts = [_statistics(texts.slice(a, b - a), weights) for a, b in slices(texts)]
         columns = [np.concatenate(x) if parts else np.zeros(0) for x in (zip(*parts) if parts else [()] * 6)]
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score"]

@@ -114,6 +114,14 @@ def windows(hashes: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndar
     return total, first
 
 
+def within(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Hashes that also tell apart the texts they are from.
+
+    Text numbers are spread in another way than ``mix`` spreads short texts, so the two can't cancel out.
+    """
+    return hashes + owners.astype(np.uint64) * np.uint64(0xA24BAED4963EE407)
+
+
 def repeated(keys: np.ndarray) -> np.ndarray:
     """Which keys occur at least twice."""
     ordered = np.sort(keys)

@@ -18,7 +18,6 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterable
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.llm.text_arrays import slices
 from parcelworks.llm.vocabulary import WHITE_SPACE, BytePairs
+from parcelworks.llm.worker import held
 
 WORD_END = "</w>"
 CACHED = 400_000  # pieces, and words, of text whose tokens a worker remembers
@@ -159,9 +159,8 @@ class WordEncoder:
         return " ".join(map(self._names.__getitem__, memoryview(ids).cast("I")))
 
 
-@lru_cache(maxsize=2)
 def word_encoder(text: str) -> WordEncoder:
-    """The worker's encoder for a vocabulary file's text."""
+    """An encoder for a vocabulary file's text."""
     return WordEncoder(BytePairs(text))
 
 
@@ -171,7 +170,7 @@ def encoded_column(spark: SparkSession, text: Column, vocabulary: str) -> Column
 
     @F.arrow_udf("struct<ids array<int>, decoded string>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, ids, decoded = word_encoder(shared.value), [], []
+        encoder, ids, decoded = held(word_encoder, shared.value), [], []
         for a, b in slices(texts, SLICE):
             for found in encoder.encode_batch(texts.slice(a, b - a).to_pylist()):
                 ids.append(memoryview(found).cast("I").tolist())
@@ -190,7 +189,7 @@ def round_trip_digests(spark: SparkSession, text: Column, vocabulary: str) -> Co
 
     @F.arrow_udf("struct<n_tokens bigint, ids_sha256 string, decoded_sha256 string>")
     def digest(texts: pa.Array) -> pa.Array:
-        encoder, rows = word_encoder(shared.value), []
+        encoder, rows = held(word_encoder, shared.value), []
         for a, b in slices(texts, SLICE):
             for found in encoder.encode_batch(texts.slice(a, b - a).to_pylist()):
                 decoded = encoder.decode(found).encode()
