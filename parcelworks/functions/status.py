@@ -23,11 +23,3 @@ def can_transition(current: Column, new: Column) -> Column:
     for src, dst in FORWARD_STEPS:
         allowed = allowed | ((current == F.lit(src)) & (new == F.lit(dst)))
     return F.coalesce(allowed, F.lit(False))
-
-
-def previous_stage(code: str) -> str | None:
-    """The status an order must be in to move to ``code`` by a forward step."""
-    for src, dst in FORWARD_STEPS:
-        if dst == code:
-            return src
-    return None

@@ -3,9 +3,9 @@
 Events of one line (one ``item_id``) apply in (event_ts, event_id) order:
 
 * an insert that passes the line-insert checks (known order, known product,
-  quantity at least 1, null meaning 1) creates the line at the product's
+  quantity from 1 to what a line can hold, null meaning 1) creates the line at the product's
   current price;
-* an update with a quantity of at least 1 sets the quantity of an existing line;
+* an update with such a quantity sets the quantity of an existing line;
 * a delete removes an existing line;
 * events naming no existing line, and failing inserts, do nothing.
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from parcelworks.operators import feed
 from parcelworks.sources.tables import Catalog
 
+MAX_QUANTITY = 32_767  # the column is a smallint
 
 def line_events(cat: Catalog) -> DataFrame:
     """Distinct order-line events of the change feed that name a line."""
@@ -44,7 +45,7 @@ def fold_line_events(cat: Catalog, events: DataFrame) -> tuple[DataFrame, DataFr
     ev = events.select("event_id", "event_ts", "op", "item_id", "order_id", "product_id", "quantity")
     ev = ev.join(known_orders, ev["order_id"] == known_orders["known_order"], "left").join(products, ev["product_id"] == products["pid"], "left")
     qty = F.coalesce(F.col("quantity"), F.lit(1))
-    good_insert = (F.col("op") == "insert") & F.col("known_order").isNotNull() & F.col("pid").isNotNull() & (qty >= 1)
+    good_insert = (F.col("op") == "insert") & F.col("known_order").isNotNull() & F.col("pid").isNotNull() & qty.between(1, MAX_QUANTITY)
     ev = ev.select(
         "event_id", "event_ts", "op", "item_id", "order_id", "product_id", "quantity",
         good_insert.alias("good_insert"),
@@ -68,7 +69,7 @@ def fold_line_events(cat: Catalog, events: DataFrame) -> tuple[DataFrame, DataFr
     line_order = F.when(F.col("last_move").isNull(), F.col("init_order")).otherwise(F.col("last_move.order_id"))
     applied = (
         F.when(F.col("op") == "insert", F.col("good_insert"))
-        .when(F.col("op") == "update", exists_before & F.coalesce(F.col("quantity") >= 1, F.lit(False)))
+        .when(F.col("op") == "update", exists_before & F.coalesce(F.col("quantity").between(1, MAX_QUANTITY), F.lit(False)))
         .when(F.col("op") == "delete", exists_before)
         .otherwise(F.lit(False))
     )

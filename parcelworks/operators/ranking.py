@@ -14,6 +14,7 @@ count, which is what gets broadcast.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,17 +29,7 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
 
     ``order`` must be a total order (end it with a unique key).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_rowid", F.monotonically_increasing_id()).select(
-        "*",
-        F.shiftright(F.col("_rowid"), 33).cast("int").alias("_part"),
-        (F.col("_rowid").bitwiseAND(F.lit(_LOW_BITS))).alias("_idx"),
-    )
-    path = f"{checkpoint_root(spark)}/ranked-{uuid.uuid4().hex}"
-    tagged.drop("_rowid").write.parquet(path)
-    tagged = spark.read.schema(tagged.drop("_rowid").schema).parquet(path)
+    tagged = _ranked(df, order, partitions)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
@@ -49,3 +40,40 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
         (F.col("_before") + F.col("_idx") + 1).alias(name),
         *[c for c in df.columns],
     )
+
+
+def global_slice(df: DataFrame, order: list[Column], choose: Callable[[int], tuple[int, int]], name: str = "position") -> tuple[DataFrame, int]:
+    """Some consecutive rows of ``df`` in ``order`` with their 1-based positions, and the number of all rows.
+
+    ``choose`` gets that number and returns how many rows to skip and to take.
+    Row counts per partition tell where the rows lie, so only that stretch of
+    those partitions is read, however far down it is.
+    """
+    tagged = _ranked(df, order, None)
+    sizes = sorted(tagged.groupBy("_part").count().collect())
+    total = sum(size for _, size in sizes)
+    skip, take = choose(total)
+    before, wanted, position = 0, F.lit(False), F.lit(None).cast("long")
+    for part, size in sizes:
+        low, high = max(skip - before, 0), min(skip + take - before, size) - 1
+        if low <= high:
+            here = F.col("_part") == part
+            wanted = wanted | (here & F.col("_idx").between(low, high))
+            position = F.when(here, F.col("_idx") + (before + 1)).otherwise(position)
+        before += size
+    return tagged.where(wanted).select(position.alias(name), *df.columns), total
+
+
+def _ranked(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """``df`` stored in ``order`` with each row's partition ``_part`` and index ``_idx`` in it."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = ranged.withColumn("_rowid", F.monotonically_increasing_id()).select(
+        "*",
+        F.shiftright(F.col("_rowid"), 33).cast("int").alias("_part"),
+        (F.col("_rowid").bitwiseAND(F.lit(_LOW_BITS))).alias("_idx"),
+    )
+    path = f"{checkpoint_root(spark)}/ranked-{uuid.uuid4().hex}"
+    tagged.drop("_rowid").write.parquet(path)
+    return spark.read.schema(tagged.drop("_rowid").schema).parquet(path)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from parcelworks.functions.times import utc_literal
 from parcelworks.functions.pricing import delivery_cost
 from parcelworks.operators import feed
+from parcelworks.operators.lines import MAX_QUANTITY
 from parcelworks.operators.ranking import global_positions
 from parcelworks.operators.reports import client_lifetime_totals, courier_load, line_sums, open_order_counts
 from parcelworks.schema import (
@@ -128,7 +129,7 @@ def add_order_items(cat: Catalog, requests: DataFrame | None = None) -> DataFram
     outcome = (
         F.when(F.col("known_id").isNull(), "unknown_order")
         .when(F.col("pid").isNull(), "unknown_product")
-        .when(quantity < 1, "bad_quantity")
+        .when(~quantity.between(1, MAX_QUANTITY), "bad_quantity")
         .otherwise("added")
     )
     return r.select(
@@ -143,9 +144,22 @@ def add_order_items(cat: Catalog, requests: DataFrame | None = None) -> DataFram
 
 
 def items_after_adding(cat: Catalog, outcomes: DataFrame) -> DataFrame:
-    """``order_items`` with the added lines appended."""
-    added = outcomes.filter(F.col("outcome") == "added").select(
-        F.col("item_id").alias("id"),
+    """``order_items`` with the added lines appended, each under an id of its own.
+
+    A line keeps the id it was requested with, if that is free; of several
+    requests for one id the first gets it. All others get new ids after the
+    highest one known, in the order of their requests.
+    """
+    added = outcomes.filter(F.col("outcome") == "added")
+    stored = cat.table("order_items", ["id"])
+    asked = added.filter(F.col("item_id").isNotNull()).groupBy(F.col("item_id").alias("free_id")).agg(F.min("event_id").alias("first_event"))
+    free = asked.join(stored, asked["free_id"] == stored["id"], "left_anti")
+    placed = added.join(free, added["event_id"] == free["first_event"], "left")
+    highest = stored.agg(F.max("id").alias("top")).unionByName(added.agg(F.max("item_id").alias("top"))).agg(F.max("top")).first()[0] or 0
+    without = global_positions(placed.filter(F.col("free_id").isNull()).drop("free_id", "first_event"), [F.col("event_id")], "k")
+    renumbered = without.withColumn("free_id", F.col("k") + F.lit(highest))
+    added = placed.filter(F.col("free_id").isNotNull()).select(*renumbered.drop("k").columns).unionByName(renumbered.drop("k")).select(
+        F.col("free_id").alias("id"),
         F.col("quantity").cast("smallint").alias("quantity"),
         F.col("price_at_order").cast("decimal(10,2)").alias("price_at_order"),
         "order_id",

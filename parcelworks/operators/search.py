@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.functions.times import utc_literal
 from parcelworks.functions.text import all_terms_match, any_icontains, split_terms
-from parcelworks.operators.ranking import global_positions
+from parcelworks.operators.ranking import global_positions, global_slice
 from parcelworks.sources.tables import Catalog
 
 
@@ -38,7 +38,7 @@ class OrderSearch:
     courier_id: int | None = None
 
 
-def _order_matches(cat: Catalog, f: OrderSearch) -> DataFrame:
+def matching_orders(cat: Catalog, f: OrderSearch) -> DataFrame:
     """Distinct orders with existing client, status, method and address that pass ``f``."""
     orders = cat.table(
         "delivery_orders",
@@ -84,7 +84,7 @@ def newest_first() -> list[Column]:
 
 def search_orders(cat: Catalog, f: OrderSearch) -> DataFrame:
     """Every matching order, numbered newest first (ties by smaller id)."""
-    return global_positions(_order_matches(cat, f), newest_first())
+    return global_positions(matching_orders(cat, f), newest_first())
 
 
 def parse_page(page: str | int | None) -> int | None:
@@ -101,35 +101,40 @@ def paginate(df: DataFrame, order: list[Column], page: str | int | None, size: i
     """One page of ``df`` in ``order`` with page number, page count, row count and navigation flags.
 
     The page is parsed as an integer (1 when it is not one); a page below 1 or
-    beyond the last gives the last page. The row count is one small aggregate
-    read back to the driver, since it decides which page is shown; the page
-    itself is an ordered limit with an offset, which keeps only the first rows
-    of each partition before merging.
+    beyond the last gives the last page. Rows are ranked over all tasks and only
+    the page's own stretch is read back, so the last page costs no more than the first.
     """
-    total = df.count()
-    num_pages = max(1, math.ceil(total / size))
     wanted = parse_page(page)
-    if wanted is None:
-        wanted = 1
-    if wanted < 1 or wanted > num_pages:
-        wanted = num_pages
-    first = (wanted - 1) * size
-    rows = df.orderBy(*order).offset(first).limit(size)
-    numbered = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + F.lit(first)).cast("bigint"))
-    return numbered.select(
+
+    def stretch(total: int) -> tuple[int, int]:
+        return (_page_shown(wanted, _page_count(total, size)) - 1) * size, size
+
+    rows, total = global_slice(df, order, stretch)
+    num_pages = _page_count(total, size)
+    shown = _page_shown(wanted, num_pages)
+    return rows.orderBy("position").select(
         "position",
         *df.columns,
-        F.lit(wanted).cast("int").alias("page_number"),
+        F.lit(shown).cast("int").alias("page_number"),
         F.lit(num_pages).cast("int").alias("num_pages"),
         F.lit(total).cast("bigint").alias("total_count"),
-        F.lit(wanted > 1).alias("has_previous"),
-        F.lit(wanted < num_pages).alias("has_next"),
+        F.lit(shown > 1).alias("has_previous"),
+        F.lit(shown < num_pages).alias("has_next"),
     )
 
 
+def _page_count(total: int, size: int) -> int:
+    return max(1, math.ceil(total / size))
+
+
+def _page_shown(wanted: int | None, num_pages: int) -> int:
+    page = 1 if wanted is None else wanted
+    return page if 1 <= page <= num_pages else num_pages
+
+
 def order_search_page(cat: Catalog, f: OrderSearch, page: str | int | None, size: int = 20) -> DataFrame:
     """One page of the order search with page number, page count, match count and flags."""
-    return paginate(_order_matches(cat, f), newest_first(), page, size)
+    return paginate(matching_orders(cat, f), newest_first(), page, size)
 
 
 def _text_search(df: DataFrame, cols: list[str], text: str | None) -> DataFrame:

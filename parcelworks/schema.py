@@ -171,9 +171,6 @@ BUSINESS_TABLES: tuple[str, ...] = (
     "reviews",
 )
 
-# Lookup tables of a fixed, small size: a handful of rows at every scale.
-FIXED_LOOKUPS: frozenset[str] = frozenset({"staff_roles", "order_statuses", "payment_methods"})
-
 # Tables whose export may hold identical repeated rows (same id, same values).
 MAY_REPEAT_ROWS: frozenset[str] = frozenset({"delivery_orders"})
 

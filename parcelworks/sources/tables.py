@@ -2,8 +2,8 @@
 
 A :class:`Catalog` reads each business table from a folder with the schema
 declared in :mod:`parcelworks.schema`. The stored schema is compared with the
-declared one first; a column that is missing, extra or of another type is an
-error, never a silent cast.
+declared one first, file by file; a column that is missing, extra or of another
+type in any file is an error, never a silent cast or a column of nulls.
 
 Raw exports may repeat an order row identically. ``Catalog.orders`` removes
 those copies with one aggregation keyed on ``id`` (a uniform key, so the
@@ -13,6 +13,8 @@ snapshot written by :mod:`parcelworks.sources.snapshot` skips that step.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,10 @@ from parcelworks.session import ensure_utc
 # Columns a snapshot adds as folder partitions; they are not part of a table's schema.
 PARTITION_COLUMNS: frozenset[str] = frozenset({"created_month"})
 
-_checked: dict[tuple[int, str], StructType] = {}
+# Files whose footers are read at the same time, each by a small Spark job.
+SCHEMA_READERS = 16
+
+_checked: dict[tuple[int, str], list[str]] = {}
 
 
 def drop_copies(df: DataFrame, key: str = "id") -> DataFrame:
@@ -46,17 +51,7 @@ def _types_only(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields if f.name not in PARTITION_COLUMNS]
 
 
-def check_schema(spark: SparkSession, name: str, path: str) -> None:
-    """Raise :class:`SchemaMismatchError` unless ``path`` stores ``name``'s declared schema."""
-    key = (id(spark), path)
-    if key in _checked:
-        return
-    try:
-        stored = spark.read.parquet(path).schema
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # an empty partitioned table has no files
-            return
-        raise
+def _compare_schemas(name: str, path: str, stored: StructType) -> None:
     want = _types_only(SCHEMAS[name])
     have = _types_only(stored)
     if sorted(want) != sorted(have):
@@ -65,7 +60,33 @@ def check_schema(spark: SparkSession, name: str, path: str) -> None:
         raise SchemaMismatchError(
             f"table {name} at {path}: declared columns missing or retyped {missing}, unexpected {extra}"
         )
-    _checked[key] = stored
+
+
+def check_schema(spark: SparkSession, name: str, path: str, every_file: bool = True) -> None:
+    """Raise :class:`SchemaMismatchError` unless ``path`` stores ``name``'s declared schema.
+
+    Spark takes a dataset's schema from one of its files and reads a column that
+    another file lacks as nulls, so each file is compared on its own. Files seen
+    before are not read again. ``every_file=False`` trusts a dataset that one
+    job wrote as a whole.
+    """
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # an empty partitioned table has no files
+            return
+        raise
+    files = stored.inputFiles() if every_file else []
+    key = (id(spark), path)
+    if _checked.get(key) == files:
+        return
+    _compare_schemas(name, path, stored.schema)
+    if len(files) > 1:
+        new = set(files) - set(_checked.get(key, []))
+        with ThreadPoolExecutor(SCHEMA_READERS) as readers:
+            for file, schema in readers.map(lambda f: (f, spark.read.parquet(f).schema), sorted(new)):
+                _compare_schemas(name, file, schema)
+    _checked[key] = files
 
 
 class Catalog:
@@ -93,7 +114,7 @@ class Catalog:
     def table(self, name: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
         """All stored rows of ``name`` with the declared schema, optionally projected."""
         path = self.path(name)
-        check_schema(self.spark, name, path)
+        check_schema(self.spark, name, path, every_file=not self.clean)
         schema = SCHEMAS[name]
         df = self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
         if columns is not None:

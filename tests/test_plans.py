@@ -8,7 +8,10 @@ import re
 
 import pytest
 
+from parcelworks.operators.search import matching_orders
 from parcelworks.plans import jobs
+from parcelworks.plans.search import DEFAULT_ORDER_SEARCH
+from parcelworks.sources.tables import Catalog
 
 # Jobs that write files or run streams when called; their plans are checked through their parts.
 SIDE_EFFECTS = {
@@ -41,7 +44,6 @@ def test_batch_plans(spark, sf0001, name):
 @pytest.mark.parametrize("name, column", [
     ("courier_stats", "created_at"),
     ("courier_report", "delivered_at"),
-    ("search_orders", "created_at"),
     ("filter_period", "created_at"),
 ])
 def test_time_windows_reach_the_scan(spark, sf0001, name, column):
@@ -50,6 +52,12 @@ def test_time_windows_reach_the_scan(spark, sf0001, name, column):
     assert any(f"GreaterThanOrEqual({column}" in p for p in pushed), pushed
 
 
+def test_the_order_search_filters_before_rows_are_numbered(spark, sf0001):
+    plan = _plan(matching_orders(Catalog(spark, sf0001), DEFAULT_ORDER_SEARCH))
+    assert "GreaterThanOrEqual(created_at" in plan
+    assert not PYTHON.search(plan) and not PAIRING.search(plan)
+
+
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(jobs()["courier_stats"](spark, sf0001))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)

@@ -7,6 +7,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from parcelworks.operators import rules
 from parcelworks.operators.rules import _slot_level
@@ -136,3 +137,23 @@ def test_slot_level_is_lowest_sufficient(seed):
     offered = lambda t: sum(max(0, t - l + 1) for l in loads)
     assert offered(level) >= wanted
     assert level == min(loads) or offered(level - 1) < wanted
+
+
+def test_added_lines_get_ids_of_their_own(spark, odd):
+    """Requests without an id, for a taken id, twice for one id, and for more than a line can hold; made up for the test."""
+    cat = Catalog(spark, odd)
+    order, product = cat.order_ids().first()[0], cat.table("products", ["id"]).first()[0]
+    top = cat.table("order_items", ["id"]).agg(F.max("id")).first()[0]
+    asked = [(1, None, 1), (2, top, 2), (3, top + 5, 3), (4, top + 5, None), (5, None, 40_000), (6, None, 32_767)]
+    requests = spark.createDataFrame(
+        [(event, item, order, product, quantity) for event, item, quantity in asked],
+        "event_id long, item_id long, order_id long, product_id long, quantity int",
+    )
+    outcomes = rules.add_order_items(cat, requests)
+    assert {r.event_id for r in outcomes.collect() if r.outcome == "bad_quantity"} == {5}
+    after = rules.items_after_adding(cat, outcomes)
+    assert after.filter("id is null").count() == 0 and after.count() == after.select("id").distinct().count()
+    new = after.join(cat.table("order_items", ["id"]), "id", "left_anti").orderBy("id").collect()
+    assert [(r.id - top, r.quantity) for r in new] == [(5, 3), (6, 1), (7, 2), (8, 1), (9, 32_767)]
+    everything = rules.items_after_adding(cat, rules.add_order_items(cat))
+    assert everything.filter("id is null").count() == 0 and everything.count() == everything.select("id").distinct().count()
