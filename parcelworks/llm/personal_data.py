@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.llm.text_arrays import slices
+from parcelworks.llm.worker import let_go
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_TOKENS = 8
@@ -322,6 +323,7 @@ def mask_personal_data(text: Column, weights: Weights) -> Column:
 
     @F.arrow_udf("string")
     def mask(texts: pa.Array) -> pa.Array:
+        let_go()
         out = []
         for a, b in slices(texts):
             for text in texts.slice(a, b - a).to_pylist():

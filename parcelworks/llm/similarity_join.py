@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from parcelworks.llm.components import connected
 from parcelworks.llm.storage import free_name, fresh_key, write_once
 from parcelworks.llm.text_arrays import TextBlock, mix, slices, windows
+from parcelworks.llm.worker import let_go
 
 WIDTH = 5
 FREQUENT_FROM = 17  # documents with a shingle
@@ -140,6 +141,7 @@ def _ranges(batches):
         blocks = pa.Array.from_buffers(pa.large_binary(), len(ranges), [None, pa.py_buffer(edges), pa.py_buffer(names)])
         return pa.record_batch([pa.array(ranges.astype(np.int32)), blocks.cast(pa.binary())], ["range", "names"])
 
+    let_go()
     for batch in batches:
         for a, b in slices(batch.column(0)):
             held += [s for s in shingle_sets(batch.column(0).slice(a, b - a)) if len(s)]
@@ -197,6 +199,7 @@ def indexed_sets(text: Column, marks) -> Column:
 
     @F.arrow_udf(kind)
     def index(texts: pa.Array) -> pa.Array:
+        let_go()
         sizes, own, names, bits, entries = [], [], [], [], []
         for a, b in slices(texts):
             for s in shingle_sets(texts.slice(a, b - a)):
@@ -229,6 +232,7 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, id_column:
 
     @F.arrow_udf("struct<name bigint, shingles binary>")
     def full(texts: pa.Array) -> pa.Array:
+        let_go()
         found = [s for a, b in slices(texts) for s in shingle_sets(texts.slice(a, b - a))]
         names = [set_name(s) for s in found]
         return pa.StructArray.from_arrays([pa.array(names, pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["name", "shingles"])

@@ -6,11 +6,15 @@ megabytes, so a worker holds one such object at a time and lets go of it as soon
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 from typing import TypeVar
 
+import pyarrow as pa
+
 Held = TypeVar("Held")
 _held: dict = {}
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the C library's own; not every one has it
 
 
 def held(kind: Callable[[str], Held], text: str) -> Held:
@@ -23,5 +27,8 @@ def held(kind: Callable[[str], Held], text: str) -> Held:
 
 
 def let_go() -> None:
-    """Free what the worker holds."""
+    """Free what the worker holds, and give memory that earlier jobs no longer use back to the system."""
     _held.clear()
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
