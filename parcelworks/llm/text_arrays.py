@@ -24,7 +24,7 @@ _BLOCK = 1 << 21
 
 
 @lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> np.ndarray:
+def powers(base: int, size: int) -> np.ndarray:
     table = np.full(size, base, dtype=np.uint64)
     table[0] = 1
     return np.multiply.accumulate(table)
@@ -96,9 +96,9 @@ class TextBlock:
             part = self.data[base : base + size]
             values = (LOWER[part] if lower else part).astype(np.uint64) + np.uint64(1)
             sums = np.zeros(size + 1, dtype=np.uint64)
-            np.cumsum(values * _powers(_BASE, room)[:size], out=sums[1:])
+            np.cumsum(values * powers(_BASE, room)[:size], out=sums[1:])
             first, last = begins[at:upto] - base, ends[at:upto] - base
-            back = _powers(pow(_BASE, -1, 1 << 64), room)
+            back = powers(pow(_BASE, -1, 1 << 64), room)
             out[at:upto] = (sums[last] - sums[first]) * back[np.minimum(first, room - 1)]
             at = upto
         return mix(out)

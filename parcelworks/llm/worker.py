@@ -12,6 +12,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 
+from parcelworks.llm.text_arrays import powers
+
 Held = TypeVar("Held")
 _held: dict = {}
 _trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the C library's own; not every one has it
@@ -22,6 +24,7 @@ def held(kind: Callable[[str], Held], text: str) -> Held:
     key = (kind, text)
     if key not in _held:
         let_go()
+        powers.cache_clear()
         _held[key] = kind(text)
     return _held[key]
 
