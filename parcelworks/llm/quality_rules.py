@@ -129,6 +129,7 @@ def text_statistics(text: Column, model: QualityModel | None = None) -> Column:
 
 def _training_rows(texts: pa.Array) -> pa.Array:
     """Per text: distinct feature numbers and their shares within their family."""
+    let_go()
     out = []
     for a, b in slices(texts):
         for i in range(a, b):
