@@ -60,6 +60,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(_span_text(base), 256).alias("base_sha256"),
         _span_text(spans).alias("spans"),
         F.size(F.filter(spans, lambda s: s["live"])).alias("n_live"),
+        F.size(F.filter(spans, lambda s: s["copied"])).alias("n_copied"),
     )
 
 

@@ -2,10 +2,10 @@
 
 Patterns give the candidates of each text with their exact positions. Each
 candidate's value is hashed and counted over the whole corpus by distinct
-repositories and distinct owners: a value that several owners publish is a copied
-example, one that stays with a single owner and looks random is a live credential.
-Candidates of the plain kinds are always reported; service keys are reported only
-if they are not copied examples.
+repositories and distinct owners. A value that mostly lies in one owner's repositories
+belongs to that owner, and is live if it looks random; one that is spread over owners
+is a copied example. That is a share, so it means the same in a corpus of any size.
+Every candidate is reported; copied ones are marked.
 
 Only column expressions, joins and aggregations are used. Positions come from
 running sums over the pieces between matches, so a text with very many matches
@@ -34,7 +34,7 @@ KINDS = {
 }
 BASE_KINDS = ("assign", "access", "hex")
 
-EXAMPLE_OWNERS = 3  # a value that so many owners have is a copied example
+OWN_SHARE = 0.5  # a value belongs to the owner of more than this share of the repositories that hold it
 LIVE_DISTINCT_CHARS = 8  # a live credential has at least so many different characters
 
 
@@ -74,11 +74,15 @@ def candidate_spans(scanned: DataFrame) -> DataFrame:
 
 
 def ownership(spans: DataFrame) -> DataFrame:
-    """For each secret's hash: how many distinct repositories and owners have it."""
+    """For each secret's hash: how many distinct repositories and owners have it, and the most repositories of one owner."""
     return (
         spans.groupBy("hash", "owner", "repository").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("n_repositories"))
-        .groupBy("hash").agg(F.sum("n_repositories").alias("n_repositories"), F.count(F.lit(1)).alias("n_owners"))
+        .groupBy("hash").agg(
+            F.sum("n_repositories").alias("n_repositories"),
+            F.count(F.lit(1)).alias("n_owners"),
+            F.max("n_repositories").alias("n_of_one_owner"),
+        )
     )
 
 
@@ -89,7 +93,8 @@ def find_secrets(
     owner_column: str = "source",
     repository_column: str = "doc_id",
 ) -> DataFrame:
-    """One row per document: ``id`` and ``spans``, an array of (start, rank, kind, end, live, n_owners, n_repositories).
+    """One row per document: ``id`` and ``spans``, an array of (start, rank, kind, end, live, copied,
+    n_owners, n_repositories).
 
     Spans are in order of start, then of kind as listed in ``KINDS`` (``rank``).
     """
@@ -105,18 +110,17 @@ def find_secrets(
         "secret-candidates",
     )
     spans = write_once(candidate_spans(scanned), "secret-spans")
-    owners = ownership(spans).select(fresh_key(F.col("hash")).alias("owned"), "n_repositories", "n_owners")
-    copied = F.col("n_owners") >= EXAMPLE_OWNERS
+    owners = ownership(spans).select(fresh_key(F.col("hash")).alias("owned"), "n_repositories", "n_owners", "n_of_one_owner")
+    copied = F.col("n_of_one_owner") <= OWN_SHARE * F.col("n_repositories")
     rank = F.create_map(*[F.lit(v) for i, kind in enumerate(KINDS) for v in (kind, i)])
     judged = (
         spans.join(owners, fresh_key(F.col("hash")) == F.col("owned"))
-        .where(F.col("kind").isin(*BASE_KINDS) | ~copied)
         .select(
             "row", "id",
             F.struct(
                 "start", rank[F.col("kind")].alias("rank"), "kind", "end",
                 (~copied & (F.col("distinct_chars") >= LIVE_DISTINCT_CHARS)).alias("live"),
-                "n_owners", "n_repositories",
+                copied.alias("copied"), "n_owners", "n_repositories",
             ).alias("span"),
         )
     )

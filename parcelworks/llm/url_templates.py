@@ -2,9 +2,10 @@
 
 Addresses that a rule fits are labelled by it. Per host, paths form a tree; segments
 that look like identifiers or are rare among their siblings become wildcards, and
-branches with like shares of blocked addresses are merged. A template is rejected
+branches of one shape with like shares of blocked addresses are merged. A branch that no
+rule judges joins the judged ones of its shape on the same host. A template is rejected
 when its smoothed share of blocked addresses is high, and then also rejects the
-addresses no rule fits.
+addresses no rule fits. Without a judged address on the host, nothing is rejected.
 
 The tree is built level by level from counts per branch, so a host with a third of
 all addresses is spread over as many tasks as it has branches.
@@ -22,10 +23,10 @@ from parcelworks.llm.storage import fresh_key, write_once
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-DEPTH = 4  # levels of the tree; what lies deeper counts as one wildcard
+DEPTH = 4  # levels at which rare segments become wildcards; below, only identifiers do
 MIN_SHARE = 0.01  # of its siblings' addresses, for a segment that is kept
 MERGE_WITHIN = 2.0  # standard errors
-SMOOTHING = 4.0  # addresses that the prior counts for
+SMOOTHING = 2.0  # blocked and as many allowed addresses that every template starts with
 REJECT_FROM = 0.9
 _IDENTIFIER = r"[0-9]|^[0-9a-fA-F-]{8,}$|^.{40,}$"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -62,26 +63,26 @@ def _generalised(rows: DataFrame) -> DataFrame:
         kept = F.when(F.col("segment").isNull(), "").when(F.col("_host").isNull(), F.concat(F.lit("/"), "segment")).otherwise("/*")
         rows = rows.join(rare, same, "left").withColumn("template", F.concat("template", kept)).drop("_host", "_template", "_segment")
         rows = rows.groupBy("host", "segments", "template").agg(*[F.sum(c).alias(c) for c in ("n", "blocked", "labelled")])
-    deeper = F.when(F.size("segments") > DEPTH, "/**").otherwise("")
-    return rows.withColumn("template", F.concat("template", deeper))
+    deeper = F.transform(F.slice("segments", DEPTH + 1, F.greatest(F.size("segments"), F.lit(1))), lambda s: F.concat(F.lit("/"), s))
+    return rows.withColumn("template", F.concat("template", F.array_join(deeper, "")))
 
 
 def rejected_templates(templates: DataFrame) -> DataFrame:
     """``host`` and ``template`` of the templates that are mostly blocked.
 
     A template joins the others that differ from it only in the last named segment if its
-    share of blocked addresses is within ``MERGE_WITHIN`` standard errors of theirs together.
+    share of blocked addresses is within ``MERGE_WITHIN`` standard errors of theirs together, or if
+    no rule judges any of its addresses.
     """
     each = templates.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"))
     each = each.withColumn("family", F.regexp_replace("template", r"/[^/*]+((?:/\*+)*)$", "/*$1"))
     family = each.groupBy("host", "family").agg(F.sum("blocked").alias("f_blocked"), F.sum("labelled").alias("f_labelled"))
-    overall = each.agg(F.coalesce(F.sum("blocked") / F.sum("labelled"), F.lit(0.0)).alias("prior"))
     share = F.col("f_blocked") / F.greatest("f_labelled", F.lit(1))
     error = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
-    alike = (F.col("labelled") > 0) & (F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - share) <= MERGE_WITHIN * error)
+    alike = (F.col("labelled") == 0) | (F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - share) <= MERGE_WITHIN * error)
     blocked, labelled = [F.when(alike, F.col(f"f_{c}")).otherwise(F.col(c)) for c in ("blocked", "labelled")]
-    purity = (blocked + SMOOTHING * F.col("prior")) / (labelled + SMOOTHING)
-    return each.join(family, ["host", "family"]).join(F.broadcast(overall)).where(purity >= REJECT_FROM).select("host", "template")
+    purity = (blocked + SMOOTHING) / (labelled + 2 * SMOOTHING)
+    return each.join(family, ["host", "family"]).where((labelled > 0) & (purity >= REJECT_FROM)).select("host", "template")
 
 
 def judge_addresses(pages: DataFrame, rules: dict[str, str] = RULES, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
@@ -92,7 +93,7 @@ def judge_addresses(pages: DataFrame, rules: dict[str, str] = RULES, id_column:
     verdicts = F.create_map(*[F.lit(x) for rule in rules.items() for x in rule]) if rules else F.lit(None)
     by_rule = F.when(F.col("rule").isNotNull(), verdicts[F.col("rule")]) if rules else F.lit(None).cast("string")
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    shaped = F.transform(F.slice(segments, 1, DEPTH + 1), lambda s: F.when(s.rlike(_IDENTIFIER), F.lit("*")).otherwise(s))
+    shaped = F.transform(segments, lambda s: F.when(s.rlike(_IDENTIFIER), F.lit("*")).otherwise(s))
     parsed = write_once(parsed.withColumn("by_rule", by_rule).withColumn("segments", shaped), "addresses")
     counts = parsed.groupBy("host", "segments").agg(
         F.count(F.lit(1)).alias("n"),
