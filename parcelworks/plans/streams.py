@@ -7,6 +7,8 @@ under the shared checkpoint folder, and returns the stream's final result.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelworks.operators import lines, rules
@@ -26,8 +28,10 @@ def stream_order_status(spark: SparkSession, root: str) -> DataFrame:
     """Order statuses and stage times kept current from the status requests."""
     cat = Catalog(spark, root)
     sink = new_sink(spark, "stream_order_status")
-    ks, process = jobs.status_process(spark, cat, sink)
-    run_stream(spark, "stream_order_status", feed_source_path(root), process, f"{sink}/checkpoint").awaitTermination()
+    ks, process = jobs.order_process(spark, sink)
+    run_stream(
+        spark, "stream_order_status", feed_source_path(root), process, f"{sink}/checkpoint", per_key=partial(jobs.order_states, cat)
+    ).awaitTermination()
     schema = rules.status_end_states(cat, cat.table("change_feed").limit(0)).schema
     return ks.result(schema)
 
@@ -36,8 +40,11 @@ def stream_order_totals(spark: SparkSession, root: str) -> DataFrame:
     """Order goods totals kept current from the line events."""
     cat = Catalog(spark, root)
     sink = new_sink(spark, "stream_order_totals")
-    ks, process = jobs.totals_process(spark, cat, sink)
-    run_stream(spark, "stream_order_totals", feed_source_path(root), process, f"{sink}/checkpoint").awaitTermination()
+    run_stream(
+        spark, "stream_order_lines", feed_source_path(root), jobs.line_process(sink), f"{sink}/line-checkpoint", per_key=partial(jobs.line_versions, cat)
+    ).awaitTermination()
+    ks, process = jobs.order_process(spark, sink)
+    run_stream(spark, "stream_order_totals", jobs.order_totals(cat, sink), process, f"{sink}/checkpoint").awaitTermination()
     schema = lines.totals_after_line_events(cat, cat.table("change_feed").limit(0)).schema
     return ks.result(schema)
 
@@ -47,7 +54,9 @@ def stream_client_archive(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     sink = new_sink(spark, "stream_client_archive")
     ks, process = jobs.archive_process(spark, cat, sink)
-    run_stream(spark, "stream_client_archive", feed_source_path(root), process, f"{sink}/checkpoint").awaitTermination()
+    run_stream(
+        spark, "stream_client_archive", feed_source_path(root), process, f"{sink}/checkpoint", per_key=partial(jobs.client_deactivations, cat)
+    ).awaitTermination()
     schema = rules.archive_deactivated_clients(cat, cat.table("change_feed").limit(0)).schema
     return ks.result(schema)
 

@@ -19,22 +19,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from parcelworks.schema import SCHEMAS
 from parcelworks.session import checkpoint_root, ensure_utc
+from parcelworks.sources.tables import Catalog
 
 BATCH = "batch_id"
-BUCKET = "bucket"
-# Hash buckets of a keyed event store: a micro-batch reads only the buckets of the keys it touches.
-BUCKETS = 16
-
-
-def bucket_of(key: str, buckets: int = BUCKETS):
-    """The event-store bucket of a key column."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 BatchFunction = Callable[[DataFrame, int], None]
+# State stays on the executors' disks, with only a cache in memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def feed_source_path(root: str) -> str:
@@ -51,32 +46,30 @@ def read_feed_stream(spark: SparkSession, source: str, max_files: int | None = N
     return reader.parquet(source)
 
 
-def write_batch_output(df: DataFrame, sink: str, output: str, batch_id: int, bucket_key: str | None = None) -> None:
-    """Write one micro-batch's rows of one output, replacing a partial earlier attempt.
+def stored_rows(cat: Catalog, table: str, columns: list[str]) -> DataFrame:
+    """A business table as a stream: its rows arrive once, those of files added later when they appear."""
+    ensure_utc(cat.spark)
+    schema = StructType([f for f in SCHEMAS[table].fields if f.name in columns])
+    path = cat.path(table)
+    # A pattern that fits this path alone, as a file stream takes a single file only by pattern.
+    return cat.spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]").select(*columns)
 
-    With ``bucket_key`` the rows are split into hash buckets of that column.
-    """
-    path = f"{sink}/{output}/{BATCH}={batch_id}"
-    if bucket_key is None:
-        df.write.mode("overwrite").parquet(path)
-    else:
-        df.withColumn(BUCKET, bucket_of(bucket_key)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
+def write_batch_output(df: DataFrame, sink: str, output: str, batch_id: int) -> None:
+    """Write one micro-batch's rows of one output, replacing a partial earlier attempt."""
+    df.write.mode("overwrite").parquet(f"{sink}/{output}/{BATCH}={batch_id}")
 
-def read_output(
-    spark: SparkSession, sink: str, output: str, schema: StructType, before: int | None = None, bucketed: bool = False
-) -> DataFrame:
+
+def read_output(spark: SparkSession, sink: str, output: str, schema: StructType, before: int | None = None) -> DataFrame:
     """All written micro-batches of one output (optionally only those before ``before``)."""
-    extra = [StructField(BATCH, LongType(), True)] + ([StructField(BUCKET, IntegerType(), True)] if bucketed else [])
-    full = StructType(list(schema.fields) + extra)
-    pattern = f"{sink}/{output}/{BATCH}=*" + (f"/{BUCKET}=*" if bucketed else "")
+    full = StructType([*schema.fields, StructField(BATCH, LongType(), True)])
     try:
-        df = spark.read.schema(full).option("basePath", f"{sink}/{output}").parquet(pattern)
-    except AnalysisException:
+        df = spark.read.schema(full).option("basePath", f"{sink}/{output}").parquet(f"{sink}/{output}/{BATCH}=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
-    if before is not None:
-        df = df.filter(F.col(BATCH) < before)
-    return df
+    return df if before is None else df.filter(F.col(BATCH) < before)
 
 
 def latest_per_key(rows: DataFrame, touched: DataFrame, key: str) -> DataFrame:
@@ -93,19 +86,29 @@ def latest_per_key(rows: DataFrame, touched: DataFrame, key: str) -> DataFrame:
 def run_stream(
     spark: SparkSession,
     name: str,
-    source: str,
+    source: str | DataFrame,
     process: BatchFunction,
     checkpoint: str | None = None,
     max_files: int | None = None,
     available_now: bool = True,
+    per_key: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start the feed stream ``name`` with ``process`` per micro-batch.
+    """Start the stream ``name`` with ``process`` per micro-batch.
+
+    ``source`` is the path of the feed, or a stream that already holds one row of
+    state per key. ``per_key`` turns the feed into such a stream; a micro-batch then
+    holds the keys whose state changed.
 
     With ``available_now`` the query processes what is there and stops; the
     caller waits with ``awaitTermination``.
     """
     ckpt = checkpoint or f"{checkpoint_root(spark)}/streams/{name}-{uuid.uuid4().hex[:8]}/checkpoint"
-    writer = read_feed_stream(spark, source, max_files).writeStream.queryName(f"{name}_{uuid.uuid4().hex[:6]}")
+    stream = read_feed_stream(spark, source, max_files) if isinstance(source, str) else source
+    stream = stream if per_key is None else per_key(stream)
+    keyed = per_key is not None or not isinstance(source, str)
+    if keyed:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    writer = stream.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:6]}").outputMode("update" if keyed else "append")
     writer = writer.foreachBatch(process).option("checkpointLocation", ckpt)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

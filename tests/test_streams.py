@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow.parquet as pq
 
 from parcelworks.operators import feed, lines, rules
@@ -36,8 +38,8 @@ def _move(src, dst):
     pq.write_table(pq.read_table(src), dst)
 
 
-def _run(spark, name, source, process, ckpt):
-    run_stream(spark, name, source, process, ckpt, max_files=1).awaitTermination()
+def _run(spark, name, source, process, ckpt, per_key=None):
+    run_stream(spark, name, source, process, ckpt, max_files=1, per_key=per_key).awaitTermination()
 
 
 def test_streams_equal_batch_with_restart(spark, sf001, scratch):
@@ -49,24 +51,27 @@ def test_streams_equal_batch_with_restart(spark, sf001, scratch):
     _, paths = _feed_files(sf001, staging, 4)
     cat = Catalog(spark, sf001)
     sinks = {n: f"{scratch}/{n}" for n in ("split", "status", "totals", "archive")}
-    status_ks, status_fn = jobs.status_process(spark, cat, sinks["status"])
-    totals_ks, totals_fn = jobs.totals_process(spark, cat, sinks["totals"])
+    status_ks, status_fn = jobs.order_process(spark, sinks["status"])
+    totals_ks, totals_fn = jobs.order_process(spark, sinks["totals"])
     archive_ks, archive_fn = jobs.archive_process(spark, cat, sinks["archive"])
     streams = {
         "split": jobs.split_process(spark, sinks["split"]),
         "status": status_fn,
-        "totals": totals_fn,
+        "totals": jobs.line_process(sinks["totals"]),
         "archive": archive_fn,
     }
+    states = {"status": partial(jobs.order_states, cat), "totals": partial(jobs.line_versions, cat), "archive": partial(jobs.client_deactivations, cat)}
     # First run: two files; then stop, add the rest (with redeliveries) and restart.
     for p in paths[:2]:
         _move(p, f"{source}/{os.path.basename(p)}")
     for name, fn in streams.items():
-        _run(spark, name, source, fn, f"{sinks[name]}/checkpoint")
+        _run(spark, name, source, fn, f"{sinks[name]}/checkpoint", states.get(name))
+    run_stream(spark, "orders", jobs.order_totals(cat, sinks["totals"]), totals_fn, f"{scratch}/order-checkpoint").awaitTermination()
     for p in paths[2:]:
         _move(p, f"{source}/{os.path.basename(p)}")
     for name, fn in streams.items():
-        _run(spark, name, source, fn, f"{sinks[name]}/checkpoint")
+        _run(spark, name, source, fn, f"{sinks[name]}/checkpoint", states.get(name))
+    run_stream(spark, "orders", jobs.order_totals(cat, sinks["totals"]), totals_fn, f"{scratch}/order-checkpoint").awaitTermination()
 
     split = jobs.split_result(spark, sinks["split"])
     assert split.count() == split.select("event_id").distinct().count()
