@@ -11,14 +11,15 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.functions.times import utc_literal
 from parcelworks.operators.integrity import stripped, validate_rows
 from parcelworks.operators.ranking import global_positions
 from parcelworks.operators.reports import client_lifetime_totals, line_sums
-from parcelworks.schema import CLIENT_INACTIVE, DEACTIVATION_REASON, FOREIGN_KEYS, FORMS, SCHEMAS, STAGE_TIME_COLUMNS
+from parcelworks.operators.rules import delete_roles, guard_courier_deletes
+from parcelworks.schema import CLIENT_INACTIVE, DEACTIVATION_REASON, FOREIGN_KEYS, FORMS, SCHEMAS, STAGE_TIME_COLUMNS, UNIQUE_KEYS
 from parcelworks.sources.tables import Catalog
 
 CASCADE_TABLES = ("client_accounts", "delivery_orders", "order_items", "payments", "reviews")
@@ -77,9 +78,24 @@ def delete_impact(cat: Catalog, ids: DataFrame | None = None, table: str = "clie
     )
 
 
+def deletable(cat: Catalog, table: str, ids: DataFrame) -> DataFrame:
+    """``ids`` without couriers that hold open orders, and without roles that such couriers have."""
+    ids = ids.select(F.col(ids.columns[0]).alias("id"))
+    if table == "staff":
+        held = guard_courier_deletes(cat, ids).filter("blocked").select(F.col("staff_id").alias("held"))
+    elif table == "staff_roles":
+        held = delete_roles(cat).filter("blocked").select(F.col("role_id").alias("held"))
+    else:
+        return ids
+    return ids.join(held, F.col("id") == F.col("held"), "left_anti")
+
+
 def tables_after_delete(cat: Catalog, table: str, ids: DataFrame) -> dict[str, DataFrame]:
-    """New versions of the touched tables: cascaded rows removed, 'set null' references cleared."""
-    keys = deleted_keys(cat, table, ids)
+    """New versions of the touched tables: cascaded rows removed, 'set null' references cleared.
+
+    Rows that :func:`deletable` holds back stay, with everything that depends on them.
+    """
+    keys = deleted_keys(cat, table, deletable(cat, table, ids))
     out: dict[str, DataFrame] = {}
     for name, gone in keys.items():
         rows = cat.orders() if name == "delivery_orders" else cat.table(name)
@@ -124,13 +140,45 @@ INSERT_TIME_COLUMNS = {
 }
 
 
+def _key_errors(cat: Catalog, table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``errors`` for references to unknown rows and for unique values that are taken.
+
+    Of several otherwise good rows with one unique value, the first in ``row`` order gets it.
+    Only the stored keys that the rows name are looked up.
+    """
+
+    def marked(rows: DataFrame, keys: DataFrame, column: str, wrong: Column, error: str) -> DataFrame:
+        value = F.col(f"t_{column}")
+        joined = rows.join(keys, value == F.col("key"), "left")
+        error_now = F.when(value.isNotNull() & wrong, F.array(F.lit(f"{column}:{error}"))).otherwise(F.array().cast("array<string>"))
+        return joined.withColumn("errors", F.concat("errors", error_now)).select(*rows.columns)
+
+    def stored_keys(source: str, column: str, named: str) -> DataFrame:
+        wanted = rows.select(F.col(f"t_{named}").alias("wanted")).distinct()
+        keys = cat.table(source, [column]).select(F.col(column).alias("key"))
+        return keys.join(wanted, F.col("key") == F.col("wanted"), "left_semi").distinct()
+
+    out = rows
+    for fk in FOREIGN_KEYS:
+        if fk.table == table:
+            out = marked(out, stored_keys(fk.parent, "id", fk.column), fk.column, F.col("key").isNull(), "unknown")
+    for unique in UNIQUE_KEYS:
+        if unique.table == table and unique.column != "id":
+            out = marked(out, stored_keys(table, unique.column, unique.column), unique.column, F.col("key").isNotNull(), "taken")
+            good = out.filter(F.size("errors") == 0)
+            first = good.groupBy(F.col(f"t_{unique.column}").alias("key")).agg(F.min("row").alias("first_row"))
+            out = marked(out, first, unique.column, F.col("first_row") < F.col("row"), "taken")
+    return out
+
+
 def insert_rows(cat: Catalog, table: str, rows: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     """Validate, default and append ``rows`` (text columns plus a ``row`` number) to ``table``.
 
     Returns (outcomes, new table). Valid rows get new ids after the current
     maximum, in ``row`` order; a new order's goods total starts at 0. Rows
-    failing the table's form rules, or whose values do not convert to the
-    declared types, are rejected with their errors.
+    failing the table's form rules, whose values do not convert to the
+    declared types, that refer to unknown rows or repeat a unique value are
+    rejected with their errors.
     """
     schema = SCHEMAS[table]
     current = cat.orders() if table == "delivery_orders" else cat.table(table)
@@ -165,7 +213,7 @@ def insert_rows(cat: Catalog, table: str, rows: DataFrame, as_of: datetime) -> t
     else:
         checked = checked.withColumn("form_errors", F.array().cast("array<string>"))
     errors = F.array_distinct(F.concat(conversion, required, F.coalesce(F.col("form_errors"), F.array().cast("array<string>"))))
-    checked = checked.withColumn("errors", errors)
+    checked = _key_errors(cat, table, checked.withColumn("errors", errors))
     valid = checked.filter(F.size("errors") == 0)
     start = current.agg(F.coalesce(F.max("id"), F.lit(0)).alias("start")).collect()[0]["start"]
     numbered = global_positions(valid.select("row", *[F.col(f"t_{n}").alias(n) for n in cols]), [F.col("row").asc()], name="k")

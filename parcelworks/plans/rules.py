@@ -103,16 +103,14 @@ def guard_courier_deletes(spark: SparkSession, root: str) -> DataFrame:
     """Delete fired staff unless blocked; publishes staff and orders (courier cleared), returns the checks."""
     cat = Catalog(spark, root)
     checks = rules.guard_courier_deletes(cat)
-    allowed = checks.filter(~F.col("blocked")).select("staff_id")
-    return publish(spark, "guard_courier_deletes", checks, writes.tables_after_delete(cat, "staff", allowed))
+    return publish(spark, "guard_courier_deletes", checks, writes.tables_after_delete(cat, "staff", checks.select("staff_id")))
 
 
 def delete_roles(spark: SparkSession, root: str) -> DataFrame:
     """Delete every staff role that may go, with its staff; publishes roles, staff and orders, returns the checks."""
     cat = Catalog(spark, root)
     checks = rules.delete_roles(cat)
-    allowed = checks.filter(~F.col("blocked")).select("role_id")
-    return publish(spark, "delete_roles", checks, writes.tables_after_delete(cat, "staff_roles", allowed))
+    return publish(spark, "delete_roles", checks, writes.tables_after_delete(cat, "staff_roles", checks.select("role_id")))
 
 
 def merge_client_accounts(spark: SparkSession, root: str) -> DataFrame:

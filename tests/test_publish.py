@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelworks.operators import integrity, rules, writes
 from parcelworks.sources import export, ingest, snapshot
 from parcelworks.sources.tables import Catalog, SchemaMismatchError
-from tables import T0, event, order, write_tables
+from tables import T0, event, order, staff, write_tables
 
 
 def test_snapshot_round_trip(spark, sf0001, scratch):
@@ -119,6 +119,32 @@ def test_insert_rows_defaults_and_ids(spark, scratch):
     assert new[2]["status"] == "active" and new[2]["full_name"] == "Ann Lee"
 
 
+def test_inserts_check_references_and_unique_values(spark, scratch):
+    # Made-up payments: 1 and 2 for one order, 3 for an order that has one, 4 for no order, 5 by an unknown method, then 6 for its order.
+    paid = [(7, Decimal("1.00"), "paid", None, T0, 12, 1)]
+    orders = [order(10), order(11), order(12), order(12)]
+    cat = Catalog(spark, write_tables(spark, scratch, delivery_orders=orders, payments=paid))
+    rows = [(1, "10", "1"), (2, "10", "1"), (3, "12", "2"), (4, "99", "1"), (5, "11", "9"), (6, "11", "2")]
+    rows = spark.createDataFrame([(*r, "5.00", "paid") for r in rows], "row long, order_id string, payment_method_id string, amount string, status string")
+    outcomes, table = writes.insert_rows(cat, "payments", rows, T0)
+    got = {r["row"]: (r["id"], r["errors"]) for r in outcomes.collect()}
+    assert got == {
+        1: (8, []), 2: (None, ["order_id:taken"]), 3: (None, ["order_id:taken"]), 4: (None, ["order_id:unknown"]),
+        5: (None, ["payment_method_id:unknown"]), 6: (9, []),
+    }
+    assert sorted((r["id"], r["order_id"]) for r in table.collect()) == [(7, 12), (8, 10), (9, 11)]
+
+
+def test_deletes_keep_couriers_with_open_orders_and_their_role(spark, scratch):
+    couriers = [staff(1), staff(2), staff(3, role_id=2)]
+    cat = Catalog(spark, write_tables(spark, scratch, staff=couriers, delivery_orders=[order(10, 3, courier_id=1), order(11, 5, courier_id=2)]))
+    after = writes.tables_after_delete(cat, "staff", spark.createDataFrame([(1,), (2,)], "id long"))
+    assert sorted(r["id"] for r in after["staff"].collect()) == [1, 3]
+    after = writes.tables_after_delete(cat, "staff_roles", spark.createDataFrame([(1,), (2,)], "id long"))
+    assert sorted(r["id"] for r in after["staff_roles"].collect()) == [1, 3]
+    assert sorted(r["id"] for r in after["staff"].collect()) == [1, 2]
+
+
 def test_nightly_snapshot_applies_every_topic(spark, sf001, scratch):
     from parcelworks.operators import lines, nightly
 
