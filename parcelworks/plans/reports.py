@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelworks.operators import history, reports, service_levels
+from parcelworks.operators import history, management, reports, service_levels
 from parcelworks.plans import defaults as d
 from parcelworks.sources.tables import Catalog
 
@@ -93,7 +93,31 @@ def client_history(spark: SparkSession, root: str) -> DataFrame:
     return history.client_history(Catalog(spark, root))
 
 
+def client_debts(spark: SparkSession, root: str) -> DataFrame:
+    """Clients that owe money for delivered orders."""
+    return management.client_debts(Catalog(spark, root))
+
+
+def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, units and revenue per product and month."""
+    return management.product_sales(Catalog(spark, root))
+
+
+def order_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Orders waiting in each stage at the end of every day."""
+    return management.order_backlog(Catalog(spark, root))
+
+
+def delivery_price_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries' prices by real distance and weight against what was charged."""
+    return management.delivery_price_audit(Catalog(spark, root))
+
+
 JOBS = (
+    "client_debts",
+    "product_sales",
+    "order_backlog",
+    "delivery_price_audit",
     "delivery_stage_times",
     "courier_peak_load",
     "client_history",
