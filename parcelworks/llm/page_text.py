@@ -1,12 +1,12 @@
 """The main text of web pages: the article without menus, notices, adverts, forms or reader comments.
 
-A page that marks its article, or at least its main part, is taken at its word. Parts that markup gives away as
-something else are left out of every page: navigation, footers, forms, and elements whose class or id says so.
+Parts that markup gives away as something else are left out of every page: navigation, footers, forms, and elements
+whose class or id says so. What remains still holds unmarked headers and notices. These repeat from page to page. So
+pages are sorted by address, each is compared with the nearest page of its host, the lines of the two are aligned by
+their longest common subsequence, and shared lines are deleted.
 
-What then remains of a page without a marked article still holds unmarked headers and notices. These repeat from
-page to page. So pages are sorted by address, each is compared with the nearest page of its host, the lines of the
-two are aligned by their longest common subsequence, and shared lines are deleted. Lines inside a marked article are
-never deleted that way, as neighbouring pages often quote the same passage.
+Neighbouring articles often quote the same passage. So a check follows: a shared line stays if it lies in what this
+page or its neighbour marks as its article. Lines are compared by their 64-bit hashes, so texts stay where they are.
 
 Defined results: a null page is empty and has an empty text; a null address belongs to the empty host; pages with
 the same lines count as one page when neighbours are sought, so copies don't delete each other; the only page of a
@@ -124,14 +124,16 @@ class _Blocks(HTMLParser):
             self.text.append(data)
 
 
-def text_blocks(page: str) -> tuple[bool, list[str]]:
-    """Whether the page marks its article, and the blocks of the best marked part that has any."""
+def text_blocks(page: str) -> tuple[bool, list[str], list[str], list[str]]:
+    """Whether the page marks its article, the blocks of the best marked part that has any, and those before and after it."""
     reader = _Blocks()
     reader.feed(page)
     reader.close()
     reader.end_block()
     best = max((part for part, _ in reader.found), default=ANYWHERE)
-    return best == ARTICLE, [text for part, text in reader.found if part == best]
+    first = next((i for i, (part, _) in enumerate(reader.found) if part == best), 0)
+    around = [[text for part, text in found if part != best] for found in (reader.found[:first], reader.found[first:])]
+    return best == ARTICLE, [text for part, text in reader.found if part == best], *around
 
 
 def _prefix_lengths(a: Sequence, b: Sequence) -> np.ndarray:
@@ -164,28 +166,29 @@ def shared_lines(a: Sequence, b: Sequence) -> list[int]:
 
 
 def read_blocks(pages: Column) -> Column:
-    """``text_blocks`` of every page: ``marked`` and ``blocks``."""
+    """``text_blocks`` of every page: ``marked``, ``blocks``, ``before`` and ``after``."""
+    names = ("marked", "blocks", "before", "after")
+    kind = pa.struct([("marked", pa.bool_()), *[(name, pa.list_(pa.string())) for name in names[1:]]])
 
-    @F.arrow_udf("struct<marked boolean, blocks array<string>>")
+    @F.arrow_udf("struct<marked boolean, blocks array<string>, before array<string>, after array<string>>")
     def read(pages: pa.Array) -> pa.Array:
-        found = [text_blocks(page.as_py() or "") for page in pages]
-        return pa.array([{"marked": marked, "blocks": blocks} for marked, blocks in found], pa.struct({"marked": pa.bool_(), "blocks": pa.list_(pa.string())}))
+        return pa.array([dict(zip(names, text_blocks(page.as_py() or ""))) for page in pages], kind)
 
     return read(pages)
 
 
-def own_lines(lines: Column, nearest: Column) -> Column:
-    """``lines`` without those shared with the nearest page; all of them if there is none."""
+def repeated_lines(lines: Column, marked: Column, nearest: Column, nearest_article: Column) -> Column:
+    """Places in ``lines`` of those shared with the nearest page, but for lines that either page marks as its article."""
 
-    @F.arrow_udf("array<string>")
-    def own(lines: pa.Array, nearest: pa.Array) -> pa.Array:
-        kept = []
-        for a, b in zip(lines.to_pylist(), nearest.to_pylist()):
-            shared = set(shared_lines(a, b or []))
-            kept.append([line for i, line in enumerate(a) if i not in shared])
-        return pa.array(kept, pa.list_(pa.string()))
+    @F.arrow_udf("array<int>")
+    def repeated(lines: pa.Array, marked: pa.Array, nearest: pa.Array, article: pa.Array) -> pa.Array:
+        gone = []
+        for a, is_article, b, kept in zip(lines.to_pylist(), marked.to_pylist(), nearest.to_pylist(), article.to_pylist()):
+            shared = shared_lines(a, b)
+            gone.append([] if is_article else [i for i in shared if a[i] not in kept])
+        return pa.array(gone, pa.list_(pa.int32()))
 
-    return own(lines, nearest)
+    return repeated(lines, marked, nearest, nearest_article)
 
 
 def _common_levels(a: Column, b: Column) -> Column:
@@ -194,13 +197,17 @@ def _common_levels(a: Column, b: Column) -> Column:
     return F.coalesce(F.nullif(F.array_position(same, F.lit(False)), F.lit(0)) - 1, F.size(same).cast("long"))
 
 
-def without_shared_lines(pages: DataFrame) -> DataFrame:
-    """``host``, ``digest`` and ``own``, the lines left of each distinct page (``host``, ``path``, ``digest``, ``blocks``).
+def lines_to_delete(pages: DataFrame) -> DataFrame:
+    """``host``, ``digest`` and ``gone``, the places of the lines to delete, of each distinct page that has any.
 
+    ``pages`` has ``host``, ``path``, ``digest``, ``marked`` and the hashed ``lines``, ``before`` and ``after``.
     Distinct pages are numbered in the order of their addresses, so the nearest one has the number before or after,
     and a host with very many pages is spread over tasks like any other.
     """
-    distinct = pages.groupBy("host", "digest").agg(F.min("path").alias("path"), F.first("blocks").alias("blocks"))
+    distinct = pages.groupBy("host", "digest", "marked").agg(F.min("path").alias("path"), F.max(F.struct("lines", "before", "after")).alias("page"))
+    # copies of one page, of which some mark their article, are one page with an article
+    distinct = distinct.groupBy("host", "digest").agg(F.min("path").alias("path"), F.max(F.struct("marked", "page")).alias("m"), F.min("marked").alias("marked"))
+    distinct = distinct.select("host", "path", "digest", "marked", F.col("m.marked").alias("has_article"), "m.page.*")
     rows = write_once(global_positions(distinct, [F.col("host"), F.col("path"), F.col("digest")], "place"), "distinct-pages")
     near = None
     for step in (-1, 1):
@@ -210,19 +217,27 @@ def without_shared_lines(pages: DataFrame) -> DataFrame:
         )
         near = pair if near is None else near.unionByName(pair)
     nearest = near.groupBy("place").agg(F.max("near").alias("near")).select("place", (-F.col("near.order")).alias("near_place"))
-    lines = rows.select(F.col("place").alias("near_place"), F.col("blocks").alias("near_blocks"))
-    paired = rows.join(nearest, "place", "left").join(lines, "near_place", "left")
-    return paired.select("host", "digest", own_lines(F.col("blocks"), F.col("near_blocks")).alias("own"))
+    other = rows.select(
+        F.col("place").alias("near_place"),
+        F.concat("before", "lines", "after").alias("near_lines"),
+        F.when(F.col("has_article"), F.col("lines")).otherwise(F.array().cast("array<bigint>")).alias("near_article"),
+    )
+    paired = rows.join(nearest, "place").join(other, "near_place")
+    gone = repeated_lines(F.col("lines"), F.col("marked"), F.col("near_lines"), F.col("near_article"))
+    return paired.select("host", "digest", gone.alias("gone")).where(F.size("gone") > 0)
 
 
 def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """``id``, ``url``, ``text`` (blocks joined by line feeds) and ``n_chars`` of every page."""
     host, path = host_and_path(F.col(url_column))
     read = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), host.alias("host"), path.alias("path"), read_blocks(F.col(html_column)).alias("b"))
-    read = write_once(read.select("id", "url", "host", "path", "b.*").withColumn("digest", F.sha2(F.to_json("blocks"), 256)), "page-blocks")
-    unmarked = read.where("not marked")
-    cleaned = without_shared_lines(unmarked).select(fresh_key(F.col("digest")).alias("_digest"), F.col("host").alias("_host"), "own")
-    cleaned = unmarked.join(cleaned, (fresh_key(F.col("digest")) == F.col("_digest")) & (F.col("host") == F.col("_host")))
-    blocks = read.where("marked").select("id", "url", "blocks").unionByName(cleaned.select("id", "url", F.col("own").alias("blocks")))
-    text = F.array_join("blocks", "\n")
-    return blocks.select("id", "url", text.alias("text"), F.char_length(text).cast("long").alias("n_chars"))
+    hashed = {name: F.transform(f"b.{source}", lambda line: F.xxhash64(line)) for name, source in (("lines", "blocks"), ("before", "before"), ("after", "after"))}
+    read = read.select("id", "url", "host", "path", "b.marked", "b.blocks", *[column.alias(name) for name, column in hashed.items()])
+    read = write_once(read.withColumn("digest", F.sha2(F.to_json("blocks"), 256)), "page-blocks")
+    # stored first: if few pages lose lines, the texts of all others need not be moved for the join
+    gone = write_once(lines_to_delete(read.drop("id", "url", "blocks")), "repeated-lines")
+    gone = gone.select(fresh_key(F.col("digest")).alias("_digest"), F.col("host").alias("_host"), "gone")
+    found = read.join(gone, (fresh_key(F.col("digest")) == F.col("_digest")) & (F.col("host") == F.col("_host")) & ~F.col("marked"), "left")
+    own = F.filter("blocks", lambda line, i: ~F.array_contains("gone", i))
+    text = F.array_join(F.when(F.col("gone").isNull(), F.col("blocks")).otherwise(own), "\n")
+    return found.select("id", "url", text.alias("text"), F.char_length(text).cast("long").alias("n_chars"))

@@ -65,6 +65,14 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     }
 
 
+def test_pages_with_and_without_a_marked_article_are_compared(spark):
+    found = _texts(spark, [
+        (1, "http://a.example/news/1", f"{TOP}<article><p>Story</p><p>A quote</p></article>{END}"),
+        (2, "http://a.example/news/2", f"{TOP}<p>Another</p><p>A quote</p>{END}"),
+    ])
+    assert found == {1: "Story\nA quote", 2: "Another\nA quote"}
+
+
 def test_the_nearest_page_shares_most_levels_of_the_path(spark):
     found = _texts(spark, [
         (1, "http://a.example/news/1", "<p>News banner line</p><p>Only here</p>"),
