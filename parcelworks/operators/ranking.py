@@ -67,8 +67,7 @@ def global_slice(df: DataFrame, order: list[Column], choose: Callable[[int], tup
 def _ranked(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     """``df`` stored in ``order`` with each row's partition ``_part`` and index ``_idx`` in it."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_rowid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright(F.col("_rowid"), 33).cast("int").alias("_part"),
