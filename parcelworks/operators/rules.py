@@ -4,12 +4,12 @@ Each rule takes the current tables and a batch of requests (by default, the
 requests of the change feed) and returns one outcome row per request; a
 companion function returns the new version of the table it changes, which
 :mod:`parcelworks.sources.snapshot` writes as a new snapshot. Rules that
-depend on the order of requests are written without per-key windows or
-collected lists, so a single hot order, client or courier never lands whole in
-one task:
+depend on the order of requests never hold all requests of one order, client or
+courier in memory:
 
 * the status fold uses the shape of the status rule (a forward chain plus an
-  absorbing ``cancelled``) and finds each accepted step with a grouped ``min``;
+  absorbing ``cancelled``) and finds each accepted step as a minimum over the
+  order's requests;
 * dispatch turns courier loads into numbered slots and pairs the k-th request
   with the k-th slot by an equi-join on the number;
 * the client archive pairs each update with the previous update of the same
@@ -21,7 +21,7 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelworks.functions.times import utc_literal
@@ -218,62 +218,46 @@ def _chain_code(index: Column) -> Column:
     return F.when((index >= 0) & (index < len(STATUS_CHAIN)), F.element_at(_chain(), (index + 1).cast("int")))
 
 
-def fold_status_requests(cat: Catalog, requests: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply status requests per order in (event_ts, event_id) order.
-
-    Returns (per-request outcomes, per-order summary). Under the status rule
-    the state moves forward one chain step at a time until the first
-    ``cancelled`` request, after which it stays ``cancelled``. So the accepted
-    forward steps are found one level at a time: step j is the earliest request
-    for the j-th next chain code that comes after step j-1 and before the first
-    cancellation. Each level is a grouped ``min`` (partially aggregated, so a
-    hot order is fine) joined on the order id to the previous level only, so
-    the plan grows linearly with the number of levels.
+def follow_status_requests(cat: Catalog, requests: DataFrame | None = None) -> DataFrame:
+    """Status requests with the steps that their order takes.
+
+    Under the status rule the state moves forward one chain step at a time until
+    the first ``cancelled`` request (``c``), after which it stays ``cancelled``.
+    So step j (``t1``, ``t2``, ...) is the earliest request for the j-th next
+    chain code that comes after step j-1 and before the cancellation. All steps
+    are minima over the requests of one order, which are sorted once; an order
+    with very many requests spills to disk instead of filling memory.
     """
     r = requests if requests is not None else _status_requests(cat)
     r = r.select("event_id", "event_ts", "order_id", "new_status", feed.event_rank().alias("k"))
-    states = _order_states(cat, r).select(F.col("id").alias("order_id"), "s0", *STAGE_TIME_COLUMNS.values())
-    starts = states.select("order_id", "s0", _chain_index(F.col("s0")).alias("i0"))
-    known = r.join(starts, "order_id")
-    first_cancel = known.filter(F.col("new_status") == STATUS_CANCELLED).groupBy("order_id").agg(F.min("k").alias("c"))
-    base = known.select("order_id", "s0", "i0").distinct().join(first_cancel, "order_id", "left")
-    forward = (
-        known.select("order_id", "k", (_chain_index(F.col("new_status")) - F.col("i0")).alias("step"))
-        .filter(F.col("step") >= 1)
-        .join(first_cancel, "order_id", "left")
-        .filter(F.col("c").isNull() | (F.col("k") < F.col("c")))
-        .select("order_id", "step", "k")
-    )
-    steps = len(STATUS_CHAIN) - 1
-    # Level j keeps every earlier step as a grouping key, so each level reads
-    # the previous one once and the plan stays a chain.
-    summary = base
-    carried = ["order_id", "s0", "i0", "c"]
-    for j in range(1, steps + 1):
-        cand = forward.filter(F.col("step") == j).select("order_id", F.col("k").alias("cand"))
-        joined_level = summary.join(cand, "order_id", "left")
-        after_prev = F.lit(True) if j == 1 else (F.col("cand") > F.col(f"t{j - 1}"))
-        summary = joined_level.groupBy(*carried).agg(F.min(F.when(after_prev, F.col("cand"))).alias(f"t{j}"))
-        carried.append(f"t{j}")
-    summary = summary.join(states.drop("s0"), "order_id")
-    ts = [F.col(f"t{j}") for j in range(1, steps + 1)]
-    n_steps = sum((t.isNotNull().cast("int") for t in ts), F.lit(0))
-    final_code = F.when(F.col("c").isNotNull(), F.lit(STATUS_CANCELLED)).when(
-        F.col("i0").isNotNull(), _chain_code(F.col("i0") + n_steps)
-    ).otherwise(F.col("s0"))
-    summary = summary.withColumn("final_code", final_code)
-
-    marked = summary.select("order_id", "s0", "i0", "c", *[f"t{j}" for j in range(1, steps + 1)], F.lit(True).alias("known"))
-    joined = r.join(marked, "order_id", "left")
-    is_known = F.coalesce(F.col("known"), F.lit(False))
-    before_steps = sum((F.coalesce((t < F.col("k")).cast("int"), F.lit(0)) for t in ts), F.lit(0))
+    states = _order_states(cat, r).withColumnRenamed("id", "known_id")
+    i0 = _chain_index(F.col("s0"))
+    rows = r.join(states, r["order_id"] == states["known_id"], "left").withColumn("i0", i0)
+    rows = rows.withColumn("step", _chain_index(F.col("new_status")) - F.col("i0"))
+    same_order = Window.partitionBy("order_id")
+    rows = rows.withColumn("c", F.min(F.when(F.col("new_status") == STATUS_CANCELLED, F.col("k"))).over(same_order))
+    open_still = F.col("c").isNull() | (F.col("k") < F.col("c"))
+    for j in range(1, len(STATUS_CHAIN)):
+        after_prev = F.lit(True) if j == 1 else F.col("k") > F.col(f"t{j - 1}")
+        rows = rows.withColumn(f"t{j}", F.min(F.when((F.col("step") == j) & open_still & after_prev, F.col("k"))).over(same_order))
+    return rows.drop("step", "status_id")
+
+
+def _steps() -> list[Column]:
+    return [F.col(f"t{j}") for j in range(1, len(STATUS_CHAIN))]
+
+
+def outcomes_of(followed: DataFrame) -> DataFrame:
+    """Per request of :func:`follow_status_requests`: status before and after, and the outcome."""
+    is_known = F.col("known_id").isNotNull()
+    before_steps = sum((F.coalesce((t < F.col("k")).cast("int"), F.lit(0)) for t in _steps()), F.lit(0))
     chain_state = F.when(F.col("i0").isNotNull(), _chain_code(F.col("i0") + before_steps)).otherwise(F.col("s0"))
     status_before = F.when(F.col("c").isNotNull() & (F.col("k") > F.col("c")), F.lit(STATUS_CANCELLED)).otherwise(chain_state)
     is_step = F.lit(False)
-    for t in ts:
+    for t in _steps():
         is_step = is_step | F.coalesce(t == F.col("k"), F.lit(False))
     accepted = (F.col("new_status") == STATUS_CANCELLED) | is_step
-    outcomes = joined.select(
+    return followed.select(
         "event_id",
         "event_ts",
         "order_id",
@@ -284,7 +268,24 @@ def fold_status_requests(cat: Catalog, requests: DataFrame | None = None) -> tup
         .otherwise(F.when(F.col("new_status") == STATUS_CANCELLED, "noop").otherwise("rejected"))
         .alias("outcome"),
     )
-    return outcomes, summary
+
+
+def summary_of(followed: DataFrame) -> DataFrame:
+    """One row per known order of :func:`follow_status_requests`: its steps, former stage times and final status."""
+    columns = ["s0", "i0", "c", *[f"t{j}" for j in range(1, len(STATUS_CHAIN))], *STAGE_TIME_COLUMNS.values()]
+    # the requests of an order agree in all of these
+    summary = followed.filter(F.col("known_id").isNotNull()).groupBy("order_id").agg(*[F.first(c).alias(c) for c in columns])
+    n_steps = sum((t.isNotNull().cast("int") for t in _steps()), F.lit(0))
+    final_code = F.when(F.col("c").isNotNull(), F.lit(STATUS_CANCELLED)).when(
+        F.col("i0").isNotNull(), _chain_code(F.col("i0") + n_steps)
+    ).otherwise(F.col("s0"))
+    return summary.withColumn("final_code", final_code)
+
+
+def fold_status_requests(cat: Catalog, requests: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply status requests per order in (event_ts, event_id) order: per-request outcomes and per-order summary."""
+    followed = follow_status_requests(cat, requests)
+    return outcomes_of(followed), summary_of(followed)
 
 
 def apply_status_changes(cat: Catalog, requests: DataFrame | None = None) -> DataFrame:

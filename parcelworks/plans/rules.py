@@ -74,9 +74,10 @@ def remove_order_items(spark: SparkSession, root: str) -> DataFrame:
 def apply_status_changes(spark: SparkSession, root: str) -> DataFrame:
     """Apply the status requests; publishes the orders' new statuses and times, returns the outcomes."""
     cat = Catalog(spark, root)
-    outcomes, summary = rules.fold_status_requests(cat)
-    orders = rules.orders_after_status_changes(cat, rules.end_states_of(summary))
-    return publish(spark, "apply_status_changes", outcomes.drop("event_ts"), {"delivery_orders": orders}, shared=[summary])
+    followed = rules.follow_status_requests(cat)
+    orders = rules.orders_after_status_changes(cat, rules.end_states_of(rules.summary_of(followed)))
+    outcomes = rules.outcomes_of(followed).drop("event_ts")
+    return publish(spark, "apply_status_changes", outcomes, {"delivery_orders": orders}, shared=[followed])
 
 
 def stamp_status_times(spark: SparkSession, root: str) -> DataFrame:
