@@ -46,22 +46,34 @@ COPIES = "_copies"
 
 
 def classify(name: str, rows: DataFrame, kept_parents: dict[str, DataFrame]) -> DataFrame:
-    """Distinct rows of ``name`` with a quarantine ``reason`` (null when kept) and their number of copies."""
-    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(COPIES))
-    reasons: list[Column] = []
-    shared = distinct.groupBy(F.col("id").alias("dup_id")).agg(F.count(F.lit(1)).alias("n_id")).filter("n_id > 1")
-    out = distinct.join(shared, distinct["id"] == shared["dup_id"], "left")
-    reasons.append(F.when(F.col("dup_id").isNotNull(), F.lit("conflicting_id")))
+    """Distinct rows of ``name`` with a quarantine ``reason`` (null when kept) and their number of copies.
+
+    Whole rows are moved once, to the task of their id. References are checked
+    on ids and keys alone: rows that share an id are quarantined for that, so
+    for all others the id stands for the row.
+    """
+    distinct = rows.repartition("id").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(COPIES))
+    shared = distinct.groupBy(F.col("id").alias("any_id")).agg(F.count(F.lit(1)).alias("n_id"))
+    out = distinct.join(shared, distinct["id"] == shared["any_id"])
+    reasons: list[Column] = [F.when(F.col("n_id") > 1, F.lit("conflicting_id"))]
+    found = []  # (id, number of the reason), the first reasons first
+    names = []
     if name in ONE_PER_ORDER:
-        per_order = distinct.groupBy(F.col("order_id").alias("dup_order")).agg(F.count(F.lit(1)).alias("n_ord")).filter("n_ord > 1")
-        out = out.join(per_order, out["order_id"] == per_order["dup_order"], "left")
-        reasons.append(F.when(F.col("dup_order").isNotNull(), F.lit("several_per_order")))
+        per_order = distinct.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_ord")).filter("n_ord > 1").select(F.col("order_id").alias("dup_order"))
+        keys = rows.select("id", "order_id")
+        found.append(keys.join(per_order, keys["order_id"] == per_order["dup_order"], "left_semi").select("id", F.lit(len(names)).alias("n")))
+        names.append("several_per_order")
     for fk in FOREIGN_KEYS:
         if fk.table != name:
             continue
-        parent = kept_parents[fk.parent].select(F.col("id").alias(f"parent_{fk.column}")).distinct()
-        out = out.join(parent, out[fk.column] == parent[f"parent_{fk.column}"], "left")
-        reasons.append(F.when(F.col(fk.column).isNotNull() & F.col(f"parent_{fk.column}").isNull(), F.lit(f"orphan_{fk.column}")))
+        parent = kept_parents[fk.parent].select(F.col("id").alias("parent_id"))
+        keys = rows.select("id", F.col(fk.column).alias("key")).filter(F.col("key").isNotNull())
+        found.append(keys.join(parent, keys["key"] == parent["parent_id"], "left_anti").select("id", F.lit(len(names)).alias("n")))
+        names.append(f"orphan_{fk.column}")
+    if found:
+        first = reduce(DataFrame.unionByName, found).groupBy(F.col("id").alias("bad_id")).agg(F.min("n").alias("n_reason"))
+        out = out.join(first, out["id"] == first["bad_id"], "left")
+        reasons += [F.when(F.col("n_reason") == n, F.lit(reason)) for n, reason in enumerate(names)]
     return out.select(*rows.columns, COPIES, _first_reason(reasons).alias("reason"))
 
 
