@@ -3,20 +3,33 @@
 Status requests, order-line events, client updates and delivery quotes are
 each reduced to one change row per order, line or client by their rules; the
 orders then meet their three change sets (status and stage times, delivery
-cost, goods total) in one pass of joins on the order id.
+cost, goods total) in one pass of joins on the order id. The change sets are
+written to working tables first: all their steps are keyed by order or line, so
+Spark would otherwise run them in the same tasks as the joins, each with sort
+buffers of its own.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.operators import lines, rules
 from parcelworks.operators.ranking import global_positions
 from parcelworks.schema import SCHEMAS, STAGE_TIME_COLUMNS
+from parcelworks.session import checkpoint_root
 from parcelworks.sources.tables import Catalog
 
 
+def _written(changes: DataFrame, label: str) -> DataFrame:
+    """``changes`` written to a working table under the shared checkpoint folder and read back."""
+    path = f"{checkpoint_root(changes.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    changes.write.parquet(path)
+    return changes.sparkSession.read.schema(changes.schema).parquet(path)
+
+
 def archive_rows(archive: DataFrame, start: int = 0) -> DataFrame:
     """Archive rows with new increasing ``archive_id`` values after ``start``, in deactivation order."""
     numbered = global_positions(archive, [F.col("deactivation_date").asc(), F.col("event_id").asc(), F.col("client_id").asc()], name="pos")
@@ -34,7 +47,7 @@ def grown_archive(cat: Catalog, added: DataFrame) -> DataFrame:
 
 def next_tables(cat: Catalog) -> dict[str, DataFrame]:
     """Every business table after the change feed, and the client archive with the rows it adds."""
-    status_end = rules.status_end_states(cat)
+    status_end = _written(rules.status_end_states(cat), "status-changes")
     statuses = cat.table("order_statuses", ["id", "code"]).select(F.col("id").alias("new_status_id"), F.col("code").alias("status_code"))
     status_end = status_end.join(statuses, "status_code", "left").select(
         F.col("order_id").alias("s_id"), "new_status_id", *[F.col(c).alias(f"s_{c}") for c in STAGE_TIME_COLUMNS.values()]
@@ -43,8 +56,10 @@ def next_tables(cat: Catalog) -> dict[str, DataFrame]:
     cost = quotes.filter(F.col("outcome") == "applied").groupBy(F.col("order_id").alias("q_id")).agg(
         F.max_by("cost", F.struct("event_ts", "event_id")).alias("new_cost")
     )
+    cost = _written(cost, "cost-changes")
     applied, final_lines = lines.fold_line_events(cat, lines.line_events(cat))
-    totals = lines.totals_of_fold(cat, applied, final_lines).select(F.col("order_id").alias("t_id"), F.col("order_total").alias("new_total"))
+    applied, final_lines = _written(applied, "applied-line-events"), _written(final_lines, "line-changes")
+    totals = _written(lines.totals_of_fold(cat, applied, final_lines), "total-changes").select(F.col("order_id").alias("t_id"), F.col("order_total").alias("new_total"))
 
     orders = cat.orders()
     joined = (

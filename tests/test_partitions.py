@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from parcelworks.operators import rules
+from parcelworks.operators.nightly import next_tables
 from parcelworks.session import BYTES_PER_PARTITION, fit_partitions
 from parcelworks.sources.ingest import classify
 from parcelworks.sources.tables import Catalog
@@ -29,3 +30,9 @@ def test_reasons_for_quarantine(spark):
     assert {(r.id, r.role_id): (r._copies, r.reason) for r in found} == {
         (1, 1): (2, None), (2, 9): (1, "orphan_role_id"), (3, 1): (1, "conflicting_id"), (3, 2): (1, "conflicting_id"), (4, None): (1, None),
     }
+
+
+def test_orders_meet_finished_change_sets(spark, sf0001, capsys):
+    next_tables(Catalog(spark, sf0001))["delivery_orders"].explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join ") <= 4 and "Window" not in plan
