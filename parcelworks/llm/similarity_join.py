@@ -133,11 +133,15 @@ def _ranges(batches):
     held: list[np.ndarray] = []
 
     def passed_on():
-        shingles = np.sort(np.concatenate(held))
+        # in place, as several workers do this at the same time
+        shingles = np.concatenate(held)
         held.clear()
-        ranges, first = np.unique(shingles >> np.uint64(64 - RANGE_BITS), return_index=True)
-        names = (shingles >> np.uint64(32 - RANGE_BITS)).astype("<u4")
-        edges = np.append(first, len(names)).astype(np.int64) * 4
+        shingles.sort()
+        first = np.searchsorted(shingles, np.arange(1 << RANGE_BITS, dtype=np.uint64) << np.uint64(64 - RANGE_BITS))
+        ranges = np.flatnonzero(np.diff(first, append=len(shingles)))
+        edges = np.append(first[ranges], len(shingles)).astype(np.int64) * 4
+        shingles >>= np.uint64(32 - RANGE_BITS)
+        names = shingles.astype("<u4")
         blocks = pa.Array.from_buffers(pa.large_binary(), len(ranges), [None, pa.py_buffer(edges), pa.py_buffer(names)])
         return pa.record_batch([pa.array(ranges.astype(np.int32)), blocks.cast(pa.binary())], ["range", "names"])
 
