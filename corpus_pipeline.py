@@ -23,12 +23,15 @@ from parcelworks.llm.storage import write_once
 from parcelworks.llm.vocabulary import tokenizer_file
 
 
-ROWS_AT_ONCE = 1000  # documents that pass between Spark and a Python worker in one batch
+ROWS_AT_ONCE = 1000  # documents that pass between Spark and a Python worker in one batch, at most
+BYTES_AT_ONCE = 1 << 20  # a batch ends with the document that takes it over this size
+REMEMBERED = 100_000  # pieces of text whose tokens a worker keeps, as executors still hold memory from the stages before
 
 
 def in_small_batches(spark: SparkSession) -> None:
     """Bound the text that an executor and its Python workers hold at a time; documents can be long."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_AT_ONCE))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +62,7 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of all documents, placed in sequences of 2,048 tokens."""
     in_small_batches(spark)
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json")).withColumnRenamed("id", "doc_id")
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), remembered=REMEMBERED).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.llm.storage import fresh_key, write_once
+from parcelworks.llm.storage import fresh_number, write_once
 
 
 def _renamed(rows: DataFrame, column: str, step: DataFrame) -> DataFrame:
     """``rows`` with ``column`` replaced by the vertex that it was merged into, if any."""
-    key = fresh_key(step["v"].cast("string"))
-    moved = step.select(key.alias("_v"), F.col("into").alias("_into"))
-    joined = rows.join(moved, fresh_key(F.col(column).cast("string")) == F.col("_v"), "left")
+    moved = step.select(fresh_number(step["v"]).alias("_v"), F.col("into").alias("_into"))
+    joined = rows.join(moved, fresh_number(F.col(column)) == F.col("_v"), "left")
     return joined.withColumn(column, F.coalesce("_into", column)).drop("_v", "_into")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from parcelworks.llm.storage import write_once
 from parcelworks.llm.text_arrays import slices
 from parcelworks.llm.vocabulary import BytePairs, merge_symbols
-from parcelworks.llm.word_bpe import SLICE, WORD_END, WordEncoder
+from parcelworks.llm.word_bpe import CACHED, SLICE, WORD_END, WordEncoder
 from parcelworks.llm.worker import held
 
 PLAN = "length bigint, first_rank bigint, n bigint, first_sequence bigint, per_sequence bigint, offset bigint"
@@ -63,7 +63,7 @@ def bulk_encoder(text: str) -> BulkEncoder:
     return BulkEncoder(BytePairs(text))
 
 
-def token_pieces(spark: SparkSession, text: Column, vocabulary: str, size: int, end_token: int) -> Column:
+def token_pieces(spark: SparkSession, text: Column, vocabulary: str, size: int, end_token: int, remembered: int = CACHED) -> Column:
     """Per text: its tokens and the end token, cut into pieces of at most ``size``: number, start, length and CRC-32."""
     shared = spark.sparkContext.broadcast(vocabulary)
     kind = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
@@ -72,6 +72,7 @@ def token_pieces(spark: SparkSession, text: Column, vocabulary: str, size: int,
     @F.arrow_udf("array<struct<piece int, start bigint, length bigint, ids_crc32 bigint>>")
     def cut(texts: pa.Array) -> pa.Array:
         encoder, out = held(bulk_encoder, shared.value), []
+        encoder.remembered = remembered
         for a, b in slices(texts, SLICE):
             for ids in encoder.encode_batch(texts.slice(a, b - a).to_pylist()):
                 ids += end
@@ -137,12 +138,16 @@ def ranked_by_length(pieces: DataFrame) -> DataFrame:
 
 
 def pack_documents(
-    documents: DataFrame, vocabulary: str, size: int = 2048, end_token: int = 0, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame, vocabulary: str, size: int = 2048, end_token: int = 0, id_column: str = "doc_id", text_column: str = "text",
+    remembered: int = CACHED,
 ) -> DataFrame:
-    """One row per piece: ``id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``."""
+    """One row per piece: ``id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.
+
+    A worker keeps the tokens of ``remembered`` pieces of text; fewer take less memory and more time.
+    """
     spark = documents.sparkSession
     cut = documents.select(
-        F.col(id_column).alias("id"), token_pieces(spark, F.col(text_column), vocabulary, size, end_token).alias("pieces")
+        F.col(id_column).alias("id"), token_pieces(spark, F.col(text_column), vocabulary, size, end_token, remembered).alias("pieces")
     )
     # every document has a piece; a plain explode would first filter by size and so encode all texts twice
     pieces = write_once(

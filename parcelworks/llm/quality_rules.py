@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,7 +129,7 @@ def text_statistics(text: Column, model: QualityModel | None = None) -> Column:
 
 
 def _training_rows(texts: pa.Array) -> pa.Array:
-    """Per text: distinct feature numbers and their shares within their family."""
+    """Per text: distinct feature numbers, how often each occurs, and the number of features of each family."""
     let_go()
     out = []
     for a, b in slices(texts):
@@ -136,13 +137,10 @@ def _training_rows(texts: pa.Array) -> pa.Array:
             block = TextBlock(texts.slice(i, 1))
             begins, ends = block.words()
             found = _features(block, block.hashes(begins, ends), block.owner(begins))
-            numbers, shares = [], []
-            for x, _ in found:
-                distinct, counts = np.unique(x, return_counts=True)
-                numbers.append(distinct)
-                shares.append(counts / max(1, len(x)))
-            out.append({"numbers": np.concatenate(numbers), "shares": np.concatenate(shares)})
-    return pa.array(out, pa.struct([("numbers", pa.list_(pa.int64())), ("shares", pa.list_(pa.float64()))]))
+            numbers, counts = zip(*[np.unique(x, return_counts=True) for x, _ in found])
+            numbers, counts = (np.concatenate(x).astype(np.int32) for x in (numbers, counts))
+            out.append({"numbers": numbers, "counts": counts, "sizes": [len(x) for x, _ in found]})
+    return pa.array(out, pa.struct([(name, pa.list_(pa.int32())) for name in ("numbers", "counts", "sizes")]))
 
 
 def fit_logistic(
@@ -152,11 +150,16 @@ def fit_logistic(
     weights, seen = np.zeros(FAMILIES << BITS), np.full(FAMILIES << BITS, 1e-8)
     edges = np.searchsorted(rows, np.arange(len(good) + 1))
     balance = np.where(good, 0.5 / max(1, good.sum()), 0.5 / max(1, (~good).sum()))
+    sums = np.zeros(len(numbers) + 1)
     for _ in range(steps):
-        sums = np.concatenate([[0], np.cumsum(weights[numbers] * shares)])
+        parts = weights[numbers]
+        parts *= shares
+        np.cumsum(parts, out=sums[1:])
         score = np.diff(sums[edges])
         error = (1 / (1 + np.exp(-np.clip(score, -40, 40))) - good) * balance
-        slope = np.bincount(numbers, shares * error[rows], minlength=len(weights))
+        np.take(error, rows, out=parts)
+        parts *= shares
+        slope = np.bincount(numbers, parts, minlength=len(weights))
         seen += slope**2
         weights -= 0.5 * slope / np.sqrt(seen)
     return weights
@@ -195,34 +198,39 @@ def train_quality_model(
         return None
     spark = documents.sparkSession
     chosen = spark.createDataFrame(list(picked.items()), "doc_id bigint, quality int")
-    features = F.arrow_udf(_training_rows, "struct<numbers array<bigint>, shares array<double>>")
+    features = F.arrow_udf(_training_rows, "struct<numbers array<int>, counts array<int>, sizes array<int>>")
     sample = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .dropDuplicates(["doc_id"])
         .select("doc_id", "quality", features("text").alias("f"))
-        .select("doc_id", "quality", "f.numbers", "f.shares")
+        .select("doc_id", "quality", "f.*")
         .toArrow()
         .sort_by("doc_id")
     )
     good = sample["quality"].to_numpy() > 0
     if good.all() or not good.any():
         return None
-    sizes = np.array([len(x) for x in sample["numbers"]])
-    rows = np.repeat(np.arange(len(good)), sizes)
-    numbers = sample["numbers"].combine_chunks().flatten().to_numpy()
-    shares = sample["shares"].combine_chunks().flatten().to_numpy()
+    sizes = pc.list_value_length(sample["numbers"]).to_numpy()
+    numbers, counts, of_family = (sample[x].combine_chunks().flatten().to_numpy() for x in ("numbers", "counts", "sizes"))
+    rows = np.repeat(np.arange(len(good), dtype=np.int32), sizes)
+    shares = counts / np.maximum(1, of_family)[FAMILIES * rows + (numbers >> BITS)]  # of a feature within its family
+    del sample, counts
     held = np.arange(len(good)) % 4 == 3
     if len(set(good[held])) < 2 or len(set(good[~held])) < 2:
         held = np.zeros(len(good), dtype=bool)
     fit = ~held
-    renumbered = np.cumsum(fit) - 1
-    keep = fit[rows]
-    weights = fit_logistic(renumbered[rows[keep]], numbers[keep], shares[keep], good[fit])
-    weights = np.round(weights * UNIT).astype(np.int64)
-    score = np.bincount(rows, weights[numbers] * shares / UNIT, minlength=len(good))
     test = held if held.any() else fit
-    return QualityModel(weights, *calibrate(score[test], good[test]))
+    fitted, tested = (
+        (np.repeat(np.arange(part.sum()), sizes[part]), numbers[part[rows]].astype(np.int64), shares[part[rows]]) for part in (fit, test)
+    )
+    del rows, numbers, shares
+    weights = np.round(fit_logistic(*fitted, good[fit]) * UNIT).astype(np.int64)
+    rows, numbers, shares = tested
+    score = np.bincount(rows, weights[numbers] * shares / UNIT, minlength=test.sum())
+    del fitted, tested, rows, numbers, shares
+    let_go()
+    return QualityModel(weights, *calibrate(score, good[test]))
 
 
 def judge_quality(

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.llm.components import connected
-from parcelworks.llm.storage import free_name, fresh_key, write_once
+from parcelworks.llm.storage import free_name, fresh_number, write_once
 from parcelworks.llm.text_arrays import TextBlock, mix, slices, windows
 from parcelworks.llm.worker import let_go
 
@@ -36,6 +36,7 @@ FREQUENT_FROM = 17  # documents with a shingle
 RANGE_BITS = 16  # first bits of a shingle's hash, by which counting is dealt over tasks; the next 32 tell shingles apart
 MARK_BITS = 27  # first bits that shingles have in common if they share a mark
 SORTED_AT_ONCE = 1 << 22  # shingles that a task sorts before it passes them on
+RANGES_AT_ONCE = 1 << 12  # rows that it passes on in one batch, which Spark holds outside its heap
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -143,16 +144,18 @@ def _ranges(batches):
         shingles >>= np.uint64(32 - RANGE_BITS)
         names = shingles.astype("<u4")
         blocks = pa.Array.from_buffers(pa.large_binary(), len(ranges), [None, pa.py_buffer(edges), pa.py_buffer(names)])
-        return pa.record_batch([pa.array(ranges.astype(np.int32)), blocks.cast(pa.binary())], ["range", "names"])
+        rows = pa.record_batch([pa.array(ranges.astype(np.int32)), blocks.cast(pa.binary())], ["range", "names"])
+        for at in range(0, len(rows), RANGES_AT_ONCE):
+            yield rows.slice(at, RANGES_AT_ONCE)
 
     let_go()
     for batch in batches:
         for a, b in slices(batch.column(0)):
             held += [s for s in shingle_sets(batch.column(0).slice(a, b - a)) if len(s)]
             if sum(map(len, held)) >= SORTED_AT_ONCE:
-                yield passed_on()
+                yield from passed_on()
     if held:
-        yield passed_on()
+        yield from passed_on()
 
 
 def _marks(batches):
@@ -190,10 +193,10 @@ def shingle_marks(documents: DataFrame, text_column: str) -> tuple[np.ndarray, n
     counted = documents.select(text_column).mapInArrow(_ranges, "range int, names binary")
     counted = counted.repartition("range").sortWithinPartitions("range").mapInArrow(_marks, "range int, frequent binary, repeated binary")
     tables = np.zeros((2, 1 << RANGE_BITS, 1 << (MARK_BITS - RANGE_BITS - 3)), dtype=np.uint8)
-    found = counted.toArrow()
-    for table, name in zip(tables, ("frequent", "repeated")):
-        marks = np.frombuffer(b"".join(found[name].to_pylist()), dtype=np.uint8)
-        table[found["range"].to_numpy()] = marks.reshape(-1, table.shape[1])
+    for found in counted.toArrow().to_batches():
+        for table, name in zip(tables, ("frequent", "repeated")):
+            marks = np.frombuffer(b"".join(found[name].to_pylist()), dtype=np.uint8)
+            table[found["range"].to_numpy()] = marks.reshape(-1, table.shape[1])
     return tables[0].reshape(-1), tables[1].reshape(-1)
 
 
@@ -223,8 +226,8 @@ def indexed_sets(text: Column, marks) -> Column:
 
 def _with(pairs: DataFrame, side: str, table: DataFrame, columns: list[str]) -> DataFrame:
     """``pairs`` with columns of the sets named in ``side``; a set that very many pairs name can be split."""
-    named = table.select(fresh_key(F.col("name").cast("string")).alias("_name"), *[F.col(c).alias(f"{c}_{side}") for c in columns])
-    return pairs.join(named, fresh_key(F.col(side).cast("string")) == F.col("_name")).drop("_name")
+    named = table.select(fresh_number(F.col("name")).alias("_name"), *[F.col(c).alias(f"{c}_{side}") for c in columns])
+    return pairs.join(named, fresh_number(F.col(side)) == F.col("_name")).drop("_name")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -266,6 +269,7 @@ def _grouped(documents: DataFrame, id_column: str, text_column: str) -> DataFram
     """The rows of ``similar_documents`` with the ``name`` of each set and ``first_name``, that of the component's first by id and name."""
     spark = documents.sparkSession
     marks = spark.sparkContext.broadcast(shingle_marks(documents, text_column))
+    let_go()
     rows = write_once(
         documents.select(F.col(id_column).alias("id"), indexed_sets(F.col(text_column), marks).alias("s")).select("id", "s.*"),
         "indexed-documents",
@@ -276,8 +280,8 @@ def _grouped(documents: DataFrame, id_column: str, text_column: str) -> DataFram
     members = rows.where("n > 0").select("name", "n", "own", F.explode("entries").alias("entry"))
     first = F.min(F.struct("own", "n", "name")).alias("first")
     leaders = members.groupBy("entry").agg(first, F.min("name").alias("low"), F.max("name").alias("high")).where("low != high")
-    leaders = leaders.select(_dealt_anew("entry").alias("_entry"), F.col("first.name").alias("leader"), F.col("first.n").alias("leader_n"), F.col("first.own").alias("leader_own"))
-    shared = members.join(leaders, _dealt_anew("entry") == F.col("_entry")).where("name != leader")
+    leaders = leaders.select(fresh_number(F.col("entry")).alias("_entry"), F.col("first.name").alias("leader"), F.col("first.n").alias("leader_n"), F.col("first.own").alias("leader_own"))
+    shared = members.join(leaders, fresh_number(F.col("entry")) == F.col("_entry")).where("name != leader")
     shared = write_once(shared.select("entry", "name", "n", "own", "leader", "leader_n", "leader_own").distinct(), "shared-entries")
     near = F.col("n_b") * 3 <= F.col("n_a") * 4
     # the leader that a set shares most entries with is the likeliest to be similar
@@ -293,8 +297,8 @@ def _grouped(documents: DataFrame, id_column: str, text_column: str) -> DataFram
     leaders = shared.select(pairwise, place, F.col("leader").alias("name"), F.col("leader_n").alias("n"), F.col("leader_own").alias("own"))
     joined = _rooted(members.unionByName(leaders).distinct(), "name", roots)
     apart = joined.groupBy("rare", "entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    still = (_dealt_anew("entry") == F.col("_entry")) & (F.col("rare") == F.col("_rare"))
-    apart = joined.join(apart.select(_dealt_anew("entry").alias("_entry"), F.col("rare").alias("_rare")), still, "left_semi")
+    still = (fresh_number(F.col("entry")) == F.col("_entry")) & (F.col("rare") == F.col("_rare"))
+    apart = joined.join(apart.select(fresh_number(F.col("entry")).alias("_entry"), F.col("rare").alias("_rare")), still, "left_semi")
     apart = write_once(apart, "open-entries")
     # Sets without a common rare shingle share frequent ones at most: six sevenths of the smaller set at least, if they are similar.
     likely = apart.where("rare or 7 * (n - own) >= 6 * n")
@@ -309,22 +313,17 @@ def _grouped(documents: DataFrame, id_column: str, text_column: str) -> DataFram
     first = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "name")))
     lowest = grouped.groupBy("root").agg(first.alias("first")).select("root", F.col("first.id").alias("component_id"), F.col("first.name").alias("first_name"))
     components = write_once(grouped.join(lowest, "root").select("name", "component_id", "first_name"), "components")
-    named = components.select(fresh_key(F.col("name").cast("string")).alias("_name"), "component_id", "first_name")
-    own = F.when(F.col("n") > 0, fresh_key(F.col("name").cast("string")))
+    named = components.select(fresh_number(F.col("name")).alias("_name"), "component_id", "first_name")
+    own = F.when(F.col("n") > 0, fresh_number(F.col("name")))
     return rows.join(named, own == F.col("_name"), "left").select(
         "id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"), "name", "first_name"
     )
 
 
-def _dealt_anew(column: str) -> Column:
-    """A whole number as a join key of its own, so that a hot one can be split."""
-    return F.col(column).bitwiseXOR(F.lit(1))
-
-
 def _rooted(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """``rows`` with the ``root`` of the component of ``column``."""
-    key = roots.select(fresh_key(F.col("v").cast("string")).alias("_v"), F.col("root").alias("_root"))
-    joined = rows.join(key, fresh_key(F.col(column).cast("string")) == F.col("_v"), "left")
+    key = roots.select(fresh_number(F.col("v")).alias("_v"), F.col("root").alias("_root"))
+    joined = rows.join(key, fresh_number(F.col(column)) == F.col("_v"), "left")
     return joined.withColumn("root", F.coalesce("_root", column)).drop("_v", "_root")
 
 

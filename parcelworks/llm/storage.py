@@ -36,6 +36,15 @@ def fresh_key(key: Column) -> Column:
     return F.concat(key, F.lit(""))
 
 
+def fresh_number(key: Column) -> Column:
+    """A whole number ``key`` as an expression of its own, like ``fresh_key``.
+
+    Spark keeps a small table that it sends to all executors in a page of up to 64 MB if the join's key is a text,
+    but in about as much memory as it needs if the key is one whole number.
+    """
+    return key.bitwiseXOR(F.lit(1))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -29,9 +29,9 @@ from parcelworks.llm.vocabulary import WHITE_SPACE, BytePairs
 from parcelworks.llm.worker import held
 
 WORD_END = "</w>"
-CACHED = 400_000  # pieces, and words, of text whose tokens a worker remembers
+CACHED = 400_000  # pieces, and words, of text whose tokens a worker remembers; they take about 150 MB
 CACHED_CHARACTERS = 1 << 24  # of those pieces together
-SLICE = 1 << 20  # bytes of text that are encoded together
+SLICE = 1 << 18  # bytes of text that are encoded together
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
@@ -47,6 +47,7 @@ class WordEncoder:
         self.follows: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.remembered = CACHED
         self.held = 0  # characters of pieces learned since the last clearing
         self._letters = {b: c for b, c in enumerate(vocabulary.letters)}
         self._special = re.compile("|".join(map(re.escape, vocabulary.special))) if vocabulary.special else None
@@ -115,9 +116,9 @@ class WordEncoder:
 
     def learn(self, pieces: set[str]) -> None:
         """Encode the words of pieces not seen before, all in one walk."""
-        if len(self.pieces) + len(pieces) > CACHED or self.held > CACHED_CHARACTERS:
+        if len(self.pieces) + len(pieces) > self.remembered or self.held > CACHED_CHARACTERS:
             self.pieces.clear()
-        if len(self.words) > CACHED or self.held > CACHED_CHARACTERS:
+        if len(self.words) > self.remembered or self.held > CACHED_CHARACTERS:
             self.words.clear()
         if len(self.follows) > CACHED:
             self.follows.clear()
